@@ -13,7 +13,7 @@ from murmuration.operators import reports as R
 from murmuration.operators import sentiment as S
 from murmuration.operators.filters import more_followers_than, require_int, sampled
 from murmuration.functions.time import DAY_FORMAT, epoch_seconds
-from murmuration.plans.tweets import tweets
+from murmuration.plans.tweets import DECODED_TWEETS_SQL, tweets
 from murmuration.schemas import POSITION, SCORES
 from murmuration.sources.tables import read_table
 
@@ -105,3 +105,69 @@ def estimated_sentiment_counts(spark: SparkSession, tables_dir: str, n: int = 10
         .groupBy("date", "overallSentiment")
         .agg((F.count(F.lit(1)) * F.lit(n)).cast("bigint").alias("estimate"))
     )
+
+
+# Reference SQL (DuckDB dialect) for tests; see DECODED_TWEETS_SQL.
+
+_SCORED_CTE = """,
+lex AS (SELECT DISTINCT lower(trim(term)) AS term, lower(trim(polarity)) AS polarity FROM sentiment_lexicon),
+tok AS (SELECT topic, "partition", "offset", unnest(tokens) AS term FROM tw),
+hits AS (SELECT topic, "partition", "offset", count_if(polarity = 'positive') AS p,
+                count_if(polarity = 'negative') AS n
+         FROM tok JOIN lex USING (term) GROUP BY ALL),
+counted AS (
+  SELECT tw.*, coalesce(hits.p, 0) AS p, coalesce(hits.n, 0) AS n
+  FROM tw LEFT JOIN hits USING (topic, "partition", "offset")),
+weighted AS (
+  SELECT *, 2 * (p - least(p, n)) AS wp, 2 * (n - least(p, n)) AS wn, 4 * least(p, n) AS wm,
+         2 * (p + n) + 1 AS total FROM counted),
+scored AS (
+  SELECT *,
+    CASE WHEN text IS NOT NULL THEN wp / total END AS Positive,
+    CASE WHEN text IS NOT NULL THEN wn / total END AS Negative,
+    CASE WHEN text IS NOT NULL THEN 1.0 / total END AS Neutral,
+    CASE WHEN text IS NOT NULL THEN wm / total END AS Mixed,
+    CASE WHEN text IS NULL THEN NULL
+         WHEN wm >= 1 AND wm >= wp AND wm >= wn THEN 'MIXED'
+         WHEN wp >= 1 AND wp >= wn THEN 'POSITIVE'
+         WHEN wn >= 1 THEN 'NEGATIVE' ELSE 'NEUTRAL' END AS overallSentiment
+  FROM weighted)
+"""
+
+_DETAIL_CTE = """,
+detail AS (
+  SELECT topic, "partition", "offset", Positive, Negative, Neutral, Mixed, overallSentiment,
+    text AS tweetText, id AS tweetID, CAST(followers_count AS BIGINT) AS userFollowers, user_id AS userID,
+    strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT') || CAST(hour(ts AT TIME ZONE 'UTC') AS VARCHAR)
+      || strftime(ts AT TIME ZONE 'UTC', ':%M:%SZ') AS date,
+    strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour
+  FROM scored
+  WHERE followers_count > 1000 AND id IS NOT NULL
+    AND ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % {n} = 0)
+"""
+
+SCORE_SENTIMENT_SQL = DECODED_TWEETS_SQL + _SCORED_CTE + """
+SELECT topic, "partition", "offset", Positive, Negative, Neutral, Mixed, overallSentiment FROM scored
+"""
+
+SENTIMENT_DETAIL_SQL = DECODED_TWEETS_SQL + _SCORED_CTE + _DETAIL_CTE.format(n=1000) + """
+SELECT * EXCLUDE (hour) FROM detail
+"""
+
+SENTIMENT_COUNTS_HOURLY_SQL = DECODED_TWEETS_SQL + _SCORED_CTE + _DETAIL_CTE.format(n=1000) + """
+SELECT hour AS date, overallSentiment, count(*) AS count FROM detail
+WHERE hour IS NOT NULL AND overallSentiment IS NOT NULL GROUP BY ALL
+"""
+
+PROJECT_SENTIMENT_SQL = DECODED_TWEETS_SQL + _SCORED_CTE + _DETAIL_CTE.format(n=1) + """
+SELECT overallSentiment, tweetID, userFollowers, hour AS date FROM detail
+"""
+
+ROLLING_SENTIMENT_SQL = DECODED_TWEETS_SQL + _SCORED_CTE + """,
+timed AS (SELECT *, CAST(floor(epoch(ts)) AS BIGINT) AS t FROM scored
+          WHERE ts IS NOT NULL AND overallSentiment IS NOT NULL)
+SELECT topic, "partition", "offset", t,
+  avg(Positive) OVER w AS averagePositive, avg(Negative) OVER w AS averageNegative,
+  avg(Mixed) OVER w AS averageMixed, avg(Neutral) OVER w AS averageNeutral
+FROM timed WINDOW w AS (ORDER BY t RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW)
+"""

@@ -149,3 +149,99 @@ def stored_label_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFram
         .groupBy("date", "overallSentiment")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored tables, for tests.
+_STORED_TS = """CASE WHEN regexp_matches(date, '^\\d{4}-\\d{2}-\\d{2}T\\d{1,2}:\\d{2}:\\d{2}Z$')
+  THEN try_strptime(replace(date, 'Z', '+0000'), '%Y-%m-%dT%H:%M:%S%z') END"""
+
+DERIVE_TIME_COLUMNS_SQL = f"""
+SELECT __connect_topic, __connect_partition, __connect_offset, date,
+  {_STORED_TS} AS tweettimestamp,
+  CAST(({_STORED_TS}) AT TIME ZONE 'UTC' AS DATE) AS tweetDate,
+  CAST(epoch({_STORED_TS}) AS BIGINT) AS timestampLong
+FROM detail_store
+"""
+
+_CLEAN = "CASE WHEN starts_with(lower(Entity), '#') THEN substr(lower(Entity), 2) ELSE lower(Entity) END"
+
+CLEAN_ENTITIES_SQL = f"""
+SELECT __connect_topic, __connect_partition, __connect_offset, Entity, {_CLEAN} AS entityCleaned FROM entity_store
+"""
+
+FILTER_ENTITY_TYPE_SQL = """
+SELECT __connect_topic, __connect_partition, __connect_offset, tweetID, Entity, Type FROM entity_store
+WHERE Type = 'PERSON'
+"""
+
+ENTITY_SENTIMENT_COUNTS_SQL = f"""
+SELECT {_CLEAN} AS entityCleaned, overallSentiment, Type,
+  CAST(({_STORED_TS}) AT TIME ZONE 'UTC' AS DATE) AS tweetDate, count(overallSentiment) AS entitySentimentCount
+FROM entity_store WHERE Type = 'PERSON' GROUP BY ALL
+"""
+
+ENTITY_TOTAL_MENTIONS_SQL = f"""
+SELECT *, CAST(sum(entitySentimentCount) OVER (PARTITION BY entityCleaned) AS BIGINT) AS totalEntityCount
+FROM ({ENTITY_SENTIMENT_COUNTS_SQL})
+"""
+
+TOP_ENTITY_ROWS_SQL = ENTITY_TOTAL_MENTIONS_SQL + """
+ORDER BY totalEntityCount DESC, entityCleaned NULLS FIRST, tweetDate NULLS FIRST, overallSentiment NULLS FIRST
+LIMIT 40
+"""
+
+ROLLING_SENTIMENT_REPORT_SQL = f"""
+WITH v AS (SELECT *, {_STORED_TS} AS tweettimestamp FROM detail_store),
+t AS (SELECT *, CAST(epoch(tweettimestamp) AS BIGINT) AS t FROM v WHERE tweettimestamp IS NOT NULL)
+SELECT __connect_topic, __connect_partition, __connect_offset, tweetID, Positive, Negative, Neutral, Mixed,
+  overallSentiment, tweettimestamp,
+  avg(Positive) OVER w AS averagePositive, avg(Negative) OVER w AS averageNegative,
+  avg(Mixed) OVER w AS averageMixed, avg(Neutral) OVER w AS averageNeutral
+FROM t WINDOW w AS (ORDER BY t RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW)
+"""
+
+ROLLING_BY_ENTITY_ROWS_SQL = f"""
+WITH v AS (SELECT *, {_STORED_TS} AS tweettimestamp FROM entity_store),
+t AS (SELECT *, CAST(epoch(tweettimestamp) AS BIGINT) AS t FROM v WHERE tweettimestamp IS NOT NULL)
+SELECT __connect_topic, __connect_partition, __connect_offset, tweetID, tweettimestamp,
+  avg(Positive) OVER w AS averagePositive, avg(Negative) OVER w AS averageNegative,
+  avg(Mixed) OVER w AS averageMixed, avg(Neutral) OVER w AS averageNeutral
+FROM t WINDOW w AS (ORDER BY t RANGE BETWEEN 3600 PRECEDING AND CURRENT ROW)
+"""
+
+_LABEL_AGGS = """count(*) AS rows,
+  count_if(overallSentiment = 'POSITIVE') AS positive, count_if(overallSentiment = 'NEGATIVE') AS negative,
+  count_if(overallSentiment = 'NEUTRAL') AS neutral, count_if(overallSentiment = 'MIXED') AS mixed,
+  avg(Positive) AS averagePositive, avg(Negative) AS averageNegative,
+  avg(Neutral) AS averageNeutral, avg(Mixed) AS averageMixed"""
+
+FOLLOWER_BAND_SQL = f"""
+SELECT CAST(length(CAST(abs(userFollowers) AS VARCHAR)) AS INTEGER) AS followers_digits, {_LABEL_AGGS}
+FROM detail_store GROUP BY 1
+"""
+
+DAILY_SENTIMENT_SHARE_SQL = f"""
+WITH d AS (SELECT CAST(({_STORED_TS}) AT TIME ZONE 'UTC' AS DATE) AS tweetDate, overallSentiment FROM detail_store),
+c AS (SELECT tweetDate, overallSentiment, count(*) AS count FROM d
+      WHERE tweetDate IS NOT NULL AND overallSentiment IS NOT NULL GROUP BY ALL)
+SELECT *, count / sum(count) OVER (PARTITION BY tweetDate) AS share FROM c
+"""
+
+STORED_LABEL_COUNTS_HOURLY_SQL = f"""
+SELECT strftime(({_STORED_TS}) AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS date, overallSentiment, count(*) AS count
+FROM detail_store WHERE ({_STORED_TS}) IS NOT NULL AND overallSentiment IS NOT NULL GROUP BY ALL
+"""
+
+REPROCESSED_TWEETS_SQL = """
+SELECT tweetID, count(*) AS copies,
+  count(DISTINCT (Positive, Negative, Neutral, Mixed, overallSentiment, tweetText, userFollowers, userID, date)) > 1
+    AS differing
+FROM detail_store WHERE tweetID IS NOT NULL GROUP BY tweetID HAVING count(*) > 1
+"""
+
+ENTITY_SENTIMENT_TREND_SQL = f"""
+SELECT {_CLEAN} AS entityCleaned, Type, CAST(({_STORED_TS}) AT TIME ZONE 'UTC' AS DATE) AS tweetDate,
+  count(*) AS mentions, avg(Positive) AS averagePositive, avg(Negative) AS averageNegative,
+  avg(Neutral) AS averageNeutral, avg(Mixed) AS averageMixed
+FROM entity_store GROUP BY ALL
+"""

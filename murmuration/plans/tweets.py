@@ -104,3 +104,108 @@ def format_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serialize_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = decoded_tweet_structs(spark, tables_dir)
     return t.select(*POSITION, serialize_tweet(F.col("tweet")).alias("json"))
+
+
+# Reference SQL (DuckDB dialect) over tables registered under their own names.
+# It restates what the jobs above compute, independently of Spark, for tests.
+
+# Decodable tweets, one per position. A field of the model is well typed when
+# its JSON type fits the model; integers must also fit their width. Text is
+# lower-cased with the full Unicode mapping, where capital dotted I becomes
+# "i" plus a combining dot, as Spark and Java do.
+_INT64 = "(json_type({v}, '{p}') IN ('BIGINT','NULL') OR (json_type({v}, '{p}') = 'UBIGINT' AND CAST(json_extract({v}, '{p}') AS UBIGINT) <= 9223372036854775807) OR json_type({v}, '{p}') IS NULL)"
+_INT32 = "(json_type({v}, '{p}') IS NULL OR json_type({v}, '{p}') = 'NULL' OR (json_type({v}, '{p}') IN ('BIGINT','UBIGINT') AND TRY_CAST(json_extract({v}, '{p}') AS INTEGER) IS NOT NULL))"
+_BOOL = "(json_type({v}, '{p}') IS NULL OR json_type({v}, '{p}') IN ('BOOLEAN','NULL'))"
+_OBJ = "(json_type({v}, '{p}') IS NULL OR json_type({v}, '{p}') IN ('OBJECT','NULL'))"
+
+
+def _checks() -> str:
+    v = "value"
+    parts = []
+    for root in ("$.payload", "$.payload.retweeted_status"):
+        parts += [_INT64.format(v=v, p=f"{root}.id")]
+        parts += [_INT32.format(v=v, p=f"{root}.{f}") for f in ("quote_count", "reply_count", "retweet_count", "favorite_count")]
+        parts += [_BOOL.format(v=v, p=f"{root}.{f}") for f in ("truncated", "is_quote_status", "favorited", "retweeted", "possibly_sensitive")]
+        parts += [_OBJ.format(v=v, p=f"{root}.{f}") for f in ("user", "entities")]
+        parts += [_INT64.format(v=v, p=f"{root}.user.id")]
+        parts += [_INT32.format(v=v, p=f"{root}.user.{f}") for f in ("followers_count", "friends_count", "listed_count", "favourites_count", "statuses_count")]
+        parts += [_BOOL.format(v=v, p=f"{root}.user.{f}") for f in ("protected", "verified", "geo_enabled")]
+    parts.append(_OBJ.format(v=v, p="$.payload.retweeted_status"))
+    return "\n      AND ".join(parts)
+
+
+FEED_REJECTS_SQL = f"""
+WITH pos AS (SELECT DISTINCT topic, "partition", "offset", value FROM tweet_feed),
+classified AS (
+  SELECT *, CASE
+    WHEN value IS NULL THEN 'null_value'
+    WHEN NOT json_valid(value) OR trim(value) = '' OR json_type(value) <> 'OBJECT' THEN 'bad_json'
+    WHEN json_type(value, '$.payload') IS NULL OR json_type(value, '$.payload') <> 'OBJECT' THEN 'no_payload'
+    WHEN NOT ({_checks()}) THEN 'bad_type'
+  END AS reason
+  FROM pos)
+"""
+
+QUARANTINE_SQL = FEED_REJECTS_SQL + """
+SELECT topic, "partition", "offset", value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+DECODED_TWEETS_SQL = FEED_REJECTS_SQL + """,
+tw AS (
+  SELECT topic, "partition", "offset",
+    CAST(json_extract(value, '$.payload.id') AS BIGINT) AS id,
+    json_extract_string(value, '$.payload.created_at') AS created_at,
+    json_extract_string(value, '$.payload.text') AS text,
+    json_extract_string(value, '$.payload.lang') AS lang,
+    CAST(json_extract(value, '$.payload.user.id') AS BIGINT) AS user_id,
+    CAST(json_extract(value, '$.payload.user.followers_count') AS INTEGER) AS followers_count,
+    json_extract_string(value, '$.payload.user.location') AS location,
+    CAST(json_extract(value, '$.payload.retweeted_status.id') AS BIGINT) AS retweeted_id,
+    regexp_extract_all(lower(replace(json_extract_string(value, '$.payload.text'), 'İ', 'i' || chr(775))),
+                      '[a-z0-9_]+') AS tokens,
+    CASE WHEN regexp_matches(json_extract_string(value, '$.payload.created_at'),
+                             '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}[+-]\\d{{4}}$')
+         THEN try_strptime(json_extract_string(value, '$.payload.created_at'), '%Y-%m-%dT%H:%M:%S.%g%z') END AS ts
+  FROM classified WHERE reason IS NULL)
+""".replace("{{", "{").replace("}}", "}")
+
+DECODE_TWEETS_SQL = DECODED_TWEETS_SQL + """
+SELECT topic, "partition", "offset", id, created_at, text, lang, user_id, followers_count, retweeted_id FROM tw
+"""
+
+DEDUPE_SQL = """
+SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM tweet_feed
+"""
+
+TRACKED_TERMS_SQL = DECODED_TWEETS_SQL + """
+SELECT topic, "partition", "offset", id, lang, text FROM tw
+WHERE lang = 'en' AND list_contains(tokens, 'coronavirus')
+"""
+
+MIN_FOLLOWERS_SQL = DECODED_TWEETS_SQL + """
+SELECT topic, "partition", "offset", id, followers_count FROM tw WHERE followers_count > 1000
+"""
+
+SAMPLE_SQL = DECODED_TWEETS_SQL + """
+SELECT topic, "partition", "offset", id FROM tw
+WHERE id IS NOT NULL AND ('0x' || substr(md5('42:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT % 1000 = 0
+"""
+
+FORMAT_TIME_SQL = DECODED_TWEETS_SQL + """
+SELECT topic, "partition", "offset", created_at,
+  strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS day,
+  strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour,
+  strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT') || CAST(hour(ts AT TIME ZONE 'UTC') AS VARCHAR)
+    || strftime(ts AT TIME ZONE 'UTC', ':%M:%SZ') AS second
+FROM tw
+"""
+
+WORD_COUNT_PER_TWEET_SQL = DECODED_TWEETS_SQL + """
+SELECT topic, "partition", "offset", CAST(CASE
+  WHEN text IS NULL THEN NULL
+  WHEN text = '' THEN 1
+  WHEN len(regexp_extract_all(text, '[^ \\t\\n\\x0B\\f\\r]+')) = 0 THEN 0
+  ELSE len(regexp_extract_all(text, '[^ \\t\\n\\x0B\\f\\r]+'))
+       + CASE WHEN regexp_matches(text, '^[ \\t\\n\\x0B\\f\\r]') THEN 1 ELSE 0 END
+END AS INTEGER) AS word_count FROM tw
+"""

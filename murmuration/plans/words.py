@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from murmuration.operators import words as W
 from murmuration.operators.filters import DEFAULT_LANGUAGES, DEFAULT_TERMS, tracked
-from murmuration.plans.tweets import tweets
+from murmuration.plans.tweets import DECODED_TWEETS_SQL, tweets
 from murmuration.sources.tables import read_table
 
 DEFAULT_TREND_TERMS = ("coronavirus", "vaccine", "lockdown", "masks")
@@ -86,3 +86,56 @@ def top_words_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
 def top_words_per_day(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     counts = W.remove_stop_words(tracked_word_counts(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
     return W.top_words_per_day(counts, k)
+
+
+# Reference SQL (DuckDB dialect) for tests; see DECODED_TWEETS_SQL.
+_WORDS_CTE = """,
+words AS (
+  SELECT topic, "partition", "offset", lang, tokens,
+         strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS date,
+         strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%d %H') AS hour,
+         unnest(tokens) AS word, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS word_index
+  FROM tw WHERE ts IS NOT NULL AND tokens IS NOT NULL),
+daily AS (SELECT date, word, count(*) AS count FROM words GROUP BY ALL),
+tracked_daily AS (SELECT date, word, count(*) AS count FROM words
+                  WHERE lang = 'en' AND list_contains(tokens, 'coronavirus') GROUP BY ALL),
+stop AS (SELECT DISTINCT lower(trim(word)) AS word FROM stop_words)
+"""
+
+EXPLODE_WORDS_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT topic, "partition", "offset", word_index, date, word FROM words
+"""
+
+WORD_COUNTS_DAILY_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + "SELECT * FROM daily"
+
+WORD_COUNTS_HOURLY_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT hour AS date, word, count(*) AS count FROM words GROUP BY ALL
+"""
+
+REMOVE_STOP_WORDS_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT * FROM daily WHERE word NOT IN (SELECT word FROM stop)
+"""
+
+WORD_TOTALS_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT word, CAST(sum(count) AS BIGINT) AS overallWordCount FROM daily GROUP BY word
+"""
+
+TOP_WORDS_SQL = WORD_TOTALS_SQL + " ORDER BY overallWordCount DESC, word LIMIT 20"
+
+TOP_WORDS_REPORT_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT word, CAST(sum(count) AS BIGINT) AS overallWordCount FROM tracked_daily
+WHERE word NOT IN (SELECT word FROM stop) GROUP BY word ORDER BY overallWordCount DESC, word LIMIT 20
+"""
+
+TOP_WORDS_PER_DAY_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT date, CAST(rank AS INTEGER) AS rank, word, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY count DESC, word) AS rank
+  FROM tracked_daily WHERE word NOT IN (SELECT word FROM stop)) WHERE rank <= 20
+"""
+
+TERM_TREND_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+SELECT d.date, t.term, CAST(coalesce(c.count, 0) AS BIGINT) AS count
+FROM (SELECT DISTINCT date FROM daily) d
+JOIN (SELECT unnest(['coronavirus', 'vaccine', 'lockdown', 'masks']) AS term) t ON true
+LEFT JOIN daily c ON c.date = d.date AND c.word = t.term
+"""
