@@ -11,7 +11,7 @@ from murmuration.functions.time import HOUR_FORMAT, parse_created_at, render
 from murmuration.operators import entities as E
 from murmuration.operators import reports as R
 from murmuration.operators import sentiment as S
-from murmuration.operators.filters import more_followers_than, require_int, sampled
+from murmuration.operators.filters import more_followers_than, require_int, sampled, tracked
 from murmuration.functions.time import DAY_FORMAT, epoch_seconds
 from murmuration.plans.tweets import DECODED_TWEETS_SQL, tweets
 from murmuration.schemas import POSITION, SCORES
@@ -54,6 +54,24 @@ def sentiment_detail(spark: SparkSession, tables_dir: str, min_followers: int =
     return S.detail_rows(scored_sample(spark, tables_dir, min_followers, n, seed))
 
 
+def job_scored_sample(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000,
+                      seed: int = 42) -> DataFrame:
+    """The sentiment job's choice in one batch: tracked English tweets first, then
+    well-followed authors and the sample, scored once."""
+    require_int("min_followers", min_followers)
+    require_int("N", n, minimum=1)
+    t = tweets(spark, tables_dir, *DETAIL_FIELDS, "lang")
+    admitted = t.filter(tracked(F.col("lang"), F.col("text")))
+    chosen = S.select_for_scoring(admitted, min_followers, n, seed)
+    return S.score_tweets(chosen, lexicon_scorer(spark, tables_dir))
+
+
+def job_detail_rows(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000,
+                    seed: int = 42) -> DataFrame:
+    """The detail table the sentiment job keeps, computed in one batch."""
+    return S.detail_rows(job_scored_sample(spark, tables_dir, min_followers, n, seed))
+
+
 def sentiment_with_entities(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000,
                             seed: int = 42, detector: E.Detector | None = None) -> DataFrame:
     """One row per (position, match), each carrying the whole tweet's sentiment."""
