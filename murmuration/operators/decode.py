@@ -25,19 +25,26 @@ def parse_envelope(value: Column) -> Column:
 
 
 def _reject_reason(value: Column, parsed: Column) -> Column:
-    is_object = F.ltrim(value).startswith("{") & F.try_parse_json(value).isNotNull()
-    payload = F.try_variant_get(F.try_parse_json(value), "$.payload", "variant")
+    """Null for a record that decoded; otherwise the first reason that applies.
+
+    The decoded test comes first, so good records never reach the costlier
+    checks that re-read the JSON.
+    """
+    decoded = parsed["payload"].isNotNull() & parsed[CORRUPT_COLUMN].isNull() & F.ltrim(value).startswith("{")
+    variant = F.try_parse_json(value)
+    is_object = F.ltrim(value).startswith("{") & variant.isNotNull()
+    payload = F.try_variant_get(variant, "$.payload", "variant")
     payload_is_object = (
         payload.isNotNull()
         & ~F.is_variant_null(payload)
         & F.schema_of_variant(payload).startswith("OBJECT")
     )
-    decoded = parsed["payload"].isNotNull() & parsed[CORRUPT_COLUMN].isNull()
     return (
-        F.when(value.isNull(), F.lit("null_value"))
+        F.when(decoded, F.lit(None).cast("string"))
+        .when(value.isNull(), F.lit("null_value"))
         .when(~is_object, F.lit("bad_json"))
         .when(~payload_is_object, F.lit("no_payload"))
-        .when(~decoded, F.lit("bad_type"))
+        .otherwise(F.lit("bad_type"))
     )
 
 

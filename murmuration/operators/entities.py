@@ -3,9 +3,10 @@
 The default detector matches a gazetteer of ``(surface, entity_type, score)``:
 case-insensitive, at word edges, with one optional leading ``#`` included in
 the match, taken left to right with the longest surface winning at each place
-and no overlaps. It compiles the gazetteer into one regular expression and
-runs it JVM-side; each match's code-point offset comes from the lengths of the
-gaps between matches.
+and no overlaps. It compiles the gazetteer into one regular expression shaped
+as a prefix tree and runs it JVM-side; one ``regexp_replace`` pass brackets
+every match, and each match's code-point offset comes from the lengths of the
+pieces before it.
 
 A detector is any function ``text -> Column`` returning
 ``ARRAY<STRUCT<begin: INT, Entity: STRING, Score: DOUBLE, Type: STRING>>`` in
@@ -29,8 +30,43 @@ MAX_INLINE_SURFACES = 5_000
 _EDGE = "A-Za-z0-9_"
 
 
-def _java_quote(s: str) -> str:
-    return "\\Q" + s.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+def _java_literal(ch: str) -> str:
+    """One character as a literal in a Java regular expression."""
+    if ch.isascii() and ch.isalnum():
+        return ch
+    if ch == "\\":
+        return "\\\\"
+    return "\\Q" + ch + "\\E"
+
+
+def _trie_pattern(surfaces: Iterable[str]) -> str:
+    """One alternation-free regex for many surfaces, as a prefix tree.
+
+    At each node the next character selects at most one branch, so a failing
+    position costs one comparison instead of one per surface. Optional
+    continuations are greedy, so the longest surface that fits is tried first
+    and shorter ones only on backtracking.
+    """
+    trie: dict = {}
+    for s in surfaces:
+        node = trie
+        for ch in s.lower():
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        ends = "" in node
+        branches = [_java_literal(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if ends else body
+
+    return emit(trie)
+
+
+# Marker characters that bracket each match in a copy of the text.
+_OPEN, _CLOSE = "\u0000", "\u0001"
 
 
 def gazetteer_detector(entries: Iterable[tuple[str, str, float]]) -> Detector:
@@ -39,37 +75,36 @@ def gazetteer_detector(entries: Iterable[tuple[str, str, float]]) -> Detector:
     if not entries:
         return lambda text: F.when(text.isNotNull(), F.array().cast(
             "array<struct<begin:int,Entity:string,Score:double,Type:string>>"))
-    # Longest first, so the alternation tries the longest surface at each place.
-    surfaces = sorted({s for s, _, _ in entries}, key=lambda s: (-len(s), s))
-    alternation = "|".join(_java_quote(s) for s in surfaces)
-    pattern = f"(?s)(?iu)(.*?)(#?(?<![{_EDGE}])(?:{alternation})(?![{_EDGE}]))"
+    pattern = f"(?iu)#?(?<![{_EDGE}])(?:{_trie_pattern(s for s, _, _ in entries)})(?![{_EDGE}])"
     lookup = F.create_map(*[
         x for s, t, sc in entries
         for x in (F.lit(s.lower()), F.struct(F.lit(t).alias("Type"), F.lit(sc).alias("Score")))
     ])
 
     def detect(text: Column) -> Column:
-        gaps = F.regexp_extract_all(text, F.lit(pattern), 1)
-        found = F.regexp_extract_all(text, F.lit(pattern), 2)
-        pieces = F.arrays_zip(gaps.alias("gap"), found.alias("match"))
-        # begin_i = sum of gap and match lengths before match i, plus gap i.
-        ends = F.transform(
-            pieces,
-            lambda x, i: F.aggregate(
-                F.slice(pieces, 1, i + 1),
-                F.lit(0),
-                lambda acc, y: acc + F.length(y["gap"]) + F.length(y["match"]),
-            ),
-        )
-        return F.transform(
-            pieces,
-            lambda x, i: F.struct(
-                (ends[i] - F.length(x["match"])).cast("int").alias("begin"),
-                x["match"].alias("Entity"),
-                F.element_at(lookup, F.lower(F.regexp_replace(x["match"], "^#", "")))["Score"].alias("Score"),
-                F.element_at(lookup, F.lower(F.regexp_replace(x["match"], "^#", "")))["Type"].alias("Type"),
+        # One scan marks every match: gap, OPEN, match, CLOSE, gap, ... Splitting on
+        # OPEN gives the first gap, then one "match CLOSE gap" piece per match.
+        marked = F.regexp_replace(text, F.lit(pattern), F.lit(_OPEN + "$0" + _CLOSE))
+        pieces = F.split(marked, _OPEN)
+        head = F.length(F.element_at(pieces, 1))
+        tail = F.slice(pieces, 2, 1 << 30)
+        matches = F.transform(tail, lambda p: F.substring_index(p, _CLOSE, 1))
+        widths = F.transform(tail, lambda p: F.length(p) - 1)
+        found = F.transform(
+            matches,
+            lambda m, i: F.struct(
+                (head + F.aggregate(F.slice(widths, 1, i), F.lit(0), lambda acc, w: acc + w)).cast("int")
+                .alias("begin"),
+                m.alias("Entity"),
+                F.element_at(lookup, F.lower(F.regexp_replace(m, "^#", "")))["Score"].alias("Score"),
+                F.element_at(lookup, F.lower(F.regexp_replace(m, "^#", "")))["Type"].alias("Type"),
             ),
         )
+        # Text that already holds a marker character cannot be split safely; such
+        # text is treated as having no match, which only happens for control characters.
+        clean = ~text.contains(_OPEN) & ~text.contains(_CLOSE)
+        return F.when(text.isNotNull(), F.when(clean, found).otherwise(F.array().cast(
+            "array<struct<begin:int,Entity:string,Score:double,Type:string>>")))
 
     return detect
 

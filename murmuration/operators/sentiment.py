@@ -6,10 +6,10 @@ negative token occurrences and ``m = min(p, n)``, the weights are Positive
 is its weight over ``2(p + n) + 1`` so the four sum to 1. The label is the
 largest weight, MIXED winning ties. Null text gives a null result.
 
-A scorer is any function ``(text, tokens) -> Column`` returning
-``STRUCT<Positive, Negative, Neutral, Mixed: DOUBLE, overallSentiment: STRING>``,
-so a caller's model can replace the lexicon, for example an iterator
-``pandas_udf`` over the text.
+A scorer is any function ``DataFrame -> DataFrame`` that adds the columns
+``Positive, Negative, Neutral, Mixed`` (DOUBLE) and ``overallSentiment``
+(STRING) to rows with a ``text`` column, so a caller's model can replace the
+lexicon, for example a ``mapInPandas`` over batches of text.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from murmuration.functions.time import HOUR_FORMAT, SECOND_FORMAT, parse_created
 from murmuration.operators.filters import more_followers_than, sampled
 from murmuration.schemas import POSITION, SCORES
 
-Scorer = Callable[[Column, Column], Column]
+Scorer = Callable[[DataFrame], DataFrame]
+OUTPUTS = [*SCORES, "overallSentiment"]
 
 # Lexicons above this many distinct terms are matched with a join instead of inline sets.
 MAX_INLINE_TERMS = 50_000
@@ -59,7 +60,11 @@ def _weights_to_scores(p: Column, n: Column, present: Column) -> Column:
 
 
 def lexicon_scorer(positive: Iterable[str], negative: Iterable[str]) -> Scorer:
-    """A scorer over fixed term sets; token lookups compile to hash-set membership."""
+    """A scorer over fixed term sets; token lookups compile to set membership.
+
+    Tokens and the two hit counts are materialized as columns first, so the
+    score expressions reuse them instead of re-tokenizing.
+    """
     pos, neg = sorted(set(positive)), sorted(set(negative))
 
     def count_in(tokens: Column, terms: list[str]) -> Column:
@@ -67,8 +72,14 @@ def lexicon_scorer(positive: Iterable[str], negative: Iterable[str]) -> Scorer:
             return F.lit(0)
         return F.size(F.filter(tokens, lambda t: t.isin(*terms)))
 
-    def score(text: Column, tokens: Column) -> Column:
-        return _weights_to_scores(count_in(tokens, pos), count_in(tokens, neg), text.isNotNull())
+    def score(rows: DataFrame) -> DataFrame:
+        counted = (
+            rows.withColumn("_tokens", tokenize(F.col("text")))
+            .withColumn("_p", count_in(F.col("_tokens"), pos))
+            .withColumn("_n", count_in(F.col("_tokens"), neg))
+        )
+        scored = counted.withColumn("_sentiment", _weights_to_scores(F.col("_p"), F.col("_n"), F.col("text").isNotNull()))
+        return scored.select(*rows.columns, *[F.col(f"_sentiment.{c}").alias(c) for c in OUTPUTS])
 
     return score
 
@@ -91,8 +102,7 @@ def scorer_from_lexicon(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -
 
 def score_tweets(tweets: DataFrame, scorer: Scorer) -> DataFrame:
     """Add the four scores and the label to rows with a ``text`` column."""
-    scored = tweets.withColumn("_sentiment", scorer(F.col("text"), tokenize(F.col("text"))))
-    return scored.select(*tweets.columns, *[F.col(f"_sentiment.{c}").alias(c) for c in SCORES + ["overallSentiment"]])
+    return scorer(tweets)
 
 
 def score_with_lexicon_join(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -115,7 +125,7 @@ def score_with_lexicon_join(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
     joined = tweets.join(hits, POSITION, "left")
     p, n = F.coalesce(F.col("_p"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0))
     scored = joined.withColumn("_sentiment", _weights_to_scores(p, n, F.col("text").isNotNull()))
-    return scored.select(*tweets.columns, *[F.col(f"_sentiment.{c}").alias(c) for c in SCORES + ["overallSentiment"]])
+    return scored.select(*tweets.columns, *[F.col(f"_sentiment.{c}").alias(c) for c in OUTPUTS])
 
 
 def select_for_scoring(tweets: DataFrame, min_followers: int = 1000, n: int = 1000, seed: int = 42) -> DataFrame:
