@@ -1,4 +1,8 @@
-"""Admission, audience and sampling filters over decoded tweets."""
+"""Admission, audience and sampling filters over decoded tweets.
+
+The predicates are plain comparisons, null where an input is null, so a filter
+drops such rows and Parquet scans can take the comparison as a pushed filter.
+"""
 
 from __future__ import annotations
 
@@ -36,13 +40,13 @@ def tracked(lang: Column, text: Column, terms: Iterable[str] = DEFAULT_TERMS,
         return F.lit(False)
     term_array = F.array(*[F.lit(t) for t in terms])
     has_term = F.arrays_overlap(tokenize(text), term_array)
-    return F.coalesce(lang.isin(*languages) & has_term, F.lit(False))
+    return lang.isin(*languages) & has_term
 
 
 def more_followers_than(followers: Column, min_followers: int = 1000) -> Column:
     """Strictly more followers than the limit; a null count never passes."""
     require_int("min_followers", min_followers)
-    return F.coalesce(followers > F.lit(min_followers), F.lit(False))
+    return followers > F.lit(min_followers)
 
 
 def sampled(tweet_id: Column, n: int = 1000, seed: int = 42) -> Column:
@@ -56,12 +60,12 @@ def sampled(tweet_id: Column, n: int = 1000, seed: int = 42) -> Column:
     require_int("seed", seed)
     digest = F.md5(F.concat(F.lit(f"{seed}:"), tweet_id.cast("string")))
     bucket = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-    return F.coalesce(tweet_id.isNotNull() & (bucket % F.lit(n) == 0), F.lit(False))
+    return tweet_id.isNotNull() & (bucket % F.lit(n) == 0)
 
 
 def of_entity_type(type_col: Column, entity_type: str = "PERSON") -> Column:
     """Exact, case-sensitive type match; a null type never matches."""
-    return F.coalesce(type_col == F.lit(entity_type), F.lit(False))
+    return type_col == F.lit(entity_type)
 
 
 def filter_min_followers(tweets: DataFrame, min_followers: int = 1000,
