@@ -90,5 +90,6 @@ def test_learned_labels_beat_majority(spark, sf001):
     folder = f"{spark.conf.get('spark.checkpoint.dir')}/model-under-test"
     labelled = A.learned_sentiment_labels(spark, sf001, model_dir=folder)
     assert labelled.filter(~F.col("predictedSentiment").isin("POSITIVE", "NEGATIVE", "NEUTRAL", "MIXED")).count() == 0
-    metrics = json.loads(json.loads(open(glob(f"{folder}/metrics/*.json")[0]).read())["metrics"])
+    lines = [line for f in glob(f"{folder}/metrics/*.json") for line in open(f).read().splitlines() if line]
+    metrics = json.loads(json.loads(lines[0])["metrics"])
     assert metrics["accuracy"] >= metrics["majority_share"] + 0.05
