@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.operators.filters import tracked
+from murmuration.operators.filters import DEFAULT_TERMS, tracked
 from murmuration.plans.sentiment import gazetteer_detector, lexicon_scorer
 from murmuration.plans.words import tracked_word_counts
 from murmuration.schemas import POSITION
@@ -59,12 +59,12 @@ def watermarked_word_counts(spark: SparkSession, tables_dir: str, lateness: str
 
 
 def _sentiment_tables(spark: SparkSession, tables_dir: str, n: int = 1000, min_followers: int = 1000,
-                      seed: int = 42) -> dict[str, KeyedTable]:
+                      seed: int = 42, tracked_only: bool = True) -> dict[str, KeyedTable]:
     root = scratch_dir(spark, "sentiment-entity-job")
     return J.run_sentiment_entity_job(
         spark, feed_stream(spark, tables_dir), root,
         lexicon_scorer(spark, tables_dir), gazetteer_detector(spark, tables_dir),
-        min_followers=min_followers, n=n, seed=seed,
+        min_followers=min_followers, n=n, seed=seed, terms=DEFAULT_TERMS if tracked_only else None,
     )
 
 
@@ -76,7 +76,8 @@ def sentiment_entity_job(spark: SparkSession, tables_dir: str, n: int = 1000, mi
 
 
 def stream_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = _sentiment_tables(spark, tables_dir)
+    """Hourly label counts of sampled tweets of every language and term, kept by a stream."""
+    tables = _sentiment_tables(spark, tables_dir, tracked_only=False)
     return tables["label_counts"].read().select("date", "overallSentiment", "count")
 
 

@@ -86,9 +86,12 @@ def rejects_table(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, scorer: Scorer, detector: Detector,
                              min_followers: int = 1000, n: int = 1000, seed: int = 42,
-                             available_now: bool = True) -> dict[str, KeyedTable]:
+                             available_now: bool = True,
+                             terms: Iterable[str] | None = DEFAULT_TERMS) -> dict[str, KeyedTable]:
     """Score each sampled tweet once and keep the detail, entity and hourly-count tables.
 
+    ``terms=None`` scores every decodable tweet, with no language or term admission.
+
     The scored rows are written once to a file sink; the three outputs each
     stream from it with their own checkpoint, so they agree on every tweet.
     """
@@ -98,7 +101,7 @@ def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, sc
     folders = StreamJobFolders(root)
     decoded = run_decode(spark, feed, folders, available_now)
     tweets = S.decoded_tweets(decoded)
-    params = dict(min_followers=min_followers, n=n, seed=seed)
+    params = dict(min_followers=min_followers, n=n, seed=seed, terms=terms)
     q = S.start_scored(tweets, folders.stage("scored"), folders.checkpoint("scored"), scorer, detector,
                        available_now, **params)
     _finish([q], available_now)

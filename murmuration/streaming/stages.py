@@ -140,13 +140,14 @@ def start_upserts(updates: DataFrame, table: KeyedTable, checkpoint: str, output
 
 
 def scored_stage(tweets: DataFrame, scorer: Scorer, detector: Detector, min_followers: int = 1000, n: int = 1000,
-                 seed: int = 42, terms: Iterable[str] = DEFAULT_TERMS,
+                 seed: int = 42, terms: Iterable[str] | None = DEFAULT_TERMS,
                  languages: Iterable[str] = DEFAULT_LANGUAGES) -> DataFrame:
-    """Tracked tweets of well-followed authors, sampled, each scored and searched once."""
-    chosen = (
-        tweets.filter(tracked(F.col("lang"), F.col("text"), terms, languages))
-        .filter(more_followers_than(F.col("followers_count"), min_followers))
-        .filter(sampled(F.col("id"), n, seed))
+    """Tracked tweets (all tweets when ``terms`` is None) of well-followed authors,
+    sampled, each scored and searched once."""
+    if terms is not None:
+        tweets = tweets.filter(tracked(F.col("lang"), F.col("text"), terms, languages))
+    chosen = tweets.filter(more_followers_than(F.col("followers_count"), min_followers)).filter(
+        sampled(F.col("id"), n, seed)
     )
     scored = score_tweets(chosen, scorer)
     ts = parse_created_at(F.col("created_at"))

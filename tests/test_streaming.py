@@ -69,3 +69,15 @@ def test_sentiment_fanout_outputs_agree(spark, sf001):
     counts = tables["label_counts"].read()
     dated = detail.filter(F.col("date").isNotNull()).count()
     assert counts.agg(F.sum("count")).first()[0] == dated
+
+
+def test_stream_label_counts_equal_batch(spark, sf001):
+    from murmuration.plans.sentiment import sentiment_counts_hourly
+
+    root = scratch_dir(spark, "t-labels")
+    tables = J.run_sentiment_entity_job(
+        spark, read_feed_stream(spark, sf001, "tweet_feed.parquet"), root,
+        lexicon_scorer(spark, sf001), gazetteer_detector(spark, sf001), n=10, terms=None,
+    )
+    got = tables["label_counts"].read().select("date", "overallSentiment", "count")
+    assert rows_of(got) == rows_of(sentiment_counts_hourly(spark, sf001, n=10))
