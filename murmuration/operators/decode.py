@@ -48,12 +48,17 @@ def _reject_reason(value: Column, parsed: Column) -> Column:
     )
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, bare: bool = False) -> DataFrame:
     """Add ``tweet`` (the typed payload, null for a reject) and ``reject_reason``.
 
     Every input row is kept, so a caller can split good rows and rejects
-    without decoding twice.
+    without decoding twice. With ``bare`` each value is a tweet without an
+    envelope, as a file of single tweets holds them.
     """
+    if bare:
+        records = records.withColumn(
+            "value", F.when(F.col("value").isNotNull(), F.concat(F.lit('{"payload":'), F.col("value"), F.lit("}")))
+        )
     parsed = parse_envelope(F.col("value"))
     out = records.withColumn("_envelope", parsed)
     reason = _reject_reason(F.col("value"), F.col("_envelope"))

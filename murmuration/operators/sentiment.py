@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,6 +102,30 @@ def scorer_from_lexicon(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -
     )
 
 
+def model_scorer(predict: Callable[[pd.Series], pd.DataFrame]) -> Scorer:
+    """A scorer around a caller's model that scores a pandas Series of texts.
+
+    ``predict`` returns a pandas DataFrame with the four score columns and
+    ``overallSentiment``, one row per text. Rows travel to Python in Arrow
+    batches with ``mapInPandas``, so a model is loaded once per task, not per row.
+    """
+
+    def score(rows: DataFrame) -> DataFrame:
+        out_schema = rows.schema.simpleString()[len("struct<"):-1]
+        schema = f"{out_schema},Positive double,Negative double,Neutral double,Mixed double,overallSentiment string"
+
+        def apply(batches):
+            for batch in batches:
+                result = predict(batch["text"]).reset_index(drop=True)
+                missing = batch["text"].isna().to_numpy()
+                result.loc[missing, :] = None
+                yield pd.concat([batch.reset_index(drop=True), result[OUTPUTS]], axis=1)
+
+        return rows.mapInPandas(apply, schema)
+
+    return score
+
+
 def score_tweets(tweets: DataFrame, scorer: Scorer) -> DataFrame:
     """Add the four scores and the label to rows with a ``text`` column."""
     return scorer(tweets)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,12 @@ def count_words(words: DataFrame) -> DataFrame:
     return words.groupBy("date", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def default_stop_words(spark, language: str = "english") -> DataFrame:
+    """Spark ML's built-in stop list for a language, as a ``word`` table."""
+    words = StopWordsRemover.loadDefaultStopWords(language)
+    return spark.createDataFrame([(w,) for w in words], "word string")
+
+
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
     """Distinct stop words, trimmed and lower-cased."""
     return stop_words.select(F.lower(F.trim(F.col("word"))).alias("word")).distinct()

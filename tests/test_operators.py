@@ -89,3 +89,38 @@ def test_rolling_means_equal_global_window(spark):
         neutral = [x.Neutral for x in inside if x.Neutral is not None]
         want = (sum(x.Positive for x in inside) / len(inside), sum(neutral) / len(neutral))
         assert got[r.id] == pytest.approx(want)
+
+
+def test_model_scorer_runs_a_python_model(spark, five):
+    import pandas as pd
+
+    from murmuration.operators.sentiment import model_scorer
+
+    def shouty(texts: pd.Series) -> pd.DataFrame:
+        # A made-up model for the test: text with "!" is positive, everything else neutral.
+        excited = texts.fillna("").str.contains("!")
+        return pd.DataFrame({
+            "Positive": excited.astype(float), "Negative": 0.0, "Neutral": (~excited).astype(float),
+            "Mixed": 0.0, "overallSentiment": excited.map({True: "POSITIVE", False: "NEUTRAL"}),
+        })
+
+    out = model_scorer(shouty)(five).orderBy("offset").collect()
+    assert [r.overallSentiment for r in out] == ["POSITIVE", "NEUTRAL", "NEUTRAL", "NEUTRAL", "NEUTRAL"]
+
+
+def test_bare_tweets_decode(spark):
+    from murmuration.operators.decode import decode_records
+
+    # A made-up bare tweet with a 19-digit id, and a value that is not JSON.
+    rows = spark.createDataFrame([('{"id":1305113255724150801,"created_at":"2020-09-13T11:57:02.000+0000"}',),
+                                  ("nope",)], "value string")
+    out = decode_records(rows, bare=True).select("tweet.id", "tweet.created_at", "reject_reason").collect()
+    assert out[0].id == 1305113255724150801 and out[0].reject_reason is None
+    assert out[1].reject_reason == "bad_json"
+
+
+def test_default_stop_words(spark):
+    from murmuration.operators.words import default_stop_words
+
+    words = {r.word for r in default_stop_words(spark).collect()}
+    assert {"the", "and", "of"} <= words
