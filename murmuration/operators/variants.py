@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from murmuration.session import checkpoint_root
+
 
 def cleaned_spellings(entities: DataFrame) -> DataFrame:
     """``Entity, words (space-joined), key`` per distinct non-empty spelling."""
@@ -53,6 +55,8 @@ def connected_keys(keys: DataFrame, links: DataFrame, checkpoint: bool = True) -
     minimum; rounds stop when no label changes. The labels are checkpointed
     each round to keep the plan short.
     """
+    if checkpoint:
+        checkpoint_root(links.sparkSession)
     edges = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).filter(
         F.col("a") != F.col("b")
     ).distinct()

@@ -119,7 +119,7 @@ _BOOL = "(json_type({v}, '{p}') IS NULL OR json_type({v}, '{p}') IN ('BOOLEAN','
 _OBJ = "(json_type({v}, '{p}') IS NULL OR json_type({v}, '{p}') IN ('OBJECT','NULL'))"
 
 
-def _checks() -> str:
+def _type_checks() -> str:
     v = "value"
     parts = []
     for root in ("$.payload", "$.payload.retweeted_status"):
@@ -141,7 +141,7 @@ classified AS (
     WHEN value IS NULL THEN 'null_value'
     WHEN NOT json_valid(value) OR trim(value) = '' OR json_type(value) <> 'OBJECT' THEN 'bad_json'
     WHEN json_type(value, '$.payload') IS NULL OR json_type(value, '$.payload') <> 'OBJECT' THEN 'no_payload'
-    WHEN NOT ({_checks()}) THEN 'bad_type'
+    WHEN NOT ({_type_checks()}) THEN 'bad_type'
   END AS reason
   FROM pos)
 """
