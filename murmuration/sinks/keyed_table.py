@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
+SNAPSHOT = "snapshot"
 SEQ = "_seq"
 DELETED = "_deleted"
-INTERNAL = (BATCH, SEQ, DELETED)
+INTERNAL = (BATCH, SNAPSHOT, SEQ, DELETED)
 
 _BATCH_DIR = re.compile(r"/batch=(\d+)/")
+_SNAPSHOT_DIR = re.compile(r"/batch=(\d+)/snapshot=true/")
 
 
 class KeyedTable:
@@ -68,6 +70,26 @@ class KeyedTable:
         numbers = [int(m.group(1)) for f in log.inputFiles() if (m := _BATCH_DIR.search(f))]
         return max(numbers, default=-1)
 
+    def last_snapshot(self) -> int:
+        """The batch number of the newest compaction snapshot, from the listing; -1 if none."""
+        log = self._log()
+        if log is None:
+            return -1
+        numbers = [int(m.group(1)) for f in log.inputFiles() if (m := _SNAPSHOT_DIR.search(f))]
+        return max(numbers, default=-1)
+
+    def compact(self) -> int:
+        """Write the current table as one snapshot batch and return its number.
+
+        Later reads start at the newest snapshot: older batch folders are
+        pruned by their partition value and never opened, so read cost stops
+        growing with the number of upserts. Nothing is deleted.
+        """
+        current = self.read().withColumn(SEQ, F.lit(0).cast("long")).withColumn(DELETED, F.lit(False))
+        batch = self.last_batch() + 1
+        self._append(current, batch, snapshot=True)
+        return batch
+
     def null_key(self) -> Column:
         cond = F.lit(False)
         for k in self.key:
@@ -114,13 +136,14 @@ class KeyedTable:
             staged = staged.unionByName(tombstones, allowMissingColumns=True)
         self._append(staged, batch)
 
-    def _append(self, staged: DataFrame, batch: int) -> None:
+    def _append(self, staged: DataFrame, batch: int, snapshot: bool = False) -> None:
         if batch < 0:
             raise ValueError("batch numbers start at 0")
         (
             staged.withColumn(BATCH, F.lit(batch).cast("long"))
+            .withColumn(SNAPSHOT, F.lit(snapshot))
             .write.mode("append")
-            .partitionBy(BATCH)
+            .partitionBy(BATCH, SNAPSHOT)
             .parquet(self.path)
         )
 
@@ -129,13 +152,19 @@ class KeyedTable:
         log = self._log()
         if log is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return log.filter(~F.col(DELETED)).drop(DELETED)
+        return log.filter(~F.col(DELETED)).drop(DELETED, SNAPSHOT)
 
     def read(self) -> DataFrame:
-        """The current table: the newest row of every key, tombstones dropped."""
+        """The current table: the newest row of every key, tombstones dropped.
+
+        Only the newest snapshot and the batches after it are read.
+        """
         log = self._log()
         if log is None:
             raise FileNotFoundError(f"no table at {self.path}")
+        start = self.last_snapshot()
+        if start >= 0:
+            log = log.filter(F.col(BATCH) >= F.lit(start))
         value_cols = [c for c in log.columns if c not in self.key and c not in INTERNAL]
         newest = log.groupBy(*self.key).agg(
             F.max_by(F.struct(*value_cols, F.col(DELETED)), self._newest_first()).alias("_row")

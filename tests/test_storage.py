@@ -95,3 +95,17 @@ def test_ranged_reads_return_every_row_once(spark, sf001, ranges):
         got = read_in_ranges(spark, path, "__connect_offset", lower, upper, ranges)
         assert rows_of(got) == rows_of(whole)
     assert len(range_predicates("c", 0, 100, ranges)) == ranges
+
+
+def test_compaction_keeps_the_table_and_prunes_old_batches(spark):
+    table = KeyedTable(spark, scratch_dir(spark, "t-compact"), ["k"])
+    for n, v in enumerate([1, 2, 3]):
+        table.upsert(spark.createDataFrame([("a", v), (f"k{n}", v)], "k string, v bigint"), n)
+    table.replace_where(spark.createDataFrame([], "k string, v bigint"), F.col("k") == "k0", 3)
+    before = rows_of(table.read())
+    snap = table.compact()
+    assert rows_of(table.read()) == before == [("a", 3), ("k1", 2), ("k2", 3)]
+    table.upsert(spark.createDataFrame([("a", 9)], "k string, v bigint"), snap + 1)
+    assert rows_of(table.read()) == [("a", 9), ("k1", 2), ("k2", 3)]
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan
