@@ -26,6 +26,7 @@ LEAST_DEPTH = 200
 CLOSE = 0.5
 FILE_ROWS = 20_000
 QUERY_ROWS = 2_000
+ALIKE = 0.8
 SEED = 5
 
 
@@ -55,12 +56,20 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray, longest: float, query: bool
 
 
 def _choose_pivots(vectors: DataFrame, count: int) -> tuple[np.ndarray, float]:
-    """Up to ``count`` distinct vectors of the most frequent dimension in a sample of fixed size."""
+    """Up to ``count`` vectors of the most frequent dimension in a sample of fixed size, no two alike.
+
+    Pivots that point the same way would fill a vector's postings with one file's copies.
+    """
     longest = vectors.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()[0]
     sample = vectors.orderBy(F.xxhash64(F.lit(SEED), "id"), "id").limit(8 * count).collect()
     sizes = [len(r.vector) for r in sample]
     size = max(set(sizes), key=lambda s: (sizes.count(s), s)) if sizes else 0
-    chosen = np.array(list(dict.fromkeys(tuple(r.vector) for r in sample if len(r.vector) == size))[:count]).reshape(-1, size)
+    chosen = np.zeros((0, size))
+    for row in sample:
+        if len(row.vector) == size and len(chosen) < count:
+            vector = np.array(row.vector)
+            if not len(chosen) or (chosen @ vector / np.linalg.norm(chosen, axis=1)).max() < ALIKE * np.linalg.norm(vector):
+                chosen = np.vstack([chosen, vector])
     length = float(longest or 0) ** 0.5
     rest = np.sqrt(np.maximum(length**2 - (chosen**2).sum(axis=1, keepdims=True), 0))
     return np.hstack([chosen, rest]), length

@@ -143,3 +143,14 @@ def shingle_sets(part: Slice, width: int) -> tuple[np.ndarray, np.ndarray]:
         tagged = tagged[np.r_[True, tagged[1:] != tagged[:-1]]]
     edges = np.searchsorted(tagged, np.arange(len(part) + 1, dtype=np.uint64) << np.uint64(SET_BITS))
     return tagged & np.uint64((1 << SET_BITS) - 1), edges
+
+
+_ANY_BYTE = np.random.default_rng(22).integers(1, 2**63, 256, dtype=np.uint64)
+
+
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums that hash any stretch of bytes: data[i:j] has ``(sums[j] - sums[i]) * inverses[i]``."""
+    powers, inverses = _power_table(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_ANY_BYTE[data] * powers[: len(data)], out=sums[1:])
+    return sums, inverses
