@@ -5,12 +5,12 @@
 2. Documents with equal sets form one class, so thousands of copies cost as much
    as one. Its smallest member stands for the class in all that follows.
 3. Classes that share a band of minima are candidates. In a band's bucket every
-   class is first held against the smallest one only, and signatures that differ
+   class is first held against the one that meets most others, and signatures that differ
    too much are dropped.
 4. Surviving pairs are confirmed on the full shingle sets of the two texts.
 5. Links join classes into components (``components.py``). Where a bucket still
    holds several components, the classes outside its main one are held against
-   all others there, so no link is lost because both ends missed the smallest.
+   all others there, so no link is lost because both ends missed that one.
 """
 
 from __future__ import annotations
@@ -29,12 +29,15 @@ from murmuration.llm.workspace import document_key, stored
 
 BANDS = 25
 BAND_ROWS = 4
-HASHES = BANDS * BAND_ROWS
+HASHES = 400
+BLOCK_ROWS = 20_000
+GROUP_ROWS = 50_000
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, HASHES, dtype=np.uint32)
 
-_SKETCH = "key long, n_shingles long, high long, low long, signature binary"
+_PLACES = _rng.integers(1, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
+_SKETCH = "key long, n_shingles long, high long, low long, bands array<long>, signature binary"
 
 
 def signatures(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -57,22 +60,28 @@ def _sketcher(width: int):
                 sizes = np.diff(edges)
                 full = np.flatnonzero(sizes)
                 prints = np.zeros((2, len(part)), np.uint64)
+                bands: list[np.ndarray | None] = [None] * len(part)
                 minima: list[bytes | None] = [None] * len(part)
                 if len(full):
                     starts = edges[:-1][full]
                     for i, salt in enumerate((3, 5)):
                         prints[i, full] = np.add.reduceat(mix(values + np.uint64(salt << 53)), starts)
-                    for row, minimum in zip(full, signatures(values, starts), strict=True):
-                        minima[row] = minimum.tobytes()
+                    found = signatures(values, starts)
+                    keys = found[:, : BANDS * BAND_ROWS].reshape(-1, BANDS, BAND_ROWS).astype(np.uint64)
+                    keys = mix((keys * _PLACES).sum(axis=2, dtype=np.uint64)).view(np.int64)
+                    # One byte of each minimum tells equal ones from others well enough.
+                    for row, key, minimum in zip(full, keys, found.astype(np.uint8), strict=True):
+                        bands[row], minima[row] = key, minimum.tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(part.first, len(part)),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(prints[0].view(np.int64)),
                         pa.array(prints[1].view(np.int64)),
+                        pa.array(bands, pa.list_(pa.int64())),
                         pa.array(minima, pa.binary()),
                     ],
-                    names=["key", "n_shingles", "high", "low", "signature"],
+                    names=["key", "n_shingles", "high", "low", "bands", "signature"],
                 )
 
     return sketch
@@ -83,7 +92,7 @@ def _alike(least: float):
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32) for i in (2, 3))
+            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8) for i in (2, 3))
             share = (left == right).reshape(-1, HASHES).mean(axis=1)
             near = pa.array(share >= least)
             yield pa.RecordBatch.from_arrays([batch.column(i).filter(near) for i in (0, 1)], names=["a", "b"])
@@ -91,6 +100,28 @@ def _alike(least: float):
     return keep
 
 
+def _alike_in_buckets(least: float):
+    """Pairs of an outside class and another component's class in one bucket, if their signatures are alike."""
+
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by("bucket")
+        bucket, key, own = (table[c].to_numpy() for c in ("bucket", "key", "own"))
+        outside = table["outside"].to_numpy()
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            inside = begin + np.flatnonzero(~outside[begin:end])
+            for i in begin + np.flatnonzero(outside[begin:end]):
+                others = inside[own[inside] != own[i]]
+                near = others[(signature[others] == signature[i]).mean(axis=1) >= least]
+                a.append(np.minimum(key[near], key[i]))
+                b.append(np.maximum(key[near], key[i]))
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    return find
+
+
 def _confirmer(width: int, percent: int):
     """Keep pairs of texts whose shingle sets have a similarity of at least ``percent`` / 100."""
 
@@ -133,23 +164,31 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     members = stored(full.select("key", "high", "low").join(classes, ["high", "low"]).select("key", "class"), "classes")
     chosen = full.join(classes.select("high", "low", F.col("class").alias("key")), ["high", "low", "key"], "left_semi")
     # A repeated id may stand for two sets; each row of it keeps its own bands.
-    chosen = stored(chosen.select("key", "signature"), "signatures")
-
-    band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("signature", i * 4 * BAND_ROWS + 1, 4 * BAND_ROWS))))
-    posts = chosen.select(band.alias("bucket"), "key")
-    heads = posts.groupBy("bucket").agg(F.min("key").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = stored(posts.join(heads, "bucket"), "buckets")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that pass the signature test and then the exact one."""
+    chosen = stored(chosen.select("key", "bands", "signature"), "signatures")
+
+    posts = chosen.select(F.explode("bands").alias("bucket"), "key")
+    sizes = posts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    met = stored(posts.join(sizes, "bucket"), "buckets")
+    # The text that edited copies stem from meets more of them than they meet each other, so it leads.
+    leads = met.groupBy("key").agg(F.sum("n").alias("meets"))
+    heads = met.join(leads, "key").groupBy("bucket").agg(F.max_by("key", F.struct("meets", -F.col("key"))).alias("head"))
+    shared = stored(met.join(heads, "bucket"), "heads")
+
+    # Four standard errors below the threshold: of links right at it, one in 30,000 fails the signature test.
+    p = percent / 100
+    least = p - 4 * (p * (1 - p) / HASHES) ** 0.5
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that pass the signature test."""
         left = chosen.select(F.col("key").alias("a"), F.col("signature").alias("left"))
         right = chosen.select(F.col("key").alias("b"), F.col("signature").alias("right"))
         near = pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        # Five standard errors below the threshold: one true link in millions fails here.
-        p = percent / 100
-        least = p - 5 * (p * (1 - p) / HASHES) ** 0.5
-        near = stored(near.mapInArrow(_alike(least), "a long, b long").distinct(), "pairs")
-        ends = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+        return near.mapInArrow(_alike(least), "a long, b long")
+
+    def confirmed(near: DataFrame) -> DataFrame:
+        """The pairs whose full shingle sets are similar enough."""
+        near = stored(near.distinct(), "pairs")
+        ends = near.select(F.col("a").alias("key")).unionByName(near.select(F.col("b").alias("key"))).distinct()
         needed = stored(texts.join(ends, "key", "left_semi"), "texts")
         x = needed.select(F.col("key").alias("a"), F.col("text").alias("x"))
         y = needed.select(F.col("key").alias("b"), F.col("text").alias("y"))
@@ -158,7 +197,8 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
 
     # Rows that repeat an id with another text tie the classes of both texts.
     tied = members.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a <> b").drop("key")
-    links = confirmed(shared.where("head <> key").select(F.col("head").alias("a"), F.col("key").alias("b")).distinct())
+    led = shared.where("head <> key").select(F.least("head", "key").alias("a"), F.greatest("head", "key").alias("b"))
+    links = confirmed(alike(led.distinct()))
     links = links.unionByName(tied)
     groups = stored(connected_components(links), "components")
 
@@ -166,15 +206,21 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     of_key = groups.select(F.col("node").alias("key"), F.col("component").alias("of_key"))
     of_head = groups.select(F.col("node").alias("head"), F.col("component").alias("of_head"))
     placed = shared.join(of_key, "key", "left").join(of_head, "head", "left").select(
-        "bucket", "head", "key", F.coalesce("of_key", "key").alias("own"), F.coalesce("of_head", "head").alias("main")
-    )
-    placed = stored(placed, "placed")
-    outside = placed.where("own <> main")
-    rest = outside.select("bucket", F.col("key").alias("a"), F.col("own").alias("own_a")).join(
-        placed.where("key <> head").select("bucket", F.col("key").alias("b"), F.col("own").alias("own_b")), "bucket"
+        "bucket", "n", "key", F.coalesce("of_key", "key").alias("own"), F.coalesce("of_head", "head").alias("main")
     )
-    rest = rest.where("own_a <> own_b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    rest = stored(rest, "rest")
+    placed = stored(placed.withColumn("outside", F.col("own") != F.col("main")), "placed")
+    open_buckets = placed.where("outside").select("bucket").distinct()
+    rows = placed.join(open_buckets, "bucket", "left_semi").join(chosen.select("key", "signature"), "key")
+    # Every class is there to be found, and those outside the main component also search. Large buckets are cut into blocks.
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("int")
+    mine, every = F.array(F.pmod(F.xxhash64("key"), blocks).cast("int")), F.sequence(F.lit(0), blocks - 1)
+    found = rows.withColumns({"outside": F.lit(False), "x": mine, "y": every})
+    seekers = rows.where("outside").withColumns({"x": every, "y": mine})
+    rows = found.unionByName(seekers).withColumn("x", F.explode("x")).withColumn("y", F.explode("y"))
+    groups_of_buckets = placed.count() // GROUP_ROWS + 1
+    rows = rows.withColumn("bucket", F.xxhash64("bucket", "x", "y")).select("bucket", "key", "own", "outside", "signature")
+    rows = rows.groupBy(F.pmod("bucket", F.lit(groups_of_buckets)))
+    rest = stored(rows.applyInArrow(_alike_in_buckets(least), "a long, b long").distinct(), "rest")
     if not rest.isEmpty():
         groups = stored(connected_components(links.unionByName(confirmed(rest))), "components")
 
