@@ -117,7 +117,9 @@ def _alike_in_buckets(least: float):
                 near = others[(signature[others] == signature[i]).mean(axis=1) >= least]
                 a.append(np.minimum(key[near], key[i]))
                 b.append(np.maximum(key[near], key[i]))
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        # Close pairs meet in many buckets; the group reports each once.
+        pairs = np.unique(np.column_stack([np.concatenate(a), np.concatenate(b)]), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     return find
 
