@@ -2,43 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Counters kept per task. A Misra-Gries summary with m counters undercounts any
-# word by at most n / (m + 1) of the n words it saw, so 2000 counters keep the
-# error within 0.05% of all words.
-DEFAULT_COUNTERS = 2000
-
-
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            seen = batch["word"].dropna().value_counts()
-            summary = summary.add(seen, fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(str), "approx_count": summary.values.astype("int64")})
-
-    return summarize
+# Items the sketch keeps. With 10,000 of them a count is off by well under 0.1% of all words.
+DEFAULT_COUNTERS = 10_000
 
 
 def heavy_hitters(words: DataFrame, k: int = 20, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The ``k`` most frequent words with undercounts bounded by ``T / (counters + 1)``.
+    """The ``k`` most frequent words with estimated counts.
 
-    Every task folds its words into a Misra-Gries summary of at most
-    ``counters`` entries (one Arrow batch at a time), the per-task summaries
-    are summed per word, and the top ``k`` are taken. Summaries of separate
-    tasks merge by addition, so the bound holds for the whole input.
+    Spark's frequent-items sketch keeps at most ``counters`` words per task and
+    merges the tasks' sketches, so memory does not grow with the vocabulary.
     """
-    summaries = words.select("word").mapInPandas(_misra_gries(counters), "word string, approx_count bigint")
-    merged = summaries.groupBy("word").agg(F.sum("approx_count").cast("bigint").alias("approx_count"))
-    return merged.orderBy(F.desc("approx_count"), F.asc("word")).limit(k)
+    found = words.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(counters)})").alias("top"))
+    rows = found.select(F.explode("top").alias("w")).select(F.col("w.item").alias("word"), F.col("w.count").cast("bigint").alias("approx_count"))
+    return rows.orderBy(F.desc("approx_count"), F.asc("word"))
 
 
 def distinct_words_per_period(words: DataFrame, relative_error: float = 0.005) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from murmuration.schemas import CORRUPT_COLUMN, ENVELOPE, POSITION
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+_JSON_SPACE = " \t\r\n"
 
 REASONS = ("null_value", "bad_json", "no_payload", "bad_type")
 
@@ -30,9 +31,13 @@ def _reject_reason(value: Column, parsed: Column) -> Column:
     The decoded test comes first, so good records never reach the costlier
     checks that re-read the JSON.
     """
-    decoded = parsed["payload"].isNotNull() & parsed[CORRUPT_COLUMN].isNull() & F.ltrim(value).startswith("{")
-    variant = F.try_parse_json(value)
-    is_object = F.ltrim(value).startswith("{") & variant.isNotNull()
+    # The JSON readers stop after the first value. As the only element of an array
+    # a value with anything behind it either fails to parse or has a neighbour.
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    variant = F.try_variant_get(listed, "$[0]", "variant")
+    alone = variant.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    is_object = F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{") & alone
+    decoded = parsed["payload"].isNotNull() & parsed[CORRUPT_COLUMN].isNull() & is_object
     payload = F.try_variant_get(variant, "$.payload", "variant")
     payload_is_object = (
         payload.isNotNull()

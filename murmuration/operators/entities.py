@@ -16,6 +16,7 @@ text order, so a caller's model can replace the gazetteer.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +31,20 @@ MAX_INLINE_SURFACES = 5_000
 _EDGE = "A-Za-z0-9_"
 
 
+@cache
+def _upper_forms() -> dict[str, list[str]]:
+    """For each lower-case character the other characters that lower-case to it alone."""
+    forms: dict[str, list[str]] = {}
+    for ch in map(chr, range(0x110000)):
+        if ch.lower() != ch:
+            forms.setdefault(ch.lower(), []).append(ch)
+    return forms
+
+
 def _java_literal(ch: str) -> str:
-    """One character as a literal in a Java regular expression."""
+    """One lower-case character as a Java regular expression that also matches its upper-case forms."""
+    if ch in _upper_forms():
+        return "[" + ch + "".join(_upper_forms()[ch]) + "]"
     if ch.isascii() and ch.isalnum():
         return ch
     if ch == "\\":
@@ -71,11 +84,13 @@ _OPEN, _CLOSE = "\u0000", "\u0001"
 
 def gazetteer_detector(entries: Iterable[tuple[str, str, float]]) -> Detector:
     """A detector for ``(surface, entity_type, score)`` entries."""
-    entries = [(s, t, float(sc)) for s, t, sc in entries if s]
+    # Of surfaces that differ only in case, the best scored one speaks for all.
+    best = {s.lower(): (s, t, float(sc)) for s, t, sc in sorted((e for e in entries if e[0]), key=lambda e: float(e[2]))}
+    entries = list(best.values())
     if not entries:
         return lambda text: F.when(text.isNotNull(), F.array().cast(
             "array<struct<begin:int,Entity:string,Score:double,Type:string>>"))
-    pattern = f"(?iu)#?(?<![{_EDGE}])(?:{_trie_pattern(s for s, _, _ in entries)})(?![{_EDGE}])"
+    pattern = f"#?(?<![{_EDGE}])(?:{_trie_pattern(s for s, _, _ in entries)})(?![{_EDGE}])"
     lookup = F.create_map(*[
         x for s, t, sc in entries
         for x in (F.lit(s.lower()), F.struct(F.lit(t).alias("Type"), F.lit(sc).alias("Score")))
@@ -84,7 +99,8 @@ def gazetteer_detector(entries: Iterable[tuple[str, str, float]]) -> Detector:
     def detect(text: Column) -> Column:
         # One scan marks every match: gap, OPEN, match, CLOSE, gap, ... Splitting on
         # OPEN gives the first gap, then one "match CLOSE gap" piece per match.
-        marked = F.regexp_replace(text, F.lit(pattern), F.lit(_OPEN + "$0" + _CLOSE))
+        # Marker characters in the text itself become spaces, which match as little and are as long.
+        marked = F.regexp_replace(F.translate(text, _OPEN + _CLOSE, "  "), F.lit(pattern), F.lit(_OPEN + "$0" + _CLOSE))
         pieces = F.split(marked, _OPEN)
         head = F.length(F.element_at(pieces, 1))
         tail = F.slice(pieces, 2, 1 << 30)
@@ -100,11 +116,7 @@ def gazetteer_detector(entries: Iterable[tuple[str, str, float]]) -> Detector:
                 F.element_at(lookup, F.lower(F.regexp_replace(m, "^#", "")))["Type"].alias("Type"),
             ),
         )
-        # Text that already holds a marker character cannot be split safely; such
-        # text is treated as having no match, which only happens for control characters.
-        clean = ~text.contains(_OPEN) & ~text.contains(_CLOSE)
-        return F.when(text.isNotNull(), F.when(clean, found).otherwise(F.array().cast(
-            "array<struct<begin:int,Entity:string,Score:double,Type:string>>")))
+        return F.when(text.isNotNull(), found)
 
     return detect
 

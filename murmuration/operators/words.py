@@ -48,8 +48,8 @@ def default_stop_words(spark, language: str = "english") -> DataFrame:
 
 
 def stop_word_set(stop_words: DataFrame) -> DataFrame:
-    """Distinct stop words, trimmed and lower-cased."""
-    return stop_words.select(F.lower(F.trim(F.col("word"))).alias("word")).distinct()
+    """Distinct stop words, trimmed of all white space and lower-cased."""
+    return stop_words.select(F.lower(F.regexp_replace("word", r"(?U)^\s+|\s+$", "")).alias("word")).distinct()
 
 
 def remove_stop_words(counts: DataFrame, stop_words: DataFrame) -> DataFrame:

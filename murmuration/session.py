@@ -2,8 +2,7 @@
 
 Jobs that write state (streaming checkpoints, keyed tables, checkpointed
 lineage) put it under the folder the cluster names in ``spark.checkpoint.dir``.
-Only when that setting is missing, as in a local test session, is a private
-folder created and registered.
+Only a local session may leave it out; it then gets a private folder.
 """
 
 from __future__ import annotations
@@ -27,8 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="murmuration-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     # Keep the context's directory in step so DataFrame.checkpoint() works.
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -33,7 +33,9 @@ DELETED = "_deleted"
 INTERNAL = (BATCH, SNAPSHOT, SEQ, DELETED)
 
 _BATCH_DIR = re.compile(r"/batch=(\d+)/")
-_SNAPSHOT_DIR = re.compile(r"/batch=(\d+)/snapshot=true/")
+# A snapshot counts only once this marker, written after its rows, is there.
+_SNAPSHOT_DIR = re.compile(r"/batch=(\d+)/snapshot=complete/")
+_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 class KeyedTable:
@@ -56,8 +58,10 @@ class KeyedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() in _NO_TABLE:
+                return None
+            raise
 
     def exists(self) -> bool:
         return self._log() is not None
@@ -79,16 +83,18 @@ class KeyedTable:
         return max(numbers, default=-1)
 
     def compact(self) -> int:
-        """Write the current table as one snapshot batch and return its number.
+        """Write the current table as a snapshot and return the last batch it covers.
 
-        Later reads start at the newest snapshot: older batch folders are
-        pruned by their partition value and never opened, so read cost stops
-        growing with the number of upserts. Nothing is deleted.
+        Later reads take the newest complete snapshot and the batches after the
+        one it covers; older folders are pruned by their partition value, so read
+        cost stops growing with the number of upserts. A running writer goes on
+        with its own next number, which is always newer. Nothing is deleted.
         """
-        current = self.read().withColumn(SEQ, F.lit(0).cast("long")).withColumn(DELETED, F.lit(False))
-        batch = self.last_batch() + 1
-        self._append(current, batch, snapshot=True)
-        return batch
+        covered = self.last_batch()
+        current = self._current(upto=covered).withColumn(SEQ, F.lit(0).cast("long")).withColumn(DELETED, F.lit(False))
+        self._append(current, covered, "true")
+        self._mark(current, covered, "complete")
+        return covered
 
     def null_key(self) -> Column:
         cond = F.lit(False)
@@ -136,9 +142,20 @@ class KeyedTable:
             staged = staged.unionByName(tombstones, allowMissingColumns=True)
         self._append(staged, batch)
 
-    def _append(self, staged: DataFrame, batch: int, snapshot: bool = False) -> None:
+    def _append(self, staged: DataFrame, batch: int, snapshot: str = "false") -> None:
         if batch < 0:
             raise ValueError("batch numbers start at 0")
+        if snapshot == "false" and not self.exists():
+            self._mark(staged, batch, snapshot)  # an empty first batch also makes a table
+        self._write(staged, batch, snapshot)
+
+    def _mark(self, like: DataFrame, batch: int, snapshot: str) -> None:
+        """Append a tombstone without a key: it carries the columns and is never read as a row."""
+        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name not in INTERNAL]
+        row = self.spark.range(1).select(*nulls, F.lit(0).cast("long").alias(SEQ), F.lit(True).alias(DELETED))
+        self._write(row, batch, snapshot)
+
+    def _write(self, staged: DataFrame, batch: int, snapshot: str) -> None:
         (
             staged.withColumn(BATCH, F.lit(batch).cast("long"))
             .withColumn(SNAPSHOT, F.lit(snapshot))
@@ -152,19 +169,26 @@ class KeyedTable:
         log = self._log()
         if log is None:
             raise FileNotFoundError(f"no table at {self.path}")
-        return log.filter(~F.col(DELETED)).drop(DELETED, SNAPSHOT)
+        return log.filter(~F.col(DELETED) & (F.col(SNAPSHOT).cast("string") == "false")).drop(DELETED, SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current table: the newest row of every key, tombstones dropped.
 
-        Only the newest snapshot and the batches after it are read.
+        Only the newest complete snapshot and the batches after it are read.
         """
+        return self._current()
+
+    def _current(self, upto: int | None = None) -> DataFrame:
         log = self._log()
         if log is None:
             raise FileNotFoundError(f"no table at {self.path}")
         start = self.last_snapshot()
+        kind = F.col(SNAPSHOT).cast("string")
         if start >= 0:
             log = log.filter(F.col(BATCH) >= F.lit(start))
+        log = log.filter(((kind == "false") & (F.col(BATCH) > start)) | ((kind == "true") & (F.col(BATCH) == start)))
+        if upto is not None:
+            log = log.filter(F.col(BATCH) <= upto)
         value_cols = [c for c in log.columns if c not in self.key and c not in INTERNAL]
         newest = log.groupBy(*self.key).agg(
             F.max_by(F.struct(*value_cols, F.col(DELETED)), self._newest_first()).alias("_row")

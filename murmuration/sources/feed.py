@@ -21,8 +21,28 @@ def read_feed(spark: SparkSession, tables_dir: str, name: str = "tweet_feed") ->
 
 def dedupe_positions(records: DataFrame) -> DataFrame:
     """One row per position. Apply it after projecting to the needed columns,
-    so the shuffle moves only those columns and not the raw record."""
-    return records.dropDuplicates(POSITION)
+    so the shuffle moves only those columns and not the raw record.
+
+    Copies are identical, so grouping by all columns finds them too, and lets
+    later filters run before the shuffle. Columns that can't be grouped (a nested
+    tweet holds variants) leave the position alone to decide.
+    """
+    if any("variant" in kind or "map<" in kind for _, kind in records.dtypes):
+        return records.dropDuplicates(POSITION)
+    return records.distinct()
+
+
+def _landed_path(folder: str, file_glob: str | None) -> str:
+    """A path that finds landed tables whether each is one file or a folder of part files.
+
+    Streams read the files inside a matching folder only if the path is a pattern,
+    so a plain name becomes one that matches just itself.
+    """
+    if not file_glob:
+        return folder
+    if not any(c in file_glob for c in "*?[{"):
+        file_glob = f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return f"{folder.rstrip('/')}/{file_glob}"
 
 
 def read_feed_stream(
@@ -42,19 +62,15 @@ def read_feed_stream(
     """
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+    path = _landed_path(folder, file_glob)
     reader = spark.readStream.schema(FEED_RECORD)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(folder)
+    stream = reader.parquet(path)
     if start == "earliest":
         return stream
-    landed = spark.read.schema(FEED_RECORD)
-    if file_glob:
-        landed = landed.option("pathGlobFilter", file_glob)
     ends = (
-        landed.parquet(folder)
+        spark.read.schema(FEED_RECORD).parquet(path)
         .groupBy("topic", "partition")
         .agg(F.max("offset").alias("_end_offset"))
     )

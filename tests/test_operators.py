@@ -124,3 +124,18 @@ def test_default_stop_words(spark):
 
     words = {r.word for r in default_stop_words(spark).collect()}
     assert {"the", "and", "of"} <= words
+
+
+def test_entities_compare_lower_cased_and_survive_control_characters(spark):
+    detect = gazetteer_detector([("Quince", "PERSON", 0.9), ("QUINCE", "OTHER", 0.5), ("Kelm", "PLACE", 0.8)])
+    texts = ["met Quince", "met Quınce", "a\u0000b \u0001 #quince", "KELM here", "Quİnce"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    found = {r.i: [(m.begin, m.Entity, m.Type) for m in r.m] for r in rows.select("i", detect(F.col("text")).alias("m")).collect()}
+    assert found == {0: [(4, "Quince", "PERSON")], 1: [], 2: [(6, "#quince", "PERSON")], 3: [(0, "KELM", "PLACE")], 4: []}
+
+
+def test_stop_words_are_trimmed_of_all_white_space(spark):
+    from murmuration.operators.words import stop_word_set
+
+    words = spark.createDataFrame([("\tThe ",), (" and\n",), ("the",)], "word string")
+    assert sorted(r.word for r in stop_word_set(words).collect()) == ["and", "the"]

@@ -109,3 +109,34 @@ def test_compaction_keeps_the_table_and_prunes_old_batches(spark):
     assert rows_of(table.read()) == [("a", 9), ("k1", 2), ("k2", 3)]
     plan = table.read()._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch" in plan
+
+
+def test_compaction_beside_a_running_writer(spark, tmp_path):
+    """The writer goes on with its own batch numbers; its newer rows always win."""
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    rows = lambda value, keys: spark.createDataFrame([(k, value) for k in keys], "k int, v string")
+    table.upsert(rows("a", range(5)), 0)
+    table.upsert(rows("b", range(3)), 1)
+    table.compact()
+    table.upsert(rows("c", range(1, 4)), 2)
+    want = {0: "b", 1: "c", 2: "c", 3: "c", 4: "a"}
+    assert {r.k: r.v for r in table.read().collect()} == want
+    # Snapshot rows without their marker, as a writer that died leaves them, are ignored.
+    table._write(rows("stale", range(2)).selectExpr("k", "v", "0L AS _seq", "false AS _deleted"), 2, "true")
+    assert {r.k: r.v for r in table.read().collect()} == want
+    assert table.changes().count() == 11
+
+
+def test_empty_first_upsert_makes_an_empty_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    table.upsert(spark.createDataFrame([], "k int, v string"), 0)
+    assert table.exists() and table.read().columns == ["k", "v"] and table.read().count() == 0
+
+
+def test_only_strict_json_decodes(spark):
+    good = '{"payload": {"id": 7, "text": "a"}}'
+    # Deliberately broken copies of one record.
+    values = {"lead": "\n\t " + good, "trail": good + "\r\n", "behind": good + " x", "two": good + "," + good, "quotes": good.replace('"', "'"), "cut": good[:-4]}
+    rows = spark.createDataFrame(list(values.items()), "name string, value string")
+    found = {r.name: r.reject_reason for r in decode_records(rows).collect()}
+    assert found == {"lead": None, "trail": None, "behind": "bad_json", "two": "bad_json", "quotes": "bad_json", "cut": "bad_json"}

@@ -81,3 +81,25 @@ def test_stream_label_counts_equal_batch(spark, sf001):
     )
     got = tables["label_counts"].read().select("date", "overallSentiment", "count")
     assert rows_of(got) == rows_of(sentiment_counts_hourly(spark, sf001, n=10))
+
+
+def test_a_feed_of_part_files_streams_like_one_file(spark, sf0001):
+    from murmuration.streaming.feed_jobs import feed_stream
+
+    folder = scratch_dir(spark, "part-files")
+    read_feed(spark, sf0001).repartition(3).write.parquet(f"{folder}/tweet_feed.parquet")
+    counts = []
+    for tables in (sf0001, folder):
+        out = scratch_dir(spark, "streamed")
+        query = feed_stream(spark, tables).writeStream.format("parquet").option("path", f"{out}/rows").option("checkpointLocation", f"{out}/state")
+        query.trigger(availableNow=True).start().awaitTermination()
+        counts.append(spark.read.parquet(f"{out}/rows").count())
+    assert counts[0] == counts[1] == read_feed(spark, sf0001).count()
+
+
+def test_filters_run_before_positions_are_deduplicated(spark, sf0001):
+    from murmuration.sources.feed import dedupe_positions
+
+    rows = dedupe_positions(read_feed(spark, sf0001).select("topic", "partition", "offset", F.length("value").alias("n"))).filter("n > 900")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")
