@@ -32,7 +32,9 @@ from murmuration.llm.workspace import document_key, stored
 LEAST_BYTES = 100
 ANCHOR_BYTES = 32
 PIECE_BYTES = 1 << 20
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
+# Up to this many numbers, symbol counts before every place are kept in a table; larger groups search for them.
+TABLE_CELLS = 1 << 25
 _PLACE_BITS = np.uint64(28)
 
 
@@ -115,19 +117,23 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
-    """Places of all suffixes, ordered by their first ``depth`` symbols at least."""
-    rank, span = text.astype(np.int64), 1
+    """Places of all suffixes, ordered by their first ``depth`` symbols at least; symbols are below 512."""
+    span = 7
+    ahead = np.r_[text.astype(np.int64), np.zeros(span, np.int64)]
+    key = np.zeros(len(text), np.int64)
+    for j in range(span):  # the first seven symbols fit into one number
+        key = (key << 9) | ahead[j : j + len(text)]
     while True:
-        ahead = np.zeros_like(rank)
-        ahead[:-span] = rank[span:] + 1
-        pair = rank * (int(rank.max()) + 2) + ahead
-        order = np.argsort(pair, kind="stable")
-        in_order = pair[order]
-        rank = np.empty_like(rank)
+        order = np.argsort(key)
+        in_order = key[order]
+        rank = np.empty_like(key)
         rank[order] = np.cumsum(np.r_[False, in_order[1:] != in_order[:-1]])
-        span *= 2
         if span >= depth or rank[order[-1]] == len(text) - 1:
             return order
+        following = np.zeros_like(rank)
+        following[:-span] = rank[span:] + 1
+        key = rank * (len(text) + 1) + following
+        span *= 2
 
 
 def prefix_bounds(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray:
@@ -140,14 +146,21 @@ def prefix_bounds(text: np.ndarray, order: np.ndarray, least: int) -> np.ndarray
     counts = np.bincount(text, minlength=int(text.max()) + 1)
     base = np.r_[0, np.cumsum(counts)]
     symbols = np.flatnonzero(counts)
-    where = {c: np.flatnonzero(transform == c) for c in symbols}
+    if len(text) * len(symbols) <= TABLE_CELLS:
+        before = np.zeros((len(symbols), len(text) + 1), np.int32)
+        for row, c in zip(before, symbols, strict=True):
+            np.cumsum(transform == c, out=row[1:])
+        extended = [lambda now, row=row, c=c: base[c] + row[now] for row, c in zip(before, symbols, strict=True)]
+    else:
+        where = [np.flatnonzero(transform == c) for c in symbols]
+        extended = [lambda now, at=at, c=c: base[c] + np.searchsorted(at, now) for at, c in zip(where, symbols, strict=True)]
     bound = np.zeros(len(text) + 1, bool)
     now = np.r_[base[symbols], len(text)]
     bound[now] = True
     for _ in range(1, least):
         found = []
-        for c in symbols:
-            reached = base[c] + np.searchsorted(where[c], now)
+        for extend in extended:
+            reached = extend(now)
             reached = reached[~bound[reached]]
             if len(reached):
                 reached = reached[np.r_[True, reached[1:] != reached[:-1]]]
