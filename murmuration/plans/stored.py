@@ -129,6 +129,20 @@ def sentiment_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.label_counts_and_means(joined, F.col("location"), "location")
 
 
+def sentiment_by_verified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored sentiment of verified and other authors, with the flag from the feed.
+
+    The feed is reduced to one flag per stored tweet id first, so every stored
+    row counts once. True wins over false, and false over no flag.
+    """
+    rows = read_table(spark, tables_dir, "detail_store").withColumnRenamed("tweetID", "id")
+    flags = tweets(spark, tables_dir, "id", "verified").join(rows.select("id"), "id", "left_semi")
+    flagged = rows.join(flags.groupBy("id").agg(F.max("verified").alias("verified")), "id", "left")
+    labels = [F.count_if(F.col("overallSentiment") == x.upper()).alias(x) for x in ("positive", "negative", "neutral", "mixed")]
+    means = [F.avg(x).alias(f"average{x}") for x in ("Positive", "Negative", "Neutral", "Mixed")]
+    return flagged.groupBy("verified").agg(F.count("*").alias("rows"), *labels, *means)
+
+
 def entity_sentiment_trend(spark: SparkSession, tables_dir: str, entities: Iterable[str] | None = None) -> DataFrame:
     return R.entity_sentiment_trend(entity_view(spark, tables_dir), entities)
 

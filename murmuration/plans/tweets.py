@@ -29,6 +29,7 @@ FIELDS = {
     "user_id": "tweet.user.id",
     "followers_count": "tweet.user.followers_count",
     "location": "tweet.user.location",
+    "verified": "tweet.user.verified",
     "retweeted_id": "tweet.retweeted_status.id",
 }
 

@@ -32,3 +32,13 @@ def test_rolling_windows_are_partitioned(spark, sf001):
 def test_stored_filters_reach_the_scan(spark, sf001):
     plan = plan_of(ST.filter_entity_type(spark, sf001))
     assert "PushedFilters: [IsNotNull(Type), EqualTo(Type,PERSON)]" in plan
+
+
+def test_sentiment_by_verified_counts_every_stored_row_once(spark, sf001):
+    from murmuration.plans.stored import sentiment_by_verified
+    from murmuration.sources.tables import read_table
+
+    rows = sentiment_by_verified(spark, sf001).collect()
+    assert sum(r["rows"] for r in rows) == read_table(spark, sf001, "detail_store").count()
+    assert all(r["rows"] == r.positive + r.negative + r.neutral + r.mixed for r in rows)
+    assert {True, False} <= {r.verified for r in rows}
