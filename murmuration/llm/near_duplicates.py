@@ -9,8 +9,9 @@
    too much are dropped.
 4. Surviving pairs are confirmed on the full shingle sets of the two texts.
 5. Links join classes into components (``components.py``). Where a bucket still
-   holds several components, the classes outside its main one are held against
-   all others there, so no link is lost because both ends missed that one.
+   holds several components, the classes outside its main one look for others with
+   an alike signature there, and are then held against the full shingle sets of
+   those components, so no link is lost because both ends missed the main one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -32,6 +33,7 @@ BAND_ROWS = 4
 HASHES = 400
 BLOCK_ROWS = 20_000
 GROUP_ROWS = 50_000
+CELL_BYTES = 1 << 22
 _rng = np.random.default_rng(8)
 _FACTORS = _rng.integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _rng.integers(0, 2**32, HASHES, dtype=np.uint32)
@@ -100,8 +102,8 @@ def _alike(least: float):
     return keep
 
 
-def _alike_in_buckets(least: float):
-    """Pairs of an outside class and another component's class in one bucket, if their signatures are alike."""
+def _near_components(least: float):
+    """(seeker, component) where an outside class meets an alike signature of another component in one bucket."""
 
     def find(table: pa.Table) -> pa.Table:
         table = table.sort_by("bucket")
@@ -109,17 +111,49 @@ def _alike_in_buckets(least: float):
         outside = table["outside"].to_numpy()
         signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
         edges = np.r_[np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]), len(bucket)]
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        seekers, components = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for begin, end in zip(edges[:-1], edges[1:], strict=True):
             inside = begin + np.flatnonzero(~outside[begin:end])
             for i in begin + np.flatnonzero(outside[begin:end]):
                 others = inside[own[inside] != own[i]]
-                near = others[(signature[others] == signature[i]).mean(axis=1) >= least]
-                a.append(np.minimum(key[near], key[i]))
-                b.append(np.maximum(key[near], key[i]))
-        # Close pairs meet in many buckets; the group reports each once.
-        pairs = np.unique(np.column_stack([np.concatenate(a), np.concatenate(b)]), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+                near = np.unique(own[others[(signature[others] == signature[i]).mean(axis=1) >= least]])
+                seekers.append(np.full(len(near), key[i]))
+                components.append(near)
+        # The same two meet in many buckets; the group reports them once.
+        found = np.unique(np.column_stack([np.concatenate(seekers), np.concatenate(components)]), axis=0)
+        return pa.table({"seeker": found[:, 0], "component": found[:, 1]})
+
+    return find
+
+
+def _links_in_cells(width: int, percent: int):
+    """For each seeker one link to a member of its cell, if their full shingle sets are similar enough for any."""
+
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("cell", "ascending"), ("seeks", "ascending")])
+        cell, key, seeks = (table[c].to_numpy() for c in ("cell", "key", "seeks"))
+        sets = [shingle_sets(part, width) for part in slices(table["text"])]
+        values = np.concatenate([v for v, _ in sets])
+        sizes = np.concatenate([np.diff(edges) for _, edges in sets])
+        starts = np.r_[0, np.cumsum(sizes)]
+        bounds = np.r_[np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]]), len(cell)]
+        a, b = [], []
+        for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
+            first = begin + int((~seeks[begin:end]).sum())  # members come before seekers
+            members = values[starts[begin] : starts[first]]
+            order = np.argsort(members)
+            members, member = members[order], np.repeat(np.arange(first - begin), sizes[begin:first])[order]
+            for i in range(first, end):
+                wanted = values[starts[i] : starts[i + 1]]
+                left = np.searchsorted(members, wanted)
+                hits = np.searchsorted(members, wanted, "right") - left
+                at = np.repeat(left - np.cumsum(hits) + hits, hits) + np.arange(hits.sum())
+                shared = np.bincount(member[at], minlength=first - begin)
+                near = np.flatnonzero(100 * shared >= percent * (sizes[begin:first] + sizes[i] - shared))
+                if len(near):
+                    a.append(min(key[i], key[begin + near[0]]))
+                    b.append(max(key[i], key[begin + near[0]]))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return find
 
@@ -147,6 +181,38 @@ def _confirmer(width: int, percent: int):
     return keep
 
 
+def _links_to_components(texts: DataFrame, seekers: DataFrame, placed: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) between seekers and the components they may belong to, confirmed on full shingle sets.
+
+    Members are already tied to each other, so one link ties a seeker to all of
+    them. Seekers and members of a component meet in cells of bounded size: a text
+    travels once per cell, not once per pair.
+    """
+    members = placed.distinct().join(seekers.select("component").distinct(), "component", "left_semi")
+    sides = members.withColumn("seeks", F.lit(False)).unionByName(
+        seekers.select("component", F.col("seeker").alias("key"), F.lit(True).alias("seeks"))
+    )
+    sides = stored(sides.join(texts, "key"), "sides")
+    size = F.octet_length("text") + 1
+
+    def cut(seeks: bool) -> Column:
+        total = F.sum(F.when(F.col("seeks") == seeks, size).otherwise(0))
+        return F.ceil(total / CELL_BYTES).cast("int")
+
+    cuts = sides.groupBy("component").agg(cut(False).alias("xs"), cut(True).alias("ys"))
+    dealt = sides.join(cuts, "component")
+
+    def place(blocks: str, all_of_them: Column) -> Column:
+        every = F.sequence(F.lit(0), F.col(blocks) - 1)
+        return F.explode(F.when(all_of_them, every).otherwise(F.array(F.pmod(F.xxhash64("key"), blocks).cast("int"))))
+
+    dealt = dealt.withColumn("x", place("xs", F.col("seeks"))).withColumn("y", place("ys", ~F.col("seeks")))
+    dealt = dealt.select(F.xxhash64("component", "x", "y").alias("cell"), "key", "seeks", "text")
+    tasks = (sides.agg(F.sum(size)).first()[0] or 0) // CELL_BYTES + 1
+    cells = dealt.groupBy(F.pmod("cell", F.lit(tasks)))
+    return stored(cells.applyInArrow(_links_in_cells(width, percent), "a long, b long"), "links")
+
+
 def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", width: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component) for every document key.
 
@@ -222,9 +288,10 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     groups_of_buckets = placed.count() // GROUP_ROWS + 1
     rows = rows.withColumn("bucket", F.xxhash64("bucket", "x", "y")).select("bucket", "key", "own", "outside", "signature")
     rows = rows.groupBy(F.pmod("bucket", F.lit(groups_of_buckets)))
-    rest = stored(rows.applyInArrow(_alike_in_buckets(least), "a long, b long").distinct(), "rest")
-    if not rest.isEmpty():
-        groups = stored(connected_components(links.unionByName(confirmed(rest))), "components")
+    seekers = stored(rows.applyInArrow(_near_components(least), "seeker long, component long").distinct(), "seekers")
+    if not seekers.isEmpty():
+        found = _links_to_components(texts, seekers, placed.select("key", F.col("own").alias("component")), width, percent)
+        groups = stored(connected_components(links.unionByName(found)), "components")
 
     named = members.join(groups.withColumnRenamed("node", "class"), "class", "left")
     named = named.groupBy("key").agg(F.min(F.coalesce("component", "class")).alias("component"))
