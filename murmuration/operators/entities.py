@@ -129,6 +129,13 @@ def detector_from_gazetteer(gazetteer: DataFrame, max_surfaces: int = MAX_INLINE
     return gazetteer_detector((r.surface, r.entity_type, r.score) for r in rows)
 
 
+def entity_rows(detail: DataFrame, detector: Detector) -> DataFrame:
+    """One row per match in a detail row's text, each carrying the whole detail row."""
+    cols = [c for c in detail.columns if c not in POSITION]
+    found = detect_entities(detail.withColumn("text", F.col("tweetText")), detector, keep=cols)
+    return found.select(*POSITION, "entity_index", *cols, "Entity", "Score", "Type")
+
+
 def detect_entities(tweets: DataFrame, detector: Detector, keep: Iterable[str] = ()) -> DataFrame:
     """One row per match: the position, kept columns, ``entity_index``, ``begin``,
     ``Entity``, ``Score``, ``Type``. A tweet without matches gives no rows; the

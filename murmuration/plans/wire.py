@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from murmuration.functions.envelope import decode_envelope as decode_messages
 from murmuration.functions.envelope import encode_envelope as encode_rows
+from murmuration.operators.entities import entity_rows
 from murmuration.operators.sentiment import detail_hour, hourly_label_counts
-from murmuration.plans.sentiment import sentiment_detail, sentiment_with_entities
+from murmuration.plans.sentiment import gazetteer_detector, job_detail_rows
 from murmuration.plans.words import tracked_word_counts
-from murmuration.schemas import POSITION, STORED_KEY
+from murmuration.schemas import STORED_KEY
 from murmuration.session import scratch_dir
 from murmuration.sinks import topics as T
 from murmuration.sources.jdbc import read_in_ranges
@@ -18,19 +19,15 @@ from murmuration.sources.tables import read_table, table_path
 
 
 def output_messages(spark: SparkSession, tables_dir: str, n: int = 1000) -> dict[str, DataFrame]:
-    """The four outputs as ``(topic, key, value)`` messages, by topic."""
-    words = tracked_word_counts(spark, tables_dir)
-    detail = sentiment_detail(spark, tables_dir, n=n)
-    entities = sentiment_with_entities(spark, tables_dir, n=n)
-    labels = hourly_label_counts(detail, detail_hour(F.col("date")))
-    detail_cols = [c for c in detail.columns if c not in POSITION]
-    entity_cols = [c for c in entities.columns if c not in POSITION and c != "entity_index"]
-    return {
-        T.WORD_COUNT_TOPIC: T.publish(words, T.WORD_COUNT_TOPIC, ["date", "word"]),
-        T.DETAIL_TOPIC: T.publish(detail, T.DETAIL_TOPIC, POSITION, detail_cols),
-        T.ENTITY_TOPIC: T.publish(entities, T.ENTITY_TOPIC, [*POSITION, "entity_index"], entity_cols),
-        T.LABEL_COUNT_TOPIC: T.publish(labels, T.LABEL_COUNT_TOPIC, ["date", "overallSentiment"]),
+    """The outputs of the word-count and sentiment jobs as ``(topic, key, value)`` messages, by topic."""
+    detail = job_detail_rows(spark, tables_dir, n=n)
+    outputs = {
+        T.WORD_COUNT_TOPIC: tracked_word_counts(spark, tables_dir),
+        T.DETAIL_TOPIC: detail,
+        T.ENTITY_TOPIC: entity_rows(detail, gazetteer_detector(spark, tables_dir)),
+        T.LABEL_COUNT_TOPIC: hourly_label_counts(detail, detail_hour(F.col("date"))),
     }
+    return {topic: T.publish_output(rows, topic) for topic, rows in outputs.items()}
 
 
 def publish_output_topics(spark: SparkSession, tables_dir: str, topics_dir: str | None = None) -> DataFrame:

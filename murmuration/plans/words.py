@@ -7,9 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.functions.text import tokenize
+from murmuration.functions.time import DAY_FORMAT, parse_created_at, render
 from murmuration.operators import words as W
+from murmuration.operators.decode import good_tweets
 from murmuration.operators.filters import DEFAULT_LANGUAGES, DEFAULT_TERMS, tracked
-from murmuration.plans.tweets import DECODED_TWEETS_SQL, tweets
+from murmuration.plans.tweets import DECODED_TWEETS_SQL, decoded_feed, tweets
+from murmuration.schemas import POSITION
+from murmuration.sources.feed import dedupe_positions
 from murmuration.sources.tables import read_table
 
 DEFAULT_TREND_TERMS = ("coronavirus", "vaccine", "lockdown", "masks")
@@ -47,6 +52,31 @@ def tracked_word_counts(spark: SparkSession, tables_dir: str, terms=DEFAULT_TERM
     return W.count_words(words)
 
 
+def hashtag_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts of each hashtag the tweets carry, beside the count of the same plain word.
+
+    Tags and words of a tweet are counted in one pass over the feed.
+    """
+    text = lambda tag: F.try_variant_get(tag, "$.text", "variant")
+    named = F.filter("tweet.entities.hashtags", lambda tag: F.schema_of_variant(text(tag)) == "STRING")
+    tags = F.filter(F.transform(named, lambda tag: F.lower(F.try_variant_get(tag, "$.text", "string"))), lambda t: t != "")
+    rows = good_tweets(decoded_feed(spark, tables_dir)).select(
+        *POSITION, "tweet.created_at", F.col("tweet.text").alias("text"), tags.alias("tags")
+    )
+    none = F.array().cast("array<string>")
+    label = lambda terms, is_tag: F.transform(
+        F.coalesce(terms, none), lambda t: F.struct(t.alias("hashtag"), F.lit(is_tag).alias("is_tag"))
+    )
+    terms = dedupe_positions(rows).select(
+        render(parse_created_at(F.col("created_at")), DAY_FORMAT).alias("date"),
+        F.inline(F.concat(label(F.col("tags"), True), label(tokenize(F.col("text")), False))),
+    )
+    counts = terms.where("date IS NOT NULL").groupBy("date", "hashtag").agg(
+        F.count_if("is_tag").alias("count"), F.count_if(~F.col("is_tag")).alias("word_count")
+    )
+    return counts.where("count > 0")
+
+
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.remove_stop_words(word_counts_daily(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
 
@@ -112,7 +142,19 @@ WORD_COUNTS_HOURLY_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
 SELECT hour AS date, word, count(*) AS count FROM words GROUP BY ALL
 """
 
-REMOVE_STOP_WORDS_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
+HASHTAG_COUNTS_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """,
+items AS (
+  SELECT strftime(tw.ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS date,
+         unnest(CAST(json_extract(c.value, '$.payload.entities.hashtags') AS JSON[])) AS item
+  FROM tw JOIN classified c USING (topic, "partition", "offset") WHERE tw.ts IS NOT NULL),
+tags AS (
+  SELECT date, lower(json_extract_string(item, '$.text')) AS hashtag, count(*) AS count FROM items
+  WHERE json_type(item, '$.text') = 'VARCHAR' AND json_extract_string(item, '$.text') <> '' GROUP BY ALL)
+SELECT t.date, t.hashtag, t.count, coalesce(d.count, 0) AS word_count
+FROM tags t LEFT JOIN daily d ON d.date = t.date AND d.word = t.hashtag
+"""
+
+REMOVE_STOP_WORDS_SQL =DECODED_TWEETS_SQL + _WORDS_CTE + """
 SELECT * FROM daily WHERE word NOT IN (SELECT word FROM stop)
 """
 

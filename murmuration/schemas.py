@@ -22,6 +22,9 @@ FEED_RECORD = _struct(
     ("key", S), ("value", S), ("topic", S), ("partition", I), ("offset", L), ("timestamp", T.TimestampType())
 )
 
+# A message of an output topic, as landed.
+TOPIC_RECORD = _struct(("topic", S), ("key", S), ("value", S), ("partition", I), ("offset", L))
+
 POSITION = ["topic", "partition", "offset"]
 
 USER = _struct(

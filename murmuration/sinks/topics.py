@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.functions.envelope import decode_envelope, envelope, json_key
-from murmuration.schemas import POSITION
+from murmuration.schemas import POSITION, TOPIC_RECORD
 from murmuration.sinks.keyed_table import KeyedTable
 
 WORD_COUNT_TOPIC = "twitter-word-counts"
@@ -33,6 +33,9 @@ TABLE_KEYS = {
     ENTITY_TOPIC: [*POSITION, "entity_index"],
 }
 
+# The types of the columns that message keys may hold.
+KEY_FIELDS = "topic string, partition int, offset bigint, entity_index int, date string, word string, overallSentiment string"
+
 
 def publish(rows: DataFrame, topic: str, key: Sequence[str], payload: Sequence[str] | None = None) -> DataFrame:
     """``(topic, key, value)`` messages: the key columns as a JSON object and the
@@ -45,6 +48,29 @@ def publish(rows: DataFrame, topic: str, key: Sequence[str], payload: Sequence[s
     )
 
 
+def publish_output(rows: DataFrame, topic: str) -> DataFrame:
+    """A job output's rows as messages of its topic.
+
+    Counts carry their key in the payload too; of detail and entity rows the
+    position is in the message key alone.
+    """
+    key = TABLE_KEYS[topic]
+    beside = [c for c in rows.columns if c not in POSITION and c != "entity_index"]
+    return publish(rows, topic, key, beside)
+
+
+def append_to_folder(messages: DataFrame, topics_dir: str, batch: int, partitions: int = 64) -> None:
+    """Land a batch of messages under ``topics_dir`` with the positions a broker would give them.
+
+    A key always lands in the same partition, and later batches get higher
+    offsets. Landing a batch again repeats its messages at the same positions.
+    """
+    placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+    order = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("key", "value"))
+    placed = placed.withColumn("offset", F.lit(batch).cast("long") * (1 << 32) + order - 1)
+    placed.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(topics_dir)
+
+
 def table_name(topic: str, overrides: Mapping[str, str] | None = None) -> str:
     names = dict(DEFAULT_TABLES)
     names.update(overrides or {})
@@ -56,43 +82,25 @@ def write_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
 
 
-def route_batch(messages: DataFrame, tables_root: str, overrides: Mapping[str, str] | None = None,
-                max_topics: int = 1000) -> dict[str, str]:
-    """Append each topic's messages to the folder of its table; return topic -> table.
-
-    The distinct topics of a batch are few (one per output), so they are listed
-    first and each gets one filtered write.
-    """
-    topics = [r.topic for r in messages.select("topic").distinct().limit(max_topics + 1).collect()]
-    if len(topics) > max_topics:
-        raise ValueError(f"a batch mixes more than {max_topics} topics")
-    routes = {}
-    for topic in sorted(t for t in topics if t is not None):
-        name = table_name(topic, overrides)
-        messages.filter(F.col("topic") == topic).write.mode("append").parquet(f"{tables_root}/{name}")
-        routes[topic] = name
-    return routes
-
-
 def load_topic(spark: SparkSession, messages: DataFrame, table_path: str, key: Sequence[str],
                batch: int) -> DataFrame:
     """Decode one topic's messages by the schema each carries and upsert them by ``key``.
 
     Of several messages for one key, the one at the highest position
     ``(partition, offset)`` wins, in this batch and against stored rows, so
-    replays and out-of-order delivery change nothing. Returns the rejects.
+    replays and out-of-order delivery change nothing. Key columns that the
+    payload lacks come from the message key. Returns the rejects.
     """
-    rows, rejects = decode_envelope(messages, keep=["partition", "offset"])
-    versioned = rows.withColumnRenamed("partition", "_msg_partition").withColumnRenamed("offset", "_msg_offset")
+    renamed = {"partition": "_msg_partition", "offset": "_msg_offset", "key": "_msg_key"}
+    rows, rejects = decode_envelope(messages.withColumnsRenamed(renamed), keep=list(renamed.values()))
+    in_key = F.from_json("_msg_key", KEY_FIELDS)
+    rows = rows.withColumns({c: in_key[c] for c in key if c not in rows.columns})
     table = KeyedTable(spark, table_path, key, version=["_msg_partition", "_msg_offset"])
-    order = F.col("_msg_partition") * F.lit(1 << 40) + F.col("_msg_offset")
-    null_keys = table.upsert(versioned, batch, order=order)
-    return rejects.unionByName(
-        null_keys.select(*[c for c in messages.columns if c in null_keys.columns]).withColumn(
-            "reject_reason", F.lit("null_key")
-        ),
-        allowMissingColumns=True,
-    )
+    # A key's messages share a partition, so their offsets order them.
+    null_keys = table.upsert(rows.drop("_msg_key"), batch, order=F.col("_msg_offset"))
+    null_keys = null_keys.select("_msg_partition", "_msg_offset", F.lit("null_key").alias("reject_reason"))
+    back = {new: old for old, new in renamed.items()}
+    return rejects.unionByName(null_keys, allowMissingColumns=True).withColumnsRenamed(back)
 
 
 def read_loaded(spark: SparkSession, table_path: str, key: Sequence[str]) -> DataFrame:

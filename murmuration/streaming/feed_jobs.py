@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from murmuration.operators.filters import DEFAULT_TERMS, tracked
 from murmuration.plans.sentiment import gazetteer_detector, lexicon_scorer
 from murmuration.plans.words import tracked_word_counts
-from murmuration.schemas import POSITION
+from murmuration.schemas import POSITION, TOPIC_RECORD
 from murmuration.session import scratch_dir, use_utc
+from murmuration.sinks import topics as T
 from murmuration.sinks.keyed_table import KeyedTable
 from murmuration.sources.feed import read_feed_stream
 from murmuration.streaming import jobs as J
 from murmuration.streaming import stages as S
+from murmuration.streaming.routing import start_loading
 
 FEED_FILE = "tweet_feed.parquet"
 WORD_COUNT_COLUMNS = ["date", "word", "count"]
@@ -75,6 +77,31 @@ def sentiment_entity_job(spark: SparkSession, tables_dir: str, n: int = 1000, mi
     return tables["detail"].read().select(*DETAIL_COLUMNS)
 
 
+def live_output_topics_job(spark: SparkSession, tables_dir: str, n: int = 1) -> DataFrame:
+    """Publish all outputs of both jobs while the feed streams in, load the topics, and return the loaded entity rows.
+
+    Both jobs share one root, so the feed is decoded once.
+    """
+    root = scratch_dir(spark, "live-topics")
+    topics, loaded = f"{root}/topics", f"{root}/loaded"
+    feed = feed_stream(spark, tables_dir)
+    J.run_word_count_job(spark, feed, root, topics_dir=topics)
+    tables = J.run_sentiment_entity_job(spark, feed, root, lexicon_scorer(spark, tables_dir),
+                                        gazetteer_detector(spark, tables_dir), n=n, topics_dir=topics)
+    load_topics(spark, topics, loaded, f"{root}/checkpoints/loaded")
+    columns = [*POSITION, "entity_index", *DETAIL_COLUMNS[3:], "Entity", "Score", "Type"]
+    key = T.TABLE_KEYS[T.ENTITY_TOPIC]
+    if not KeyedTable(spark, f"{loaded}/{T.ENTITY_TOPIC}", key).exists():  # no tweet named an entity
+        return tables["entities"].read().select(*columns)
+    return T.read_loaded(spark, f"{loaded}/{T.ENTITY_TOPIC}", key).select(*columns)
+
+
+def load_topics(spark: SparkSession, topics_dir: str, tables_root: str, checkpoint: str) -> None:
+    """Load every landed message that the checkpoint has not seen into its topic's keyed table."""
+    messages = spark.readStream.schema(TOPIC_RECORD).parquet(topics_dir)
+    start_loading(messages, tables_root, checkpoint).awaitTermination()
+
+
 def stream_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly label counts of sampled tweets of every language and term, kept by a stream."""
     tables = _sentiment_tables(spark, tables_dir, tracked_only=False)

@@ -24,6 +24,7 @@ from murmuration.operators.entities import Detector
 from murmuration.operators.filters import DEFAULT_LANGUAGES, DEFAULT_TERMS, require_int, tracked
 from murmuration.operators.sentiment import Scorer
 from murmuration.schemas import POSITION
+from murmuration.sinks import topics as T
 from murmuration.sinks.keyed_table import KeyedTable
 from murmuration.streaming import stages as S
 
@@ -62,10 +63,11 @@ def run_decode(spark: SparkSession, feed: DataFrame, folders: StreamJobFolders,
 
 def run_word_count_job(spark: SparkSession, feed: DataFrame, root: str, terms: Iterable[str] | None = DEFAULT_TERMS,
                        languages: Iterable[str] = DEFAULT_LANGUAGES, available_now: bool = True,
-                       period: str = "day") -> KeyedTable:
+                       period: str = "day", topics_dir: str | None = None) -> KeyedTable:
     """Daily word counts of admitted tweets, upserted by ``(date, word)`` after every batch.
 
     ``terms=None`` admits every decodable tweet (no language or term filter).
+    With ``topics_dir`` every changed count is also published there as a message.
     """
     folders = StreamJobFolders(root)
     decoded = run_decode(spark, feed, folders, available_now)
@@ -73,7 +75,7 @@ def run_word_count_job(spark: SparkSession, feed: DataFrame, root: str, terms: I
     admit = None if terms is None else tracked(F.col("lang"), F.col("text"), terms, languages)
     table = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
     q = S.start_upserts(S.word_count_updates(tweets, admit, period), table, folders.checkpoint("word_counts"),
-                        available_now=available_now)
+                        available_now=available_now, topic=T.WORD_COUNT_TOPIC, topics_dir=topics_dir)
     _finish([q], available_now)
     return table
 
@@ -87,10 +89,12 @@ def rejects_table(spark: SparkSession, root: str) -> DataFrame:
 def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, scorer: Scorer, detector: Detector,
                              min_followers: int = 1000, n: int = 1000, seed: int = 42,
                              available_now: bool = True,
-                             terms: Iterable[str] | None = DEFAULT_TERMS) -> dict[str, KeyedTable]:
+                             terms: Iterable[str] | None = DEFAULT_TERMS,
+                             topics_dir: str | None = None) -> dict[str, KeyedTable]:
     """Score each sampled tweet once and keep the detail, entity and hourly-count tables.
 
     ``terms=None`` scores every decodable tweet, with no language or term admission.
+    With ``topics_dir`` every new row and changed count is also published there.
 
     The scored rows are written once to a file sink; the three outputs each
     stream from it with their own checkpoint, so they agree on every tweet.
@@ -111,13 +115,15 @@ def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, sc
         "entities": KeyedTable(spark, folders.table("entities"), [*POSITION, "entity_index"]),
         "label_counts": KeyedTable(spark, folders.table("label_counts"), ["date", "overallSentiment"]),
     }
+    outputs = [
+        ("detail", S.detail_updates(scored), "append", T.DETAIL_TOPIC),
+        ("entities", S.entity_updates(scored), "append", T.ENTITY_TOPIC),
+        ("label_counts", S.label_count_updates(scored), "update", T.LABEL_COUNT_TOPIC),
+    ]
     queries = [
-        S.start_upserts(S.detail_updates(scored), tables["detail"], folders.checkpoint("detail"), "append",
-                        available_now),
-        S.start_upserts(S.entity_updates(scored), tables["entities"], folders.checkpoint("entities"), "append",
-                        available_now),
-        S.start_upserts(S.label_count_updates(scored), tables["label_counts"], folders.checkpoint("label_counts"),
-                        "update", available_now),
+        S.start_upserts(updates, tables[name], folders.checkpoint(name), mode, available_now, topic=topic,
+                        topics_dir=topics_dir)
+        for name, updates, mode, topic in outputs
     ]
     _finish(queries, available_now)
     return tables

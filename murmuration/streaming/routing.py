@@ -7,9 +7,9 @@ to keyed tables, so a replayed micro-batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -58,17 +58,20 @@ def start_routing(messages: DataFrame, tables_root: str, checkpoint: str,
     return writer.start()
 
 
-def routed_counts(spark, tables_root: str) -> DataFrame:
-    """One row per routed topic: its table and the number of messages it holds."""
-    routes = KeyedTable(spark, f"{tables_root}/{ROUTES}", ["topic"]).read().collect()
-    counts = None
-    for r in routes:
-        rows = KeyedTable(spark, f"{tables_root}/{r.table_name}", MESSAGE_POSITION).read()
-        one = rows.filter(F.col("topic") == r.topic).groupBy("topic").agg(F.count(F.lit(1)).alias("messages"))
-        one = one.select("topic", F.lit(r.table_name).alias("table_name"), "messages")
-        counts = one if counts is None else counts.unionByName(one)
-    if counts is None:
-        return spark.createDataFrame([], "topic string, table_name string, messages bigint")
+def routed_counts(spark: SparkSession, tables_root: str, topics: Iterable[str] = T.OUTPUT_TOPICS,
+                  overrides: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per topic: its table and the number of messages it holds.
+
+    Covers every routed topic, and those of ``topics`` that have had no message, with 0.
+    """
+    routes = KeyedTable(spark, f"{tables_root}/{ROUTES}", ["topic"])
+    tables = {r.topic: r.table_name for r in routes.read().collect()} if routes.exists() else {}
+    silent = [(t, T.table_name(t, overrides), 0) for t in topics if t not in tables]
+    counts = spark.createDataFrame(silent, "topic string, table_name string, messages bigint")
+    for topic, name in tables.items():
+        rows = KeyedTable(spark, f"{tables_root}/{name}", MESSAGE_POSITION).read().filter(F.col("topic") == topic)
+        one = rows.agg(F.lit(topic).alias("topic"), F.lit(name).alias("table_name"), F.count("*").alias("messages"))
+        counts = counts.unionByName(one)
     return counts
 
 

@@ -28,6 +28,7 @@ from murmuration.operators.filters import DEFAULT_LANGUAGES, DEFAULT_TERMS, more
 from murmuration.operators.sentiment import Scorer, score_tweets
 from murmuration.schemas import POSITION, SCORES
 from murmuration.sinks.keyed_table import KeyedTable
+from murmuration.sinks.topics import append_to_folder, publish_output
 
 DECODED_FIELDS = {
     "id": "tweet.id",
@@ -115,26 +116,37 @@ def word_count_updates(tweets: DataFrame, admit: Column | None = None, period: s
     return words.groupBy("date", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def upsert_each_batch(table: KeyedTable, base: int) -> Callable[[DataFrame, int], None]:
+def upsert_each_batch(table: KeyedTable, base: int, topic: str | None = None,
+                      topics_dir: str | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function upserting every micro-batch as table batch ``base + epoch``.
 
     A replayed epoch writes the same rows under the same number, so replays
-    change nothing.
+    change nothing. With ``topics_dir`` the same rows are also published to
+    ``topic`` there.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
-        table.upsert(batch, base + epoch)
+        if not topics_dir:
+            table.upsert(batch, base + epoch)
+            return
+        batch.persist()
+        try:
+            append_to_folder(publish_output(batch, topic), topics_dir, base + epoch)
+            table.upsert(batch, base + epoch)
+        finally:
+            batch.unpersist()
 
     return write
 
 
 def start_upserts(updates: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
-                  available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+                  available_now: bool = True, interval: str = "1 minute", topic: str | None = None,
+                  topics_dir: str | None = None) -> StreamingQuery:
     base = table.last_batch() + 1
     writer = (
         updates.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_each_batch(table, base))
+        .foreachBatch(upsert_each_batch(table, base, topic, topics_dir))
     )
     return _trigger(writer, available_now, interval).start()
 

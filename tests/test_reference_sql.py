@@ -22,6 +22,7 @@ CASES = {
     "explode": (WP.explode_words, WP.EXPLODE_WORDS_SQL),
     "daily": (WP.word_counts_daily, WP.WORD_COUNTS_DAILY_SQL),
     "hourly": (WP.word_counts_hourly, WP.WORD_COUNTS_HOURLY_SQL),
+    "hashtags": (WP.hashtag_counts_daily, WP.HASHTAG_COUNTS_SQL),
     "stop_words": (WP.remove_stop_words, WP.REMOVE_STOP_WORDS_SQL),
     "totals": (WP.word_totals, WP.WORD_TOTALS_SQL),
     "top_words": (WP.top_words, WP.TOP_WORDS_SQL),

@@ -103,3 +103,26 @@ def test_filters_run_before_positions_are_deduplicated(spark, sf0001):
     rows = dedupe_positions(read_feed(spark, sf0001).select("topic", "partition", "offset", F.length("value").alias("n"))).filter("n > 900")
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("Filter")
+
+
+def test_published_topics_load_into_tables_equal_to_the_jobs_own(spark, sf0001):
+    from murmuration.sinks import topics as T
+    from murmuration.streaming.feed_jobs import feed_stream, load_topics
+    from murmuration.streaming.routing import routed_counts
+
+    root = scratch_dir(spark, "topics")
+    feed, topics = feed_stream(spark, sf0001), f"{root}/topics"
+    words = J.run_word_count_job(spark, feed, root, topics_dir=topics)
+    tables = J.run_sentiment_entity_job(spark, feed, root, lexicon_scorer(spark, sf0001), gazetteer_detector(spark, sf0001),
+                                        n=1, topics_dir=topics)
+    own = {T.WORD_COUNT_TOPIC: words, T.DETAIL_TOPIC: tables["detail"], T.ENTITY_TOPIC: tables["entities"],
+           T.LABEL_COUNT_TOPIC: tables["label_counts"]}
+    for run in ("first", "again"):  # the second run loads every message once more
+        load_topics(spark, topics, f"{root}/loaded", f"{root}/{run}")
+        for topic, table in own.items():
+            want = table.read()
+            got = T.read_loaded(spark, f"{root}/loaded/{T.table_name(topic)}", T.TABLE_KEYS[topic])
+            assert want.count() > 0
+            assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    silent = routed_counts(spark, f"{root}/nothing").collect()
+    assert {(r.topic, r.messages) for r in silent} == {(t, 0) for t in T.OUTPUT_TOPICS}
