@@ -1,7 +1,7 @@
 """Output topics: publishing tables as enveloped messages, routing and loading them.
 
 Offline, a topic is a folder of landed records with the broker columns
-``topic, partition, offset, key, value, timestamp``; with the Kafka connector
+``topic, partition, offset, key, value``; with the Kafka connector
 on the classpath the same messages go to a broker.
 """
 
