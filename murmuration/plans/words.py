@@ -108,14 +108,19 @@ def top_words_from_view(spark: SparkSession, stop_words: DataFrame, k: int = 20,
     return W.top_words(W.word_totals(kept), k)
 
 
-def top_words_report(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    register_word_count_view(tracked_word_counts(spark, tables_dir))
+def top_words_report(spark: SparkSession, tables_dir: str, k: int = 20, stored_counts: DataFrame | None = None) -> DataFrame:
+    """Top words over all days from ``stored_counts``, the table a word-count job keeps (``KeyedTable.read()``).
+
+    Without one, the same counts are computed from the landed feed.
+    """
+    register_word_count_view(stored_counts if stored_counts is not None else tracked_word_counts(spark, tables_dir))
     return top_words_from_view(spark, read_table(spark, tables_dir, "stop_words"), k)
 
 
-def top_words_per_day(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    counts = W.remove_stop_words(tracked_word_counts(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
-    return W.top_words_per_day(counts, k)
+def top_words_per_day(spark: SparkSession, tables_dir: str, k: int = 20, stored_counts: DataFrame | None = None) -> DataFrame:
+    """Top words of each day; ``stored_counts`` as in ``top_words_report``."""
+    counts = stored_counts if stored_counts is not None else tracked_word_counts(spark, tables_dir)
+    return W.top_words_per_day(W.remove_stop_words(counts, read_table(spark, tables_dir, "stop_words")), k)
 
 
 # Reference SQL (DuckDB dialect) for tests; see DECODED_TWEETS_SQL.

@@ -63,14 +63,16 @@ def run_decode(spark: SparkSession, feed: DataFrame, folders: StreamJobFolders,
 
 def run_word_count_job(spark: SparkSession, feed: DataFrame, root: str, terms: Iterable[str] | None = DEFAULT_TERMS,
                        languages: Iterable[str] = DEFAULT_LANGUAGES, available_now: bool = True,
-                       period: str = "day", topics_dir: str | None = None) -> KeyedTable:
+                       period: str = "day", topics_dir: str | None = None,
+                       dedupe_horizon: str | None = None) -> KeyedTable:
     """Daily word counts of admitted tweets, upserted by ``(date, word)`` after every batch.
 
     ``terms=None`` admits every decodable tweet (no language or term filter).
     With ``topics_dir`` every changed count is also published there as a message.
+    ``dedupe_horizon`` bounds the state that recognises redeliveries (``stages.decode_stage``).
     """
     folders = StreamJobFolders(root)
-    decoded = run_decode(spark, feed, folders, available_now)
+    decoded = run_decode(spark, feed, folders, available_now, dedupe_horizon)
     tweets = S.decoded_tweets(decoded)
     admit = None if terms is None else tracked(F.col("lang"), F.col("text"), terms, languages)
     table = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
@@ -90,11 +92,13 @@ def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, sc
                              min_followers: int = 1000, n: int = 1000, seed: int = 42,
                              available_now: bool = True,
                              terms: Iterable[str] | None = DEFAULT_TERMS,
-                             topics_dir: str | None = None) -> dict[str, KeyedTable]:
+                             topics_dir: str | None = None,
+                             dedupe_horizon: str | None = None) -> dict[str, KeyedTable]:
     """Score each sampled tweet once and keep the detail, entity and hourly-count tables.
 
     ``terms=None`` scores every decodable tweet, with no language or term admission.
     With ``topics_dir`` every new row and changed count is also published there.
+    ``dedupe_horizon`` is as in ``run_word_count_job``.
 
     The scored rows are written once to a file sink; the three outputs each
     stream from it with their own checkpoint, so they agree on every tweet.
@@ -103,7 +107,7 @@ def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, sc
     require_int("N", n, minimum=1)
     require_int("seed", seed)
     folders = StreamJobFolders(root)
-    decoded = run_decode(spark, feed, folders, available_now)
+    decoded = run_decode(spark, feed, folders, available_now, dedupe_horizon)
     tweets = S.decoded_tweets(decoded)
     params = dict(min_followers=min_followers, n=n, seed=seed, terms=terms)
     q = S.start_scored(tweets, folders.stage("scored"), folders.checkpoint("scored"), scorer, detector,

@@ -126,3 +126,14 @@ def test_published_topics_load_into_tables_equal_to_the_jobs_own(spark, sf0001):
             assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
     silent = routed_counts(spark, f"{root}/nothing").collect()
     assert {(r.topic, r.messages) for r in silent} == {(t, 0) for t in T.OUTPUT_TOPICS}
+
+
+def test_word_reports_read_the_counts_a_job_keeps(spark, sf0001):
+    from murmuration.plans.words import top_words_per_day, top_words_report
+
+    feed = read_feed_stream(spark, sf0001, "tweet_feed.parquet")
+    table = J.run_word_count_job(spark, feed, scratch_dir(spark, "kept"), dedupe_horizon="60 days")
+    for report in (top_words_report, top_words_per_day):
+        stored = report(spark, sf0001, stored_counts=table.read())
+        assert not any("tweet_feed" in f for f in stored.inputFiles())
+        assert rows_of(stored) == rows_of(report(spark, sf0001))
