@@ -35,13 +35,17 @@ OUTSIDE = {
     "aside", "button", "canvas", "dialog", "embed", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object", "script",
     "select", "style", "svg", "template", "textarea", "title",
 }
-# Words in a class, id or role that mark furniture around an article.
+# Words in a class, id or role of furniture around an article, or of a layout that holds both.
 FURNITURE = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
     "pager", "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar",
     "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widgets",
 }
+# Those that name what readers wrote, which may be longer than the article.
+REPLIES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+# First words of labels that tell what a page has or lacks, as in has-sidebar and no-ads.
+STATES = {"has", "no", "with", "without"}
 # Open elements that a new element of the key's kind ends.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -50,13 +54,39 @@ _WORDS = re.compile(r"[A-Za-z]+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def _furniture(labels: str) -> set[str]:
+    """The words of a class, id or role that may mark furniture."""
+    found: set[str] = set()
+    for label in labels.split():
+        words = [w.lower() for w in _WORDS.findall(_HUMP.sub(" ", label))]
+        if words and words[0] not in STATES:
+            found.update(words)
+    return found & (FURNITURE | {"header"})
+
+
+class Region:
+    """The page, or an element in it whose labels may mark furniture.
+
+    ``own`` and ``held`` are its prose without and with the regions in it, ``own_tags``
+    and ``tags`` the articles, mains and first headings there.
+    """
+
+    __slots__ = ("held", "in_article", "outer", "own", "own_tags", "readable", "tags", "words")
+
+    def __init__(self, outer: Region | None, words: set[str], in_article: bool):
+        self.outer, self.words, self.in_article, self.readable = outer, words, in_article, outer is None
+        self.own, self.held = 0, 0
+        self.own_tags: set[str] = set()
+        self.tags: set[str] = set()
+
+
 class Element:
-    """An open or closed element: its generalised path, whether it is furniture, and where its blocks lie."""
+    """An open or closed element: its generalised path, whether its text is left out, its region, and where its blocks lie."""
 
-    __slots__ = ("begin", "end", "links", "outside", "path", "tag")
+    __slots__ = ("begin", "end", "outside", "path", "region", "tag")
 
-    def __init__(self, tag: str, path: str, outside: bool, begin: int):
-        self.tag, self.path, self.outside, self.begin, self.end, self.links = tag, path, outside, begin, -1, 0
+    def __init__(self, tag: str, path: str, outside: bool, region: Region, begin: int):
+        self.tag, self.path, self.outside, self.region, self.begin, self.end = tag, path, outside, region, begin, -1
 
 
 class PageReader(HTMLParser):
@@ -64,10 +94,14 @@ class PageReader(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        root = Element("", "", False, 0)
+        page = Region(None, set(), False)
+        root = Element("", "", False, page, 0)
         self.open, self.containers = [root], [root]
         self.blocks: list[str] = []
         self.linked: list[int] = []
+        self.regions = [page]
+        self.region = page
+        self.of: list[Region] = []
         self.text: list[str] = []
         self.link_chars = 0
         self.feed(html)
@@ -75,12 +109,54 @@ class PageReader(HTMLParser):
         self._leave(1)
         self._flush()
         root.end = len(self.blocks)
+        self.prose = [max(0, len(block) - 2 * links) for block, links in zip(self.blocks, self.linked, strict=True)]
+        if len(self.regions) > 1:
+            self._find_layout()
+            self._drop_furniture()
+
+    def _find_layout(self) -> None:
+        """Mark the regions as readable that are a layout around the article.
+
+        Such a region holds the page's main element, its only articles, or most of
+        its prose with little beside it. What readers wrote is never taken for the
+        article for its length.
+        """
+        for region, prose in zip(self.of, self.prose, strict=True):
+            region.own += prose
+        for region in reversed(self.regions):  # inner ones first
+            region.held += region.own
+            if region.outer and (not region.words & REPLIES or region.tags & {"article", "main"}):
+                region.outer.held += region.held
+        page = self.regions[0]
+        free, tags = page.own, set(page.own_tags)
+        for region in self.regions[1:]:
+            if not region.outer.readable:
+                continue
+            only = "article" in region.tags and "article" not in tags and region.held >= free
+            most = not region.words & REPLIES and 2 * region.held >= page.held and region.held > 4 * free
+            # A title outside stands with its article, unless both are in one.
+            titled = region.in_article or "h1" in region.tags or "h1" not in tags
+            if "main" in region.tags or only or (most and titled):
+                region.readable = True
+                free += region.own
+                tags |= region.own_tags
+
+    def _drop_furniture(self) -> None:
+        kept = [region.readable for region in self.of]
+        places = [0]
+        for keep in kept:
+            places.append(places[-1] + keep)
+        self.containers = [c for c in self.containers if c.region.readable]
+        for c in self.containers:
+            c.begin, c.end = places[c.begin], places[c.end]
+        self.blocks, self.linked, self.prose = ([x for x, keep in zip(xs, kept, strict=True) if keep] for xs in (self.blocks, self.linked, self.prose))
 
     def _flush(self) -> None:
         block = " ".join("".join(self.text).split())
         if block:
             self.blocks.append(block)
             self.linked.append(self.link_chars)
+            self.of.append(self.region)
         self.text.clear()
         self.link_chars = 0
 
@@ -115,15 +191,30 @@ class PageReader(HTMLParser):
         above = self.open[-1]
         named = dict(attrs)
         labels = " ".join(named.get(name) or "" for name in ("class", "id", "role"))
-        words = {w.lower() for w in _WORDS.findall(_HUMP.sub(" ", labels))} if labels.strip() else set()
+        words = _furniture(labels) if labels.strip() else set()
         outside = above.outside or tag in OUTSIDE or "hidden" in named or named.get("aria-hidden") == "true"
-        if tag not in {"html", "body", "article", "main"}:
-            outside = outside or bool(words & FURNITURE)
-        if tag == "header" or "header" in words and tag not in {"html", "body", "article", "main"}:
-            # An article's own header holds its title; a page's header is furniture.
-            outside = outside or not any(e.tag in {"article", "main"} for e in self.open)
+        region = above.region
+        if not outside and (words or tag in {"article", "main", "h1", "header"}):
+            in_article = any(e.tag in {"article", "main"} for e in self.open)
+            if in_article:
+                # An article's own header holds its title; a page's header is furniture.
+                words.discard("header")
+            elif tag == "header":
+                outside = True
+            if tag in {"article", "main", "h1"} and not words:
+                region.own_tags.add(tag)
+                around: Region | None = region
+                while around:
+                    around.tags.add(tag)
+                    around = around.outer
+            elif words and tag not in {"html", "body", "article", "main"}:
+                if tag in BLOCKS:
+                    region = Region(region, words, in_article)
+                    self.regions.append(region)
+                else:
+                    outside = True
         classes = ".".join(sorted(set(re.sub(r"\d+", "", named.get("class") or "").lower().split())))
-        element = Element(tag, f"{above.path}>{tag}{'.' + classes if classes else ''}" if tag in CONTAINERS else above.path, outside, len(self.blocks))
+        element = Element(tag, f"{above.path}>{tag}{'.' + classes if classes else ''}" if tag in CONTAINERS else above.path, outside, region, len(self.blocks))
         self.open.append(element)
         if tag in CONTAINERS and not outside:
             self.containers.append(element)
@@ -143,14 +234,15 @@ class PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1].outside:
             self.text.append(data)
+            if not data.isspace():
+                self.region = self.open[-1].region
             if any(e.tag == "a" for e in self.open[-3:]):
                 self.link_chars += len(data)
 
     def best(self) -> Element | None:
         """The smallest container with nearly all of the page's prose; articles and mains come first."""
-        prose = [max(0, len(block) - 2 * links) for block, links in zip(self.blocks, self.linked, strict=True)]
         sums = [0]
-        for n in prose:
+        for n in self.prose:
             sums.append(sums[-1] + n)
         held = [(sums[c.end] - sums[c.begin], c) for c in self.containers if c.end > c.begin]
         named = [x for x in held if x[1].tag in {"article", "main"}]

@@ -34,6 +34,18 @@ def test_main_text_follows_the_host(spark):
     assert found == {**{i: f"Title {i}\n\nOne two three & four.\n\nMore text here, and then some." for i in range(5)}, 10: "", 11: "", 12: "just text"}
 
 
+def test_main_text_keeps_layout_and_drops_furniture():
+    story = "".join(f"<p>Sentence {i} of the story says something new.</p>" for i in range(9))
+    text = "\n\n".join(["Title", *(f"Sentence {i} of the story says something new." for i in range(9))])
+    side = '<div class="sidebar"><p>Other things to read here.</p></div><div class="ads"><p>Buy this now.</p></div>'
+    replies = '<div id="comments"><ol><li class="comment"><article class="comment-body"><p>' + "I disagree with this. " * 90 + "</p></article></li></ol></div>"
+    for article in (f"<article><h1>Title</h1>{story}</article>", f'<div class="post"><h1>Title</h1>{story}</div>'):
+        for around in ("content-sidebar-wrap", "has-sidebar", "no-ads", "page with-comments", "story"):
+            for inner in ("main-banner-area", "plain"):
+                html = f'<body><div class="{around}"><div class="{inner}">{article}{side}</div>{replies}</div></body>'
+                assert main_text.PageReader(html).at(None) == text, (article[:20], around, inner)
+
+
 def test_nearest_neighbours_reach_most_true_ones(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     vectors[700:900] = vectors[0]  # a large group of copies
