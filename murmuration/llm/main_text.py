@@ -2,10 +2,10 @@
 
 1. Every page's containers are scored by the prose they hold, and the best one
    votes for its path of tags and classes, digits removed.
-2. Spark adds the votes up by host; a host's winning path is where its pages keep
-   their article.
-3. Every page is read again and gives the text at its host's winning path, or of
-   its own best container if it has nothing there.
+2. Spark adds the votes up by host; the paths with a fair share of them are where
+   the templates of the host keep their article.
+3. Every page is read again and gives the text at the path that holds its prose,
+   or of its own best container if all of them hold clearly less.
 """
 
 from __future__ import annotations
@@ -49,6 +49,8 @@ STATES = {"has", "no", "with", "without"}
 # Open elements that a new element of the key's kind ends.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# The least share of a host's votes that makes a path one of its templates.
+FAIR_SHARE = 0.05
 _WORDS = re.compile(r"[A-Za-z]+")
 # Camel case splits into words, as in adBox and cookieNotice.
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
@@ -113,6 +115,9 @@ class PageReader(HTMLParser):
         if len(self.regions) > 1:
             self._find_layout()
             self._drop_furniture()
+        self.sums = [0]
+        for n in self.prose:
+            self.sums.append(self.sums[-1] + n)
 
     def _find_layout(self) -> None:
         """Mark the regions as readable that are a layout around the article.
@@ -241,10 +246,7 @@ class PageReader(HTMLParser):
 
     def best(self) -> Element | None:
         """The smallest container with nearly all of the page's prose; articles and mains come first."""
-        sums = [0]
-        for n in self.prose:
-            sums.append(sums[-1] + n)
-        held = [(sums[c.end] - sums[c.begin], c) for c in self.containers if c.end > c.begin]
+        held = [(self.held(c), c) for c in self.containers if c.end > c.begin]
         named = [x for x in held if x[1].tag in {"article", "main"}]
         held = named or held
         if not held:
@@ -253,12 +255,26 @@ class PageReader(HTMLParser):
         # Among containers that hold nearly as much, the innermost one has the least around the article.
         return max((x for x in held if x[0] >= 0.9 * most), key=lambda x: (x[1].path.count(">"), x[0]))[1]
 
-    def at(self, path: str | None) -> str:
-        """The text at a path, or of the page's best container if there is none."""
-        chosen = [c for c in self.containers if c.path == path and c.end > c.begin]
-        if not chosen:
-            best = self.best()
-            chosen = [best] if best else []
+    def held(self, *containers: Element) -> int:
+        """The prose in containers given in text order, counted once where they overlap."""
+        total = done = 0
+        for c in containers:
+            total += max(0, self.sums[c.end] - self.sums[max(c.begin, done)])
+            done = max(done, c.end)
+        return total
+
+    def at(self, paths: list[str] | None) -> str:
+        """The text at the first of the paths that holds nearly as much prose as any of them.
+
+        If the page's best container holds more than twice as much, it is taken instead.
+        """
+        best = self.best()
+        chosen = [best] if best else []
+        found = [[c for c in self.containers if c.path == path and c.end > c.begin] for path in paths or ()]
+        scores = [self.held(*containers) for containers in found]
+        most = max(scores, default=0)
+        if any(found) and 2 * most >= self.held(*chosen):
+            chosen = next(containers for containers, score in zip(found, scores, strict=True) if containers and score >= 0.9 * most)
         out: list[str] = []
         done = 0
         for c in chosen:
@@ -285,7 +301,7 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [PageReader(html.as_py() or "").at(path.as_py()) for html, path in zip(batch.column(0), batch.column(1), strict=True)]
+        texts = [PageReader(html.as_py() or "").at(paths.as_py()) for html, paths in zip(batch.column(0), batch.column(1), strict=True)]
         yield pa.RecordBatch.from_arrays([*batch.columns[2:], pa.array(texts, pa.string())], names=[*batch.schema.names[2:], "text"])
 
 
@@ -294,15 +310,15 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
 
     Blocks are joined by blank lines, white space inside a block is one space.
     A null, empty or textless page has an empty text. Pages without a host vote
-    together. Equal votes go to the first path in alphabetical order.
+    together. Paths with equal votes are tried in alphabetical order.
     """
     named = pages.withColumn("__host", host(url))
     votes = named.select("__host", html).mapInArrow(_vote, "host string, path string").groupBy("host", "path").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("host").orderBy(F.desc("n"), "path")
-    winners = votes.withColumn("__rank", F.row_number().over(order)).where("__rank = 1")
-    winners = stored(winners.select(F.col("host").alias("__host"), F.col("path").alias("__path")), "host-paths")
+    votes = votes.withColumn("of", F.sum("n").over(Window.partitionBy("host"))).where(F.col("n") >= FAIR_SHARE * F.col("of"))
+    ranked = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "path")))
+    winners = stored(votes.groupBy(F.col("host").alias("__host")).agg(ranked["path"].alias("__paths")), "host-paths")
     others = [c for c in pages.columns if c not in (html, "text")]
-    joined = named.join(winners, "__host", "left").select(F.col(html).alias("__html"), "__path", *[F.col(f"`{c}`") for c in others])
+    joined = named.join(winners, "__host", "left").select(F.col(html).alias("__html"), "__paths", *[F.col(f"`{c}`") for c in others])
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in joined.schema.fields[2:])
     return joined.mapInArrow(_extract, f"{fields}text string")
 

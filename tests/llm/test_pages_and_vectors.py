@@ -46,6 +46,17 @@ def test_main_text_keeps_layout_and_drops_furniture():
                 assert main_text.PageReader(html).at(None) == text, (article[:20], around, inner)
 
 
+def test_main_text_reads_every_template_of_a_host(spark):
+    story = "".join(f"<p>Sentence {i} of the story says something new.</p>" for i in range(9))
+    text = "\n\n".join(f"Sentence {i} of the story says something new." for i in range(9))
+    usual = f'<body><nav>n</nav><div class="a">{story}</div><div class="b"><p>Short note.</p></div></body>'
+    other = f'<body><nav>n</nav><div class="a"><p>Only a teaser.</p></div><div class="{{}}">{story}</div></body>'
+    # Two pages in 43 share a template, one has its own.
+    pages = [(i, "http://a.example/", usual) for i in range(40)] + [(i, "http://a.example/", other.format("b" if i < 42 else "c")) for i in range(40, 43)]
+    found = main_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == dict.fromkeys(range(43), text)
+
+
 def test_nearest_neighbours_reach_most_true_ones(spark):
     vectors = np.random.default_rng(1).normal(size=(1500, 16))
     vectors[700:900] = vectors[0]  # a large group of copies
