@@ -44,6 +44,9 @@ FURNITURE = {
 }
 # Those that name what readers wrote, which may be longer than the article.
 REPLIES = {"comment", "comments", "disqus", "replies", "reply", "respond"}
+# Those that name what frames a whole page, unless a word of POSTS stands beside them, as in entry-footer.
+FRAME = {"contentinfo", "footer", "masthead", "menu", "nav", "navbar", "navigation"}
+POSTS = {"article", "entry", "post", "story"}
 # First words of labels that tell what a page has or lacks, as in has-sidebar and no-ads.
 STATES = {"has", "no", "with", "without"}
 # Open elements that a new element of the key's kind ends.
@@ -56,14 +59,14 @@ _WORDS = re.compile(r"[A-Za-z]+")
 _HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def _furniture(labels: str) -> set[str]:
-    """The words of a class, id or role that may mark furniture."""
+def _words(labels: str) -> set[str]:
+    """The words of a class, id or role, without those of states."""
     found: set[str] = set()
     for label in labels.split():
         words = [w.lower() for w in _WORDS.findall(_HUMP.sub(" ", label))]
         if words and words[0] not in STATES:
             found.update(words)
-    return found & (FURNITURE | {"header"})
+    return found
 
 
 class Region:
@@ -83,11 +86,15 @@ class Region:
 
 
 class Element:
-    """An open or closed element: its generalised path, whether its text is left out, its region, and where its blocks lie."""
+    """An open or closed element: its generalised path, whether its text is left out, its region, and where its blocks lie.
 
-    __slots__ = ("begin", "end", "outside", "path", "region", "tag")
+    ``above`` is the element around it, ``framed`` tells whether it holds a page's navigation or footer.
+    """
+
+    __slots__ = ("above", "begin", "end", "framed", "outside", "path", "region", "tag")
 
-    def __init__(self, tag: str, path: str, outside: bool, region: Region, begin: int):
+    def __init__(self, tag: str, path: str, outside: bool, region: Region, begin: int, above: Element | None = None):
+        self.above, self.framed = above, False
         self.tag, self.path, self.outside, self.region, self.begin, self.end = tag, path, outside, region, begin, -1
 
 
@@ -196,7 +203,8 @@ class PageReader(HTMLParser):
         above = self.open[-1]
         named = dict(attrs)
         labels = " ".join(named.get(name) or "" for name in ("class", "id", "role"))
-        words = _furniture(labels) if labels.strip() else set()
+        named_by = _words(labels) if labels.strip() else set()
+        words = named_by & (FURNITURE | {"header"})
         outside = above.outside or tag in OUTSIDE or "hidden" in named or named.get("aria-hidden") == "true"
         region = above.region
         if not outside and (words or tag in {"article", "main", "h1", "header"}):
@@ -219,7 +227,10 @@ class PageReader(HTMLParser):
                 else:
                     outside = True
         classes = ".".join(sorted(set(re.sub(r"\d+", "", named.get("class") or "").lower().split())))
-        element = Element(tag, f"{above.path}>{tag}{'.' + classes if classes else ''}" if tag in CONTAINERS else above.path, outside, region, len(self.blocks))
+        element = Element(tag, f"{above.path}>{tag}{'.' + classes if classes else ''}" if tag in CONTAINERS else above.path, outside, region, len(self.blocks), above)
+        if not above.outside and (tag in {"nav", "footer"} or tag == "header" and outside or words & FRAME) and not named_by & POSTS:
+            for e in self.open:
+                e.framed = True
         self.open.append(element)
         if tag in CONTAINERS and not outside:
             self.containers.append(element)
@@ -245,7 +256,11 @@ class PageReader(HTMLParser):
                 self.link_chars += len(data)
 
     def best(self) -> Element | None:
-        """The smallest container with nearly all of the page's prose; articles and mains come first."""
+        """The container of the page's article.
+
+        It is the smallest one with nearly all of the prose, where articles and mains
+        come first, or the widest one around it that adds more of the article.
+        """
         held = [(self.held(c), c) for c in self.containers if c.end > c.begin]
         named = [x for x in held if x[1].tag in {"article", "main"}]
         held = named or held
@@ -253,7 +268,20 @@ class PageReader(HTMLParser):
             return None
         most = max(score for score, _ in held)
         # Among containers that hold nearly as much, the innermost one has the least around the article.
-        return max((x for x in held if x[0] >= 0.9 * most), key=lambda x: (x[1].path.count(">"), x[0]))[1]
+        return self._widened(max((x for x in held if x[0] >= 0.9 * most), key=lambda x: (x[1].path.count(">"), x[0]))[1])
+
+    def _widened(self, chosen: Element) -> Element:
+        """The widest container around the chosen one that adds blocks, but no frame of the page and no list of links."""
+        around = chosen.above
+        while around and not around.framed:
+            if around.tag in CONTAINERS or not around.tag:
+                added = [*range(around.begin, chosen.begin), *range(chosen.end, around.end)]
+                if sum(2 * self.linked[i] > len(self.blocks[i]) for i in added) > 2:
+                    break
+                if added:
+                    chosen = around
+            around = around.above
+        return chosen
 
     def held(self, *containers: Element) -> int:
         """The prose in containers given in text order, counted once where they overlap."""

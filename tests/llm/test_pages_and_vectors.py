@@ -46,6 +46,15 @@ def test_main_text_keeps_layout_and_drops_furniture():
                 assert main_text.PageReader(html).at(None) == text, (article[:20], around, inner)
 
 
+def test_main_text_has_title_and_lead():
+    story = "".join(f"<p>Sentence {i} of the story says something new.</p>" for i in range(19))
+    text = "\n\n".join(["Title", "The lead.", *(f"Sentence {i} of the story says something new." for i in range(19))])
+    post = f'<div class="post"><h1>Title</h1><div class="share">Share</div><p>The lead.</p><div class="body">{story}</div><div class="post-footer">f</div></div>'
+    links = "<ul>" + '<li><a href="/x">Another page</a></li>' * 4 + "</ul>"
+    for page in (f"<nav>n</nav><p>Site</p>{post}", f'<div class="top">{links}</div>{post}', post, f"<main><h1>Title</h1><p>The lead.</p><article>{story}</article></main><footer>f</footer>"):
+        assert main_text.PageReader(f"<html><body>{page}</body></html>").at(None) == text, page[:40]
+
+
 def test_main_text_reads_every_template_of_a_host(spark):
     story = "".join(f"<p>Sentence {i} of the story says something new.</p>" for i in range(9))
     text = "\n\n".join(f"Sentence {i} of the story says something new." for i in range(9))
