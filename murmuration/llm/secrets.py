@@ -3,8 +3,8 @@
 Strong patterns (a secret assigned to a telling name, an access key, a long hex
 run) are reported wherever they occur. Weak parts are not: a user name, a short
 password or an endpoint alone leaks nothing. They are reported only when
-complementary parts stand close together in the same paragraph, found by an
-interval join of all parts over their positions.
+complementary parts stand in the same paragraph or block of settings, which ends
+at a blank line, however long the parts are and whatever stands between them.
 
 Regular expressions give matches without positions, so a text is also split at
 the matches: the running sum of gap and match lengths is where each match lies.
@@ -33,7 +33,6 @@ WEAK = (
 )
 PARAGRAPH_END = ("break", r"\n[\x20\t]*\n", 0, 2)
 KINDS = [kind for kind, *_ in (*STRONG, *WEAK)]
-REACH = 200
 MASK = "[secret]"
 
 
@@ -49,14 +48,13 @@ def _matches(text: Column, kind: str, pattern: str, group: int, least: int) -> C
     return F.when(text.rlike(pattern), rows).otherwise(F.array().cast("array<struct<kind:string,gap:int,size:int,counts:boolean>>"))
 
 
-def find_secrets(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """All columns of ``docs`` but the text, with ``secrets``: (kind, start, end, strong) in text order.
 
     Positions count code points, ends are exclusive. Strong kinds are ``assign``,
-    ``access`` and ``hex``. A weak ``identifier`` needs a secret within ``reach``
-    code points in its paragraph, a weak ``part`` (a short secret) needs an
-    identifier or an endpoint there, and an ``endpoint`` needs a secret and an
-    identifier. Strong finds count as such complements. A null or empty text
+    ``access`` and ``hex``. A weak ``identifier`` needs a secret in its
+    paragraph, a weak ``part`` (a short secret) needs an identifier or an
+    endpoint there, and an ``endpoint`` needs a secret and an identifier. Strong finds count as such complements. A null or empty text
     has an empty array; repeated rows are scanned each for itself.
     """
     content = F.col(text)
@@ -77,12 +75,12 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int = REACH) -> Dat
     in_text = Window.partitionBy("__row").orderBy("start")
     paragraph = F.count(F.when(F.col("kind") == "break", 1)).over(in_text.rangeBetween(Window.unboundedPreceding, 0))
     rows = rows.withColumn("paragraph", paragraph)
-    near = Window.partitionBy("__row", "paragraph").orderBy("start").rangeBetween(-reach, reach)
+    together = Window.partitionBy("__row", "paragraph")
 
-    def close(*kinds: str) -> Column:
-        return F.count(F.when(F.col("kind").isin(*kinds), 1)).over(near) > 0
+    def beside(*kinds: str) -> Column:
+        return F.count(F.when(F.col("kind").isin(*kinds), 1)).over(together) > 0
 
-    secret, identifier, endpoint = close("assign", "hex", "part"), close("access", "identifier"), close("endpoint")
+    secret, identifier, endpoint = beside("assign", "hex", "part"), beside("access", "identifier"), beside("endpoint")
     kind = F.col("kind")
     reported = (
         kind.isin("assign", "access", "hex")
@@ -100,13 +98,13 @@ def find_secrets(docs: DataFrame, text: str = "text", reach: int = REACH) -> Dat
     return grouped.select(*[F.col("__doc").getField(c).alias(c) for c in docs.columns if c != text and c != "secrets"], secrets.alias("secrets"))
 
 
-def mask_secrets(docs: DataFrame, text: str = "text", reach: int = REACH) -> DataFrame:
+def mask_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents with every secret found replaced by ``[secret]``; all other text stays.
 
     A column ``n_chars`` is brought in step with the text.
     """
     key = [F.xxhash64(text).alias("__k1"), F.xxhash64(F.lit(1), F.col(text)).alias("__k2")]
-    found = find_secrets(docs.select(text, *key), text, reach).where(F.size("secrets") > 0).dropDuplicates(["__k1", "__k2"])
+    found = find_secrets(docs.select(text, *key), text).where(F.size("secrets") > 0).dropDuplicates(["__k1", "__k2"])
     found = stored(found.withColumnRenamed("secrets", "__secrets"), "secrets")
     joined = docs.select("*", *key).join(found, ["__k1", "__k2"], "left")
     content = F.col(text)
