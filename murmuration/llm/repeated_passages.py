@@ -15,15 +15,18 @@ that equal strings of the minimum length meet:
    bounds of the length before (after Beller, Gog, Ohlebusch and Schnattinger).
    The expansion stops at the minimum length: suffixes that no bound separates by
    then share such a prefix, and all but the earliest are removed.
+4. An anchor of a very common passage has an edge in every copy, more than a group
+   may hold. The windows of such edges are hashed instead, and Spark finds the
+   earliest place of each, so that no task holds all copies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.llm.text_arrays import Slice, byte_sums, mix, slices
@@ -116,6 +119,41 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _hash_windows(least: int):
+    """Two hashes and the place of every window in the wanted segments of each document."""
+    half = least // 2
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text, wanted in zip(*batch.columns, strict=True):
+                data, rows = (text.as_py() or "").encode(), wanted.as_py()
+                for first in range(0, len(rows), 1000):
+                    some = rows[first : first + 1000]
+                    parts = [data[r["place"] >> 32 : (r["place"] >> 32) + r["size"]] for r in some]
+                    sums, inverses = byte_sums(np.frombuffer(b"".join(parts), np.uint8))
+                    starts = np.cumsum([0, *map(len, parts)])
+                    at = np.concatenate([np.arange(start, start + len(part) - least + 1) for start, part in zip(starts, parts)])
+                    places = np.concatenate([r["place"] + (np.arange(len(part) - least + 1) << 32) for r, part in zip(some, parts, strict=True)])
+                    left = mix((sums[at + half] - sums[at]) * inverses[at])
+                    right = mix((sums[at + least] - sums[at + half]) * inverses[at + half])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (left.view(np.int64), right.view(np.int64), np.full(len(at), key.as_py(), np.int64), places)],
+                        names=["left", "right", "key", "place"],
+                    )
+
+    return emit
+
+
+def _later_windows(texts: DataFrame, least: int) -> DataFrame:
+    """Ranges of the windows in (key, text, wanted) that also start earlier."""
+    windows = stored(texts.mapInArrow(_hash_windows(least), "left long, right long, key long, place long"), "windows")
+    begin = F.shiftright("place", 32)
+    at = F.struct("key", begin.alias("begin"))
+    several = windows.groupBy("left", "right").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first != last")
+    later = windows.join(several.drop("last"), ["left", "right"]).where(at != F.col("first"))
+    return later.select("key", F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("print"), begin.alias("begin"), (begin + least).alias("end"))
+
+
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
     """Places of all suffixes, ordered by their first ``depth`` symbols at least; symbols are below 512."""
     span = 7
@@ -232,14 +270,23 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     place_print = F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("print")
     copies = seen.where("copy").select("key", place_print, begin.alias("begin"), (begin + F.col("size")).alias("end"))
     mixed = seen.where("NOT copy")
+    common = mixed.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > GROUP_BYTES)
+    common = stored(common.select("anchor", F.lit(True).alias("common")), "common-anchors")
     groups = int((mixed.agg(F.sum("size")).first()[0] or 0) // GROUP_BYTES) + 1
-    wanted = F.struct(F.pmod(F.xxhash64("anchor"), F.lit(groups)).cast("int").alias("group"), "place", "size")
-    wanted = stored(mixed.groupBy("key", place_print).agg(F.collect_list(wanted).alias("wanted")), "edges")
-    # Equal rows would fetch the same segments twice.
-    fetched = rows.join(wanted, ["key", "print"]).select("key", "text", "wanted")
-    fetched = fetched.mapInArrow(_fetch, "group int, key long, place long, bytes binary")
+    group = F.when(F.col("common"), -1).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(groups))).cast("int")
+    wanted = F.struct(group.alias("group"), "place", "size")
+    wanted = stored(mixed.join(common, "anchor", "left").groupBy("key", place_print).agg(F.collect_list(wanted).alias("wanted")), "edges")
+
+    # Equal rows fetch the same segments twice; none of them is earlier than the other.
+    def texts_with(condition: Callable[[Column], Column]) -> DataFrame:
+        some = wanted.withColumn("wanted", F.filter("wanted", lambda w: condition(w["group"]))).where(F.size("wanted") > 0)
+        return rows.join(some, ["key", "print"]).select("key", "text", "wanted")
+
+    fetched = texts_with(lambda group: group >= 0).mapInArrow(_fetch, "group int, key long, place long, bytes binary")
     edges = fetched.groupBy("group").applyInArrow(_repeats(least), "key long, print long, begin long, end long")
     spans = copies.unionByName(edges)
+    if not common.isEmpty():
+        spans = spans.unionByName(_later_windows(texts_with(lambda group: group < 0), least))
     return spans.groupBy("key", "print").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
