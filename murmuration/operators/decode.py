@@ -11,18 +11,77 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from murmuration.schemas import CORRUPT_COLUMN, ENVELOPE, POSITION
+from murmuration.schemas import CORRUPT_COLUMN, POSITION, TWEET
 
+# Names of the list that a value is wrapped in and of the mark behind it; no record carries them.
+_LIST, _END = "_wrapped_record", "_end_of_record"
+_ITEM = T.StructType([T.StructField("payload", TWEET), T.StructField(_END, T.BooleanType())])
+_WRAPPED = T.StructType([T.StructField(_LIST, T.ArrayType(_ITEM)), T.StructField(CORRUPT_COLUMN, T.StringType())])
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
 _JSON_SPACE = " \t\r\n"
 
 REASONS = ("null_value", "bad_json", "no_payload", "bad_type")
 
 
-def parse_envelope(value: Column) -> Column:
-    """``STRUCT<payload: TWEET, _corrupt_record: STRING>`` for a record value."""
-    return F.from_json(value, ENVELOPE, _JSON_OPTIONS)
+def _parse_wrapped(value: Column) -> Column:
+    """The record value as the first item of a list, before a closing mark.
+
+    JSON readers stop after the first value and don't look at what follows. In a
+    list, a value with anything behind it fails to parse or keeps the mark from
+    being the second item.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_LIST}":['), value, F.lit(f',{{"{_END}":true}}]}}'))
+    return F.from_json(wrapped, _WRAPPED, _JSON_OPTIONS)
+
+
+def _text_fields(kind: T.DataType) -> set[str]:
+    """Names of all text fields at any depth of the tweet model."""
+    if isinstance(kind, T.ArrayType):
+        return _text_fields(kind.elementType)
+    if not isinstance(kind, T.StructType):
+        return set()
+    own = {f.name for f in kind.fields if isinstance(f.dataType, T.StringType)}
+    return own.union(*(_text_fields(f.dataType) for f in kind.fields))
+
+
+def _untyped_text(kind: T.DataType) -> T.DataType:
+    """The type with every text field as a variant, which remembers the JSON type it had."""
+    if isinstance(kind, T.StringType):
+        return T.VariantType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(_untyped_text(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _untyped_text(f.dataType)) for f in kind.fields])
+    return kind
+
+
+def _holds_no_text(value: Column, kind: T.DataType) -> Column | None:
+    """True if a text field of ``kind`` holds a number, boolean, object or array; None if it has no text field."""
+    if isinstance(kind, T.StringType):
+        return value.isNotNull() & ~F.schema_of_variant(value).isin("STRING", "VOID")
+    if isinstance(kind, T.ArrayType):
+        if _text_fields(kind) or isinstance(kind.elementType, T.StringType):
+            return F.coalesce(F.exists(value, lambda x: _holds_no_text(x, kind.elementType)), F.lit(False))
+        return None
+    found = None
+    for f in kind.fields if isinstance(kind, T.StructType) else ():
+        inner = _holds_no_text(value[f.name], f.dataType)
+        if inner is not None:
+            found = inner if found is None else found | inner
+    return found if found is None else F.coalesce(found, F.lit(False))
+
+
+# A text field's name before something other than a string or null. It may also stand in
+# an untyped field, so it only picks the records whose text fields are looked at.
+_TEXT_SUSPECT = r'"(?:' + "|".join(sorted(_text_fields(TWEET))) + r')"\s*:\s*[^"n\s]'
+
+
+def _text_has_other_type(value: Column) -> Column:
+    untyped = T.StructType([T.StructField("payload", _untyped_text(TWEET))])
+    parsed = F.array(F.from_json(value, untyped, {"allowSingleQuotes": "false"}))  # the lambda binds it, so it is parsed once
+    return value.rlike(_TEXT_SUSPECT) & F.exists(parsed, lambda record: _holds_no_text(record["payload"], TWEET))
 
 
 def _reject_reason(value: Column, parsed: Column) -> Column:
@@ -31,22 +90,21 @@ def _reject_reason(value: Column, parsed: Column) -> Column:
     The decoded test comes first, so good records never reach the costlier
     checks that re-read the JSON.
     """
-    # The JSON readers stop after the first value. As the only element of an array
-    # a value with anything behind it either fails to parse or has a neighbour.
-    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    variant = F.try_variant_get(listed, "$[0]", "variant")
-    alone = variant.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    is_object = F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{") & alone
-    decoded = parsed["payload"].isNotNull() & parsed[CORRUPT_COLUMN].isNull() & is_object
-    payload = F.try_variant_get(variant, "$.payload", "variant")
+    items = parsed[_LIST]
+    opens = F.ltrim(value, F.lit(_JSON_SPACE)).startswith("{")
+    alone = opens & parsed[CORRUPT_COLUMN].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
+    decoded = alone & F.get(items, 0)["payload"].isNotNull()
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":true}}]')))
+    is_object = opens & F.coalesce(F.try_variant_get(listed, f"$[1].{_END}", "boolean"), F.lit(False))
+    payload = F.try_variant_get(listed, "$[0].payload", "variant")
     payload_is_object = (
         payload.isNotNull()
         & ~F.is_variant_null(payload)
         & F.schema_of_variant(payload).startswith("OBJECT")
     )
     return (
-        F.when(decoded, F.lit(None).cast("string"))
-        .when(value.isNull(), F.lit("null_value"))
+        F.when(value.isNull(), F.lit("null_value"))
+        .when(decoded, F.when(_text_has_other_type(value), F.lit("bad_type")))
         .when(~is_object, F.lit("bad_json"))
         .when(~payload_is_object, F.lit("no_payload"))
         .otherwise(F.lit("bad_type"))
@@ -64,13 +122,13 @@ def decode_records(records: DataFrame, bare: bool = False) -> DataFrame:
         records = records.withColumn(
             "value", F.when(F.col("value").isNotNull(), F.concat(F.lit('{"payload":'), F.col("value"), F.lit("}")))
         )
-    parsed = parse_envelope(F.col("value"))
-    out = records.withColumn("_envelope", parsed)
-    reason = _reject_reason(F.col("value"), F.col("_envelope"))
+    parsed = _parse_wrapped(F.col("value"))
+    out = records.withColumn("_wrapped", parsed)
+    reason = _reject_reason(F.col("value"), F.col("_wrapped"))
     return (
         out.withColumn("reject_reason", reason)
-        .withColumn("tweet", F.when(F.col("reject_reason").isNull(), F.col("_envelope.payload")))
-        .drop("_envelope")
+        .withColumn("tweet", F.when(F.col("reject_reason").isNull(), F.get(F.col("_wrapped")[_LIST], 0)["payload"]))
+        .drop("_wrapped")
     )
 
 

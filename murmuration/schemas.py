@@ -69,11 +69,6 @@ TWEET = _struct(*_TWEET_HEAD, ("retweeted_status", RETWEETED_STATUS), *_TWEET_TA
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-ENVELOPE = T.StructType([
-    T.StructField("payload", TWEET, True),
-    T.StructField(CORRUPT_COLUMN, S, True),
-])
-
 # Output tables.
 WORD_COUNTS = _struct(("date", S), ("word", S), ("count", L))
 SENTIMENT_COUNTS = _struct(("date", S), ("overallSentiment", S), ("count", L))

@@ -136,7 +136,21 @@ def test_empty_first_upsert_makes_an_empty_table(spark, tmp_path):
 def test_only_strict_json_decodes(spark):
     good = '{"payload": {"id": 7, "text": "a"}}'
     # Deliberately broken copies of one record.
-    values = {"lead": "\n\t " + good, "trail": good + "\r\n", "behind": good + " x", "two": good + "," + good, "quotes": good.replace('"', "'"), "cut": good[:-4]}
+    broken = {"behind": good + " x", "two": good + "," + good, "quotes": good.replace('"', "'"), "cut": good[:-4],
+              "closed": good + "]", "closed twice": good + "]} x", "reopened": good + '],"x":[{}', "listed": "[" + good + "]"}
+    values = {"lead": "\n\t " + good, "trail": good + "\r\n", **broken}
     rows = spark.createDataFrame(list(values.items()), "name string, value string")
     found = {r.name: r.reject_reason for r in decode_records(rows).collect()}
-    assert found == {"lead": None, "trail": None, "behind": "bad_json", "two": "bad_json", "quotes": "bad_json", "cut": "bad_json"}
+    assert found == {"lead": None, "trail": None, **dict.fromkeys(broken, "bad_json")}
+
+
+def test_text_fields_take_text_only(spark):
+    # Made-up payloads; the first ones put something else where the model has a text.
+    wrong = [{"text": 5}, {"text": {"a": 1}}, {"text": ["x"]}, {"lang": True}, {"user": {"name": 3}},
+             {"retweeted_status": {"user": {"location": {}}}}, {"entities": {"urls": [{"url": "x"}, {"url": 1.5}]}}]
+    right = [{"text": None}, {"text": 'say "text": 5'}, {"place": {"name": 5, "text": [1]}}, {"is_retweet": 1, "more": {"text": 5}}, {}]
+    rows = [(i, json.dumps({"payload": {"id": i, **fields}, "schema": {"name": 1}})) for i, fields in enumerate(wrong + right)]
+    decoded = decode_records(spark.createDataFrame(rows, "i int, value string")).select("i", "reject_reason", "tweet.id").collect()
+    assert {r.i: (r.reject_reason, r.id) for r in decoded} == {
+        i: ("bad_type", None) if i < len(wrong) else (None, i) for i in range(len(rows))
+    }
