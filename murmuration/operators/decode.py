@@ -75,17 +75,18 @@ def _holds_no_text(value: Column, kind: T.DataType) -> Column | None:
 
 # A text field's name before something other than a string or null. It may also stand in
 # an untyped field, so it only picks the records whose text fields are looked at.
-_TEXT_SUSPECT = r'"(?:' + "|".join(sorted(_text_fields(TWEET))) + r')"\s*:\s*[^"n\s]'
+_TEXT_SUSPECT = r'"(?=[a-z_]++"\s*+:\s*+[^"n\s])(?:' + "|".join(sorted(_text_fields(TWEET))) + ')"'
+_SUSPECT = "suspect"
 
 
 def _text_has_other_type(value: Column) -> Column:
     untyped = T.StructType([T.StructField("payload", _untyped_text(TWEET))])
     parsed = F.array(F.from_json(value, untyped, {"allowSingleQuotes": "false"}))  # the lambda binds it, so it is parsed once
-    return value.rlike(_TEXT_SUSPECT) & F.exists(parsed, lambda record: _holds_no_text(record["payload"], TWEET))
+    return F.exists(parsed, lambda record: _holds_no_text(record["payload"], TWEET))
 
 
 def _reject_reason(value: Column, parsed: Column) -> Column:
-    """Null for a record that decoded; otherwise the first reason that applies.
+    """Null for a record that decoded, or ``suspect`` if its text fields must be looked at; otherwise the first reason that applies.
 
     The decoded test comes first, so good records never reach the costlier
     checks that re-read the JSON.
@@ -104,7 +105,7 @@ def _reject_reason(value: Column, parsed: Column) -> Column:
     )
     return (
         F.when(value.isNull(), F.lit("null_value"))
-        .when(decoded, F.when(_text_has_other_type(value), F.lit("bad_type")))
+        .when(decoded, F.when(value.rlike(_TEXT_SUSPECT), F.lit(_SUSPECT)))
         .when(~is_object, F.lit("bad_json"))
         .when(~payload_is_object, F.lit("no_payload"))
         .otherwise(F.lit("bad_type"))
@@ -122,14 +123,17 @@ def decode_records(records: DataFrame, bare: bool = False) -> DataFrame:
         records = records.withColumn(
             "value", F.when(F.col("value").isNotNull(), F.concat(F.lit('{"payload":'), F.col("value"), F.lit("}")))
         )
-    parsed = _parse_wrapped(F.col("value"))
-    out = records.withColumn("_wrapped", parsed)
-    reason = _reject_reason(F.col("value"), F.col("_wrapped"))
-    return (
-        out.withColumn("reject_reason", reason)
-        .withColumn("tweet", F.when(F.col("reject_reason").isNull(), F.get(F.col("_wrapped")[_LIST], 0)["payload"]))
-        .drop("_wrapped")
+    # Generators run once per row. Filters on a plain column would be pushed below it and parse again.
+    parsed = records.select("*", F.inline(F.array(_parse_wrapped(F.col("value")))))
+    reason = _reject_reason(F.col("value"), F.struct(_LIST, CORRUPT_COLUMN))
+    judged = parsed.select("*", F.explode(F.array(reason)).alias("reject_reason"))
+    judged = judged.withColumn(
+        "reject_reason",
+        F.when(F.col("reject_reason") != _SUSPECT, F.col("reject_reason"))
+        .when(F.col("reject_reason") == _SUSPECT, F.when(_text_has_other_type(F.col("value")), F.lit("bad_type"))),
     )
+    tweet = F.when(F.col("reject_reason").isNull(), F.get(_LIST, 0)["payload"])
+    return judged.withColumn("tweet", tweet).drop(_LIST, CORRUPT_COLUMN)
 
 
 def good_tweets(decoded: DataFrame) -> DataFrame:
