@@ -13,8 +13,10 @@ from murmuration.operators import reports as R
 from murmuration.operators import sentiment as S
 from murmuration.operators.filters import more_followers_than, require_int, sampled, tracked
 from murmuration.functions.time import DAY_FORMAT, epoch_seconds
+from murmuration.operators.names import gazetteer_names, known_names, tag_names
 from murmuration.plans.tweets import DECODED_TWEETS_SQL, tweets
 from murmuration.schemas import POSITION, SCORES
+from murmuration.session import materialized
 from murmuration.sources.tables import read_table
 
 DETAIL_FIELDS = ("id", "text", "created_at", "followers_count", "user_id")
@@ -35,8 +37,21 @@ def score_sentiment(spark: SparkSession, tables_dir: str, scorer: S.Scorer | Non
 
 
 def detect_entities(spark: SparkSession, tables_dir: str, detector: E.Detector | None = None) -> DataFrame:
-    detector = detector or gazetteer_detector(spark, tables_dir)
-    return E.detect_entities(tweets(spark, tables_dir, "text"), detector)
+    """Entities of all tweets by the gazetteer, whatever its size, or by a caller's ``detector``."""
+    gazetteer, texts = read_table(spark, tables_dir, "entity_gazetteer"), tweets(spark, tables_dir, "text")
+    if detector is None and gazetteer.limit(E.MAX_INLINE_SURFACES + 1).count() > E.MAX_INLINE_SURFACES:
+        return tag_names(materialized(texts, "texts"), gazetteer_names(gazetteer))
+    return E.detect_entities(texts, detector or E.detector_from_gazetteer(gazetteer))
+
+
+def tag_known_entities(spark: SparkSession, tables_dir: str, detector: E.Detector | None = None) -> DataFrame:
+    """Every name that the stored entity rows ever held, found in all tweets; or what a caller's ``detector`` finds."""
+    columns = [*POSITION, "entity_index", "begin", "Entity", "Type"]
+    texts = tweets(spark, tables_dir, "text")
+    if detector is not None:
+        return E.detect_entities(texts, detector).select(*columns)
+    names = known_names(read_table(spark, tables_dir, "entity_store"))
+    return tag_names(materialized(texts, "texts"), names).select(*columns)
 
 
 def scored_sample(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000, seed: int = 42,

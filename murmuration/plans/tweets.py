@@ -16,6 +16,7 @@ from murmuration.operators.filters import (
     sampled,
     tracked,
 )
+from murmuration.operators.influence import repost_influence
 from murmuration.schemas import POSITION
 from murmuration.session import use_utc
 from murmuration.sources.feed import dedupe_positions, read_feed
@@ -31,6 +32,7 @@ FIELDS = {
     "location": "tweet.user.location",
     "verified": "tweet.user.verified",
     "retweeted_id": "tweet.retweeted_status.id",
+    "retweeted_user_id": "tweet.retweeted_status.user.id",
 }
 
 
@@ -81,6 +83,12 @@ def sample_one_in_n(spark: SparkSession, tables_dir: str, n: int = 1000, seed: i
     return tweets(spark, tables_dir, "id").filter(sampled(F.col("id"), n, seed))
 
 
+def retweet_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors of the feed by how far their tweets are passed on; authors who retweet themselves don't count."""
+    reposts = tweets(spark, tables_dir, "user_id", "retweeted_user_id").where("user_id <> retweeted_user_id")
+    return repost_influence(reposts.select(F.col("user_id").alias("by"), F.col("retweeted_user_id").alias("of")))
+
+
 def tokenize_text(spark: SparkSession, tables_dir: str, keep_empty: bool = False) -> DataFrame:
     t = tweets(spark, tables_dir, "text")
     return t.select(*POSITION, tokenize(F.col("text"), keep_empty).alias("tokens"))
