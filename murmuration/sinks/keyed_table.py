@@ -24,7 +24,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
 SNAPSHOT = "snapshot"
@@ -32,10 +31,8 @@ SEQ = "_seq"
 DELETED = "_deleted"
 INTERNAL = (BATCH, SNAPSHOT, SEQ, DELETED)
 
-_BATCH_DIR = re.compile(r"/batch=(\d+)/")
-# A snapshot counts only once this marker, written after its rows, is there.
-_SNAPSHOT_DIR = re.compile(r"/batch=(\d+)/snapshot=complete/")
-_NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# Spark writes this file when all rows of a folder are in place; a folder without it doesn't count yet.
+_COMPLETE = re.compile(r"/batch=(\d+)/snapshot=(true|false)/_SUCCESS$")
 
 
 class KeyedTable:
@@ -55,47 +52,53 @@ class KeyedTable:
     def _newest_first(self) -> Column:
         return F.struct(*[F.col(c) for c in self.version], F.col(BATCH), F.col(SEQ))
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() in _NO_TABLE:
-                return None
-            raise
+    def _complete(self, snapshot: str) -> list[int]:
+        """The numbers of all completely written batches or snapshots, from one listing; no file is opened."""
+        jvm = self.spark._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{BATCH}=*/{SNAPSHOT}={snapshot}/_SUCCESS")
+        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+        return sorted(int(_COMPLETE.search(f.getPath().toString()).group(1)) for f in found)
+
+    def _log(self, batches: Sequence[int], snapshot: int = -1) -> DataFrame:
+        """The rows of these batches and of one snapshot; no other folder is read."""
+        folders = [f"{self.path}/{BATCH}={n}/{SNAPSHOT}=false" for n in batches]
+        folders += [f"{self.path}/{BATCH}={snapshot}/{SNAPSHOT}=true"] * (snapshot >= 0)
+        if not folders:
+            raise FileNotFoundError(f"no table at {self.path}")
+        reader = self.spark.read.option("mergeSchema", "true").option("basePath", self.path)
+        return reader.parquet(*folders).withColumn(BATCH, F.col(BATCH).cast("long"))
 
     def exists(self) -> bool:
-        return self._log() is not None
+        return self.last_batch() >= 0
 
     def last_batch(self) -> int:
-        """The highest batch number written so far, from the file listing alone; -1 if none."""
-        log = self._log()
-        if log is None:
-            return -1
-        numbers = [int(m.group(1)) for f in log.inputFiles() if (m := _BATCH_DIR.search(f))]
-        return max(numbers, default=-1)
+        """The highest batch number completely written so far; -1 if none."""
+        return max(self._complete("false"), default=-1)
 
     def last_snapshot(self) -> int:
-        """The batch number of the newest compaction snapshot, from the listing; -1 if none."""
-        log = self._log()
-        if log is None:
-            return -1
-        numbers = [int(m.group(1)) for f in log.inputFiles() if (m := _SNAPSHOT_DIR.search(f))]
-        return max(numbers, default=-1)
+        """The batch number of the newest complete compaction snapshot; -1 if none."""
+        return max(self._complete("true"), default=-1)
 
     def compact(self) -> int:
         """Write the current table as a snapshot and return the last batch it covers.
 
         Later reads take the newest complete snapshot and the batches after the
-        one it covers; older folders are pruned by their partition value, so read
-        cost stops growing with the number of upserts. A running writer goes on
-        with its own next number, which is always newer. Nothing is deleted.
+        one it covers, so read cost stops growing with the number of upserts.
+        Writers may go on meanwhile: batches behind one that is still missing are
+        left to later reads. Nothing is deleted.
         """
-        covered = self.last_batch()
+        covered = self._unbroken()
+        if covered <= self.last_snapshot():
+            return self.last_snapshot()
         current = self._current(upto=covered).withColumn(SEQ, F.lit(0).cast("long")).withColumn(DELETED, F.lit(False))
-        self._append(current, covered, "true")
-        self._mark(current, covered, "complete")
+        self._write(current, covered, "true")
         return covered
 
+    def _unbroken(self) -> int:
+        """The last complete batch with none missing before it: a missing one may still be on its way."""
+        complete = self._complete("false")
+        return next((n for n, following in zip(complete, [*complete[1:], None], strict=True) if following != n + 1), -1)
+
     def null_key(self) -> Column:
         cond = F.lit(False)
         for k in self.key:
@@ -142,34 +145,24 @@ class KeyedTable:
             staged = staged.unionByName(tombstones, allowMissingColumns=True)
         self._append(staged, batch)
 
-    def _append(self, staged: DataFrame, batch: int, snapshot: str = "false") -> None:
+    def remove(self, keys: DataFrame, batch: int) -> None:
+        """Take the rows with these keys out of the table; keys that it lacks change nothing."""
+        gone = keys.select(*self.key).distinct().withColumn(SEQ, F.lit(0).cast("long")).withColumn(DELETED, F.lit(True))
+        self._append(gone, batch)
+
+    def _append(self, staged: DataFrame, batch: int) -> None:
         if batch < 0:
             raise ValueError("batch numbers start at 0")
-        if snapshot == "false" and not self.exists():
-            self._mark(staged, batch, snapshot)  # an empty first batch also makes a table
-        self._write(staged, batch, snapshot)
-
-    def _mark(self, like: DataFrame, batch: int, snapshot: str) -> None:
-        """Append a tombstone without a key: it carries the columns and is never read as a row."""
-        nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema.fields if f.name not in INTERNAL]
-        row = self.spark.range(1).select(*nulls, F.lit(0).cast("long").alias(SEQ), F.lit(True).alias(DELETED))
-        self._write(row, batch, snapshot)
+        self._write(staged, batch, "false")
 
     def _write(self, staged: DataFrame, batch: int, snapshot: str) -> None:
-        (
-            staged.withColumn(BATCH, F.lit(batch).cast("long"))
-            .withColumn(SNAPSHOT, F.lit(snapshot))
-            .write.mode("append")
-            .partitionBy(BATCH, SNAPSHOT)
-            .parquet(self.path)
-        )
+        """Write into the batch's own folder: writers of other batches keep their unfinished files elsewhere."""
+        writer = staged.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{BATCH}={batch}/{SNAPSHOT}={snapshot}")
 
     def changes(self) -> DataFrame:
         """Every stored row version in write order: the table's changelog."""
-        log = self._log()
-        if log is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        return log.filter(~F.col(DELETED) & (F.col(SNAPSHOT).cast("string") == "false")).drop(DELETED, SNAPSHOT)
+        return self._log(self._complete("false")).filter(~F.col(DELETED)).drop(DELETED, SNAPSHOT)
 
     def read(self) -> DataFrame:
         """The current table: the newest row of every key, tombstones dropped.
@@ -179,16 +172,8 @@ class KeyedTable:
         return self._current()
 
     def _current(self, upto: int | None = None) -> DataFrame:
-        log = self._log()
-        if log is None:
-            raise FileNotFoundError(f"no table at {self.path}")
-        start = self.last_snapshot()
-        kind = F.col(SNAPSHOT).cast("string")
-        if start >= 0:
-            log = log.filter(F.col(BATCH) >= F.lit(start))
-        log = log.filter(((kind == "false") & (F.col(BATCH) > start)) | ((kind == "true") & (F.col(BATCH) == start)))
-        if upto is not None:
-            log = log.filter(F.col(BATCH) <= upto)
+        start = max((n for n in self._complete("true") if upto is None or n <= upto), default=-1)
+        log = self._log([n for n in self._complete("false") if n > start and (upto is None or n <= upto)], start)
         value_cols = [c for c in log.columns if c not in self.key and c not in INTERNAL]
         newest = log.groupBy(*self.key).agg(
             F.max_by(F.struct(*value_cols, F.col(DELETED)), self._newest_first()).alias("_row")

@@ -7,6 +7,7 @@ on the classpath the same messages go to a broker.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +26,8 @@ OUTPUT_TOPICS = (WORD_COUNT_TOPIC, LABEL_COUNT_TOPIC, DETAIL_TOPIC, ENTITY_TOPIC
 # Where each topic lands unless the caller overrides it; other topics use their own name.
 DEFAULT_TABLES = {LABEL_COUNT_TOPIC: "twittersentimentaggregate"}
 
+LANDED = "landed"
+
 # The key of each topic's table: counts by their group, rows by input position.
 TABLE_KEYS = {
     WORD_COUNT_TOPIC: ["date", "word"],
@@ -64,11 +67,18 @@ def append_to_folder(messages: DataFrame, topics_dir: str, batch: int, partition
 
     A key always lands in the same partition, and later batches get higher
     offsets. Landing a batch again repeats its messages at the same positions.
+    Every call has a folder of its own, so outputs may land at the same time.
     """
     placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
     order = F.row_number().over(Window.partitionBy("topic", "partition").orderBy("key", "value"))
     placed = placed.withColumn("offset", F.lit(batch).cast("long") * (1 << 32) + order - 1)
-    placed.select(*TOPIC_RECORD.fieldNames()).write.mode("append").parquet(topics_dir)
+    placed.select(*TOPIC_RECORD.fieldNames()).write.parquet(f"{topics_dir}/{LANDED}={uuid.uuid4().hex}")
+
+
+def read_topics(spark: SparkSession, topics_dir: str, stream: bool = False) -> DataFrame:
+    """All messages landed under ``topics_dir``, as a batch or a stream."""
+    reader = (spark.readStream if stream else spark.read).schema(TOPIC_RECORD)
+    return reader.parquet(f"{topics_dir}/{LANDED}=*").select(*TOPIC_RECORD.fieldNames())
 
 
 def table_name(topic: str, overrides: Mapping[str, str] | None = None) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from murmuration.operators.filters import DEFAULT_TERMS, tracked
 from murmuration.plans.sentiment import gazetteer_detector, lexicon_scorer
 from murmuration.plans.words import tracked_word_counts
-from murmuration.schemas import POSITION, TOPIC_RECORD
+from murmuration.schemas import POSITION
 from murmuration.session import scratch_dir, use_utc
 from murmuration.sinks import topics as T
 from murmuration.sinks.keyed_table import KeyedTable
@@ -98,7 +98,7 @@ def live_output_topics_job(spark: SparkSession, tables_dir: str, n: int = 1) ->
 
 def load_topics(spark: SparkSession, topics_dir: str, tables_root: str, checkpoint: str) -> None:
     """Load every landed message that the checkpoint has not seen into its topic's keyed table."""
-    messages = spark.readStream.schema(TOPIC_RECORD).parquet(topics_dir)
+    messages = T.read_topics(spark, topics_dir, stream=True)
     start_loading(messages, tables_root, checkpoint).awaitTermination()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from murmuration.operators.decode import decode_records, good_tweets
 from murmuration.plans.tweets import decoded_tweet_structs, serialize_tweets
 from murmuration.session import scratch_dir
 from murmuration.sinks.keyed_table import KeyedTable
+from murmuration.sinks.topics import append_to_folder, read_topics
 from murmuration.sources.jdbc import range_predicates, read_in_ranges
 from murmuration.sources.tables import read_table, table_path
 
@@ -107,8 +109,8 @@ def test_compaction_keeps_the_table_and_prunes_old_batches(spark):
     assert rows_of(table.read()) == before == [("a", 3), ("k1", 2), ("k2", 3)]
     table.upsert(spark.createDataFrame([("a", 9)], "k string, v bigint"), snap + 1)
     assert rows_of(table.read()) == [("a", 9), ("k1", 2), ("k2", 3)]
-    plan = table.read()._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(batch" in plan
+    read = {f.split("/batch=")[1].split("/part")[0] for f in table.read().inputFiles()}
+    assert read == {f"{snap}/snapshot=true", f"{snap + 1}/snapshot=false"}
 
 
 def test_compaction_beside_a_running_writer(spark, tmp_path):
@@ -121,12 +123,54 @@ def test_compaction_beside_a_running_writer(spark, tmp_path):
     table.upsert(rows("c", range(1, 4)), 2)
     want = {0: "b", 1: "c", 2: "c", 3: "c", 4: "a"}
     assert {r.k: r.v for r in table.read().collect()} == want
-    # Snapshot rows without their marker, as a writer that died leaves them, are ignored.
-    table._write(rows("stale", range(2)).selectExpr("k", "v", "0L AS _seq", "false AS _deleted"), 2, "true")
+    # Rows without the mark of a complete folder, as a writer that died leaves them, are ignored.
+    stale = rows("stale", range(2)).selectExpr("k", "v", "0L AS _seq", "false AS _deleted")
+    for folder in ("batch=2/snapshot=true", "batch=3/snapshot=false"):
+        stale.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table.path}/{folder}")
     assert {r.k: r.v for r in table.read().collect()} == want
     assert table.changes().count() == 11
 
 
+def test_writers_at_the_same_time_lose_nothing(spark, tmp_path):
+    """Three writers with their own batch numbers and a compaction run side by side."""
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    table.upsert(spark.createDataFrame([(-1, -1)], "k int, v int"), 0)
+
+    def write(writer: int) -> None:
+        for i in range(4):
+            n = 1 + 3 * i + writer
+            table.upsert(spark.range(n * 10, n * 10 + 10).selectExpr("CAST(id AS int) k", f"{n} v"), n)
+
+    def compact() -> None:
+        for _ in range(4):
+            table.compact()
+
+    with ThreadPoolExecutor(4) as pool:
+        for done in [pool.submit(write, w) for w in range(3)] + [pool.submit(compact)]:
+            done.result()
+    assert rows_of(table.read()) == [(-1, -1)] + [(n * 10 + i, n) for n in range(1, 13) for i in range(10)]
+    assert table.changes().count() == 121
+
+
+def test_outputs_append_to_topics_at_the_same_time(spark, tmp_path):
+    topics = ["a", "b", "c"]
+    messages = {t: spark.range(500).selectExpr(f"'{t}' topic", "string(id) key", "'{}' value") for t in topics}
+    with ThreadPoolExecutor(3) as pool:
+        for done in [pool.submit(lambda t=t: [append_to_folder(messages[t], str(tmp_path / "t"), n) for n in range(4)]) for t in topics]:
+            done.result()
+    landed = read_topics(spark, str(tmp_path / "t"))
+    assert rows_of(landed.groupBy("topic").count()) == [(t, 2000) for t in topics]
+    assert landed.select("topic", "partition", "offset").distinct().count() == 6000
+
+
+def test_removed_keys_are_gone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    for n in (1, 2):
+        table.remove(spark.createDataFrame([(1,), (1,), (5,)], "k int"), n)
+    assert rows_of(table.read()) == [(2, "b")]
+
+
 def test_empty_first_upsert_makes_an_empty_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
     table.upsert(spark.createDataFrame([], "k int, v string"), 0)
