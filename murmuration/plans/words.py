@@ -38,18 +38,14 @@ def word_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_counts(spark, tables_dir, "hour")
 
 
-def tracked_word_counts(spark: SparkSession, tables_dir: str, terms=DEFAULT_TERMS, languages=DEFAULT_LANGUAGES,
-                        first_day: str | None = None, last_day: str | None = None) -> DataFrame:
-    """The word-count job's table computed in one batch: tracked-term tweets in the
-    tracked languages, counted per UTC day, optionally for an inclusive day range."""
-    t = tweets(spark, tables_dir, "created_at", "text", "lang")
-    admitted = t.filter(tracked(F.col("lang"), F.col("text"), terms, languages))
-    words = W.explode_words(admitted, "day")
-    if first_day is not None:
-        words = words.filter(F.col("date") >= F.lit(first_day))
-    if last_day is not None:
-        words = words.filter(F.col("date") <= F.lit(last_day))
-    return W.count_words(words)
+def count_tracked_words(texts: DataFrame, terms=DEFAULT_TERMS, languages=DEFAULT_LANGUAGES) -> DataFrame:
+    """Words per UTC day of the tracked-term tweets in the tracked languages among ``texts``."""
+    return W.count_words(W.explode_words(texts.filter(tracked(F.col("lang"), F.col("text"), terms, languages)), "day"))
+
+
+def tracked_word_counts(spark: SparkSession, tables_dir: str, terms=DEFAULT_TERMS, languages=DEFAULT_LANGUAGES) -> DataFrame:
+    """The word-count job's table computed in one batch."""
+    return count_tracked_words(tweets(spark, tables_dir, "created_at", "text", "lang"), terms, languages)
 
 
 def hashtag_counts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,8 +92,7 @@ def write_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
 
 
-def load_topic(spark: SparkSession, messages: DataFrame, table_path: str, key: Sequence[str],
-               batch: int) -> DataFrame:
+def load_topic(spark: SparkSession, messages: DataFrame, table_path: str, key: Sequence[str]) -> DataFrame:
     """Decode one topic's messages by the schema each carries and upsert them by ``key``.
 
     Of several messages for one key, the one at the highest position
@@ -107,7 +106,7 @@ def load_topic(spark: SparkSession, messages: DataFrame, table_path: str, key: S
     rows = rows.withColumns({c: in_key[c] for c in key if c not in rows.columns})
     table = KeyedTable(spark, table_path, key, version=["_msg_partition", "_msg_offset"])
     # A key's messages share a partition, so their offsets order them.
-    null_keys = table.upsert(rows.drop("_msg_key"), batch, order=F.col("_msg_offset"))
+    null_keys = table.upsert(rows.drop("_msg_key"), table.last_batch() + 1, order=F.col("_msg_offset"))
     null_keys = null_keys.select("_msg_partition", "_msg_offset", F.lit("null_key").alias("reject_reason"))
     back = {new: old for old, new in renamed.items()}
     return rejects.unionByName(null_keys, allowMissingColumns=True).withColumnsRenamed(back)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.schemas import FEED_RECORD, POSITION
+from murmuration.sinks.keyed_table import KeyedTable
 from murmuration.sources.tables import read_table
 
 
@@ -51,17 +52,22 @@ def read_feed_stream(
     file_glob: str | None = None,
     start: str = "earliest",
     max_files_per_trigger: int | None = None,
+    ends_dir: str | None = None,
 ) -> DataFrame:
     """The feed as a streaming DataFrame from landed Parquet files in ``folder``.
 
     ``start='earliest'`` delivers every record already landed and then new ones;
-    ``start='latest'`` skips what is landed when the query is defined, as a
-    broker subscription at the end offsets would: it keeps only records past
-    the highest landed offset of their topic partition. The end offsets are one
-    small row per topic partition, so they are broadcast.
+    ``start='latest'`` skips what is landed at the first start, as a broker
+    subscription at the end offsets would: it keeps only records past the highest
+    landed offset of their topic partition. These offsets are kept in ``ends_dir``,
+    which belongs beside the query's checkpoint: a restart reads them there, so what
+    landed between two runs is delivered. They are one small row per topic
+    partition, so they are broadcast.
     """
     if start not in ("earliest", "latest"):
         raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+    if start == "latest" and not ends_dir:
+        raise ValueError("start='latest' needs a folder for the end offsets, ends_dir")
     path = _landed_path(folder, file_glob)
     reader = spark.readStream.schema(FEED_RECORD)
     if max_files_per_trigger:
@@ -69,12 +75,11 @@ def read_feed_stream(
     stream = reader.parquet(path)
     if start == "earliest":
         return stream
-    ends = (
-        spark.read.schema(FEED_RECORD).parquet(path)
-        .groupBy("topic", "partition")
-        .agg(F.max("offset").alias("_end_offset"))
-    )
-    joined = stream.join(F.broadcast(ends), ["topic", "partition"], "left")
+    ends = KeyedTable(spark, ends_dir, ["topic", "partition"])
+    if not ends.exists():
+        landed = spark.read.schema(FEED_RECORD).parquet(path)
+        ends.upsert(landed.groupBy("topic", "partition").agg(F.max("offset").alias("_end_offset")), 0)
+    joined = stream.join(F.broadcast(ends.read()), ["topic", "partition"], "left")
     keep: Column = F.col("_end_offset").isNull() | (F.col("offset") > F.col("_end_offset"))
     return joined.filter(keep).select(*FEED_RECORD.fieldNames())
 

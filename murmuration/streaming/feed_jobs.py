@@ -7,20 +7,24 @@ job's folders go under a fresh folder of the session's checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.operators.filters import DEFAULT_TERMS, tracked
+from murmuration.operators.filters import DEFAULT_TERMS
 from murmuration.plans.sentiment import gazetteer_detector, lexicon_scorer
-from murmuration.plans.words import tracked_word_counts
+from murmuration.plans.tweets import decoded_feed
+from murmuration.plans.words import count_tracked_words
 from murmuration.schemas import POSITION
-from murmuration.session import scratch_dir, use_utc
+from murmuration.session import materialized, scratch_dir, use_utc
 from murmuration.sinks import topics as T
 from murmuration.sinks.keyed_table import KeyedTable
-from murmuration.sources.feed import read_feed_stream
+from murmuration.sources.feed import dedupe_positions, read_feed_stream
 from murmuration.streaming import jobs as J
 from murmuration.streaming import stages as S
 from murmuration.streaming.routing import start_loading
+from murmuration.streaming.running import BatchCounts
 
 FEED_FILE = "tweet_feed.parquet"
 WORD_COUNT_COLUMNS = ["date", "word", "count"]
@@ -28,9 +32,9 @@ DETAIL_COLUMNS = [*POSITION, "Positive", "Negative", "Neutral", "Mixed", "overal
                   "tweetID", "userFollowers", "userID", "date"]
 
 
-def feed_stream(spark: SparkSession, tables_dir: str, start: str = "earliest") -> DataFrame:
+def feed_stream(spark: SparkSession, tables_dir: str, start: str = "earliest", ends_dir: str | None = None) -> DataFrame:
     use_utc(spark)
-    return read_feed_stream(spark, tables_dir, FEED_FILE, start=start)
+    return read_feed_stream(spark, tables_dir, FEED_FILE, start=start, ends_dir=ends_dir)
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,52 +117,60 @@ def stream_sentiment_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables["label_counts"].read().select("date", "overallSentiment", "count")
 
 
-def read_tweet_stream(spark: SparkSession, tables_dir: str, start: str = "earliest") -> DataFrame:
-    """Every record the subscription delivers, once per position, as landed by a file sink."""
-    root = J.StreamJobFolders(scratch_dir(spark, "read-tweet-stream"))
-    feed = feed_stream(spark, tables_dir, start).dropDuplicates(POSITION)
+def read_tweet_stream(spark: SparkSession, tables_dir: str, start: str = "earliest", root: str | None = None) -> DataFrame:
+    """Every record the subscription delivers, once per position, as landed by a file sink.
+
+    With the same ``root`` a later call goes on where this one ended.
+    """
+    folders = J.StreamJobFolders(root or scratch_dir(spark, "read-tweet-stream"))
+    feed = feed_stream(spark, tables_dir, start, folders.checkpoint("ends")).dropDuplicates(POSITION)
     q = (
         feed.writeStream.format("parquet")
-        .option("path", root.stage("records"))
-        .option("checkpointLocation", root.checkpoint("records"))
+        .option("path", folders.stage("records"))
+        .option("checkpointLocation", folders.checkpoint("records"))
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    return spark.read.schema(feed.schema).parquet(root.stage("records")).select(
+    return spark.read.schema(feed.schema).parquet(folders.stage("records")).select(
         *POSITION, "key", "value", "timestamp"
     )
 
 
-def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records, positions, rejects, admitted tweets and words observed while the word-count job runs."""
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
-    folders = J.StreamJobFolders(scratch_dir(spark, "batch-metrics"))
-    feed = feed_stream(spark, tables_dir)
-    decode = S.start_decode(feed, folders.stage("decoded"), folders.checkpoint("decoded"))
-    decode.awaitTermination()
-    decoded = S.read_stage(spark, folders.stage("decoded"), S.decode_stage(feed, observe=False))
-    admit = tracked(F.col("lang"), F.col("text"))
-    table = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
-    count = S.start_upserts(S.word_count_updates(S.decoded_tweets(decoded), admit), table,
-                            folders.checkpoint("word_counts"))
-    count.awaitTermination()
-    totals = J.observed_totals([decode, count])
-    row = [(totals.get("records", 0), totals.get("positions", 0), totals.get("rejects", 0),
-            totals.get("admitted", 0), totals.get("words", 0))]
-    return spark.createDataFrame(row, "records bigint, positions bigint, rejects bigint, admitted bigint, words bigint")
+def batch_metrics(spark: SparkSession, tables_dir: str, report: Callable[[str, int, dict[str, int]], None] | None = None) -> DataFrame:
+    """Records, positions, rejects, admitted tweets and words of the word-count job's run, as its queries observe them.
+
+    ``report`` gets the counts of every batch while the job runs.
+    """
+    counts = BatchCounts(report)
+    spark.streams.addListener(counts)
+    try:
+        job = J.start_word_count_job(spark, feed_stream(spark, tables_dir), scratch_dir(spark, "batch-metrics"), available_now=True)
+        totals = counts.totals(job.queries.values())
+    finally:
+        spark.streams.removeListener(counts)
+    names = ("records", "positions", "rejects", "admitted", "words")
+    return spark.createDataFrame([tuple(totals.get(name, 0) for name in names)], ", ".join(f"{name} bigint" for name in names))
 
 
 def backfill_word_counts(spark: SparkSession, tables_dir: str, first_day: str | None = None,
-                         last_day: str | None = None, table_path: str | None = None) -> DataFrame:
-    """Recompute the tracked daily counts of ``[first_day, last_day]`` from the whole
-    landed feed and make them the stored rows of those days; other days are untouched."""
-    table = KeyedTable(spark, table_path or scratch_dir(spark, "word-counts-backfill"), ["date", "word"])
-    counts = tracked_word_counts(spark, tables_dir, first_day=first_day, last_day=last_day)
+                         last_day: str | None = None, root: str | None = None) -> DataFrame:
+    """Recompute the tracked daily counts of ``[first_day, last_day]`` from the whole landed feed.
+
+    They become the stored rows of those days in the job tables under ``root``; other
+    days are untouched. Records that don't decode go to the job's table of rejects.
+    """
+    root = root or scratch_dir(spark, "word-counts-backfill")
+    folders = J.StreamJobFolders(root)
+    table = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
+    rejects = KeyedTable(spark, folders.table("rejects"), POSITION)
+    decoded = materialized(S.decoded_rows(decoded_feed(spark, tables_dir)), "decoded")
+    rejects.upsert(dedupe_positions(S.decoded_rejects(decoded)), rejects.last_batch() + 1)
+    texts = dedupe_positions(S.decoded_tweets(decoded).select(*POSITION, "created_at", "text", "lang"))
     scope = F.lit(True)
     if first_day is not None:
         scope = scope & (F.col("date") >= F.lit(first_day))
     if last_day is not None:
         scope = scope & (F.col("date") <= F.lit(last_day))
-    table.replace_where(counts, scope, table.last_batch() + 1)
+    table.replace_where(count_tracked_words(texts).filter(scope), scope, table.last_batch() + 1)
     return table.read().filter(scope).select(*WORD_COUNT_COLUMNS)

@@ -5,9 +5,9 @@ checkpoint per query and the keyed output tables. Restarting a job with the
 same root resumes every query from its checkpoint; records already counted
 are not counted again and none is lost.
 
-With ``available_now=True`` each run processes what has landed and stops
-(stages run one after the other); otherwise the queries keep running on a
-processing-time trigger and are returned to the caller.
+``run_...`` works off what has landed, stage after stage, and returns the tables.
+``start_...`` returns at once with a handle on the running queries, which go on
+until it is stopped (``streaming.running.RunningJob``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from murmuration.functions.time import DAY_FORMAT, parse_created_at, render
 from murmuration.functions.text import tokenize
@@ -27,6 +26,7 @@ from murmuration.schemas import POSITION
 from murmuration.sinks import topics as T
 from murmuration.sinks.keyed_table import KeyedTable
 from murmuration.streaming import stages as S
+from murmuration.streaming.running import RunningJob
 
 
 class StreamJobFolders:
@@ -45,60 +45,58 @@ class StreamJobFolders:
         return f"{self.root}/tables/{name}"
 
 
-def _finish(queries: list[StreamingQuery], available_now: bool) -> list[StreamingQuery]:
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+def _decode(spark: SparkSession, feed: DataFrame, folders: StreamJobFolders, job: RunningJob,
+            dedupe_horizon: str | None = None) -> DataFrame:
+    """Start the decode stage and the table of its rejects; return its output as a stream."""
+    job.add({"decoded": S.start_decode(feed, folders.stage("decoded"), folders.checkpoint("decoded"), job.available_now,
+                                       job.interval, dedupe_horizon)})
+    decoded = S.read_stage(spark, folders.stage("decoded"), S.decode_stage(feed, observe=False))
+    job.tables["rejects"] = KeyedTable(spark, folders.table("rejects"), POSITION)
+    job.add({"rejects": S.start_upserts(S.decoded_rejects(decoded), job.tables["rejects"], folders.checkpoint("rejects"),
+                                        "append", job.available_now, job.interval)})
+    return decoded
 
 
-def run_decode(spark: SparkSession, feed: DataFrame, folders: StreamJobFolders, available_now: bool = True,
-               dedupe_horizon: str | None = None) -> DataFrame:
-    """Run the decode stage; return its output as a stream of decoded rows and rejects."""
-    q = S.start_decode(feed, folders.stage("decoded"), folders.checkpoint("decoded"), available_now,
-                       dedupe_horizon=dedupe_horizon)
-    _finish([q], available_now)
-    return S.read_stage(spark, folders.stage("decoded"), S.decode_stage(feed, observe=False))
-
-
-def run_word_count_job(spark: SparkSession, feed: DataFrame, root: str, terms: Iterable[str] | None = DEFAULT_TERMS,
-                       languages: Iterable[str] = DEFAULT_LANGUAGES, available_now: bool = True,
-                       period: str = "day", topics_dir: str | None = None,
-                       dedupe_horizon: str | None = None) -> KeyedTable:
+def start_word_count_job(spark: SparkSession, feed: DataFrame, root: str, terms: Iterable[str] | None = DEFAULT_TERMS,
+                         languages: Iterable[str] = DEFAULT_LANGUAGES, period: str = "day",
+                         topics_dir: str | None = None, dedupe_horizon: str | None = None,
+                         available_now: bool = False, interval: str = "1 minute") -> RunningJob:
     """Daily word counts of admitted tweets, upserted by ``(date, word)`` after every batch.
 
+    The tables are ``word_counts`` and ``rejects``, the records that don't decode.
     ``terms=None`` admits every decodable tweet (no language or term filter).
     With ``topics_dir`` every changed count is also published there as a message.
     ``dedupe_horizon`` bounds the state that recognises redeliveries (``stages.decode_stage``).
     """
-    folders = StreamJobFolders(root)
-    decoded = run_decode(spark, feed, folders, available_now, dedupe_horizon)
-    tweets = S.decoded_tweets(decoded)
+    folders, job = StreamJobFolders(root), RunningJob(available_now, interval)
+    tweets = S.decoded_tweets(_decode(spark, feed, folders, job, dedupe_horizon))
     admit = None if terms is None else tracked(F.col("lang"), F.col("text"), terms, languages)
-    table = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
-    q = S.start_upserts(S.word_count_updates(tweets, admit, period), table, folders.checkpoint("word_counts"),
-                        available_now=available_now, topic=T.WORD_COUNT_TOPIC, topics_dir=topics_dir)
-    _finish([q], available_now)
-    return table
+    table = job.tables["word_counts"] = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
+    job.add({"word_counts": S.start_upserts(S.word_count_updates(tweets, admit, period), table, folders.checkpoint("word_counts"),
+                                            "update", available_now, interval, T.WORD_COUNT_TOPIC, topics_dir)})
+    return job
+
+
+def run_word_count_job(spark: SparkSession, feed: DataFrame, root: str, **options) -> KeyedTable:
+    """Bring the word counts up to date with what has landed; ``options`` are those of ``start_word_count_job``."""
+    return start_word_count_job(spark, feed, root, available_now=True, **options).tables["word_counts"]
 
 
 def rejects_table(spark: SparkSession, root: str) -> DataFrame:
     """The quarantined records of a job: position, raw value and reason."""
-    folders = StreamJobFolders(root)
-    return spark.read.parquet(folders.stage("decoded")).transform(S.decoded_rejects)
+    return KeyedTable(spark, StreamJobFolders(root).table("rejects"), POSITION).read()
 
 
-def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, scorer: Scorer, detector: Detector,
-                             min_followers: int = 1000, n: int = 1000, seed: int = 42,
-                             available_now: bool = True,
-                             terms: Iterable[str] | None = DEFAULT_TERMS,
-                             topics_dir: str | None = None,
-                             dedupe_horizon: str | None = None) -> dict[str, KeyedTable]:
+def start_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, scorer: Scorer, detector: Detector,
+                               min_followers: int = 1000, n: int = 1000, seed: int = 42,
+                               terms: Iterable[str] | None = DEFAULT_TERMS, topics_dir: str | None = None,
+                               dedupe_horizon: str | None = None, available_now: bool = False,
+                               interval: str = "1 minute") -> RunningJob:
     """Score each sampled tweet once and keep the detail, entity and hourly-count tables.
 
     ``terms=None`` scores every decodable tweet, with no language or term admission.
     With ``topics_dir`` every new row and changed count is also published there.
-    ``dedupe_horizon`` is as in ``run_word_count_job``.
+    ``dedupe_horizon`` is as in ``start_word_count_job``, and so is the table ``rejects``.
 
     The scored rows are written once to a file sink; the three outputs each
     stream from it with their own checkpoint, so they agree on every tweet.
@@ -106,13 +104,11 @@ def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, sc
     require_int("min_followers", min_followers)
     require_int("N", n, minimum=1)
     require_int("seed", seed)
-    folders = StreamJobFolders(root)
-    decoded = run_decode(spark, feed, folders, available_now, dedupe_horizon)
-    tweets = S.decoded_tweets(decoded)
+    folders, job = StreamJobFolders(root), RunningJob(available_now, interval)
+    tweets = S.decoded_tweets(_decode(spark, feed, folders, job, dedupe_horizon))
     params = dict(min_followers=min_followers, n=n, seed=seed, terms=terms)
-    q = S.start_scored(tweets, folders.stage("scored"), folders.checkpoint("scored"), scorer, detector,
-                       available_now, **params)
-    _finish([q], available_now)
+    job.add({"scored": S.start_scored(tweets, folders.stage("scored"), folders.checkpoint("scored"), scorer, detector,
+                                      available_now, interval, **params)})
     scored = S.read_stage(spark, folders.stage("scored"), S.scored_stage(tweets, scorer, detector, **params))
     tables = {
         "detail": KeyedTable(spark, folders.table("detail"), POSITION),
@@ -124,26 +120,29 @@ def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, sc
         ("entities", S.entity_updates(scored), "append", T.ENTITY_TOPIC),
         ("label_counts", S.label_count_updates(scored), "update", T.LABEL_COUNT_TOPIC),
     ]
-    queries = [
-        S.start_upserts(updates, tables[name], folders.checkpoint(name), mode, available_now, topic=topic,
-                        topics_dir=topics_dir)
+    job.tables.update(tables)
+    job.add({
+        name: S.start_upserts(updates, tables[name], folders.checkpoint(name), mode, available_now, interval, topic, topics_dir)
         for name, updates, mode, topic in outputs
-    ]
-    _finish(queries, available_now)
-    return tables
+    })
+    return job
+
+
+def run_sentiment_entity_job(spark: SparkSession, feed: DataFrame, root: str, scorer: Scorer, detector: Detector,
+                             **options) -> dict[str, KeyedTable]:
+    """Bring the outputs up to date with what has landed; ``options`` are those of ``start_sentiment_entity_job``."""
+    return start_sentiment_entity_job(spark, feed, root, scorer, detector, available_now=True, **options).tables
 
 
-def run_watermarked_word_counts(spark: SparkSession, feed: DataFrame, root: str, lateness: str = "1 hour",
-                                available_now: bool = True) -> KeyedTable:
+def run_watermarked_word_counts(spark: SparkSession, feed: DataFrame, root: str, lateness: str = "1 hour") -> KeyedTable:
     """Daily word counts with a lateness bound on posting time.
 
     The watermark trails the newest posting time by ``lateness``; a day's
     count state is dropped once the watermark passes the day's end, and tweets
     posted on a closed day are ignored, so state stays bounded.
     """
-    folders = StreamJobFolders(root)
-    decoded = run_decode(spark, feed, folders, available_now)
-    tweets = S.decoded_tweets(decoded).withColumn("posted", parse_created_at(F.col("created_at")))
+    folders, job = StreamJobFolders(root), RunningJob(available_now=True)
+    tweets = S.decoded_tweets(_decode(spark, feed, folders, job)).withColumn("posted", parse_created_at(F.col("created_at")))
     words = (
         tweets.filter(F.col("posted").isNotNull())
         .withWatermark("posted", lateness)
@@ -153,17 +152,5 @@ def run_watermarked_word_counts(spark: SparkSession, feed: DataFrame, root: str,
         .select(render(F.col("day.start"), DAY_FORMAT).alias("date"), "word", "count")
     )
     table = KeyedTable(spark, folders.table("word_counts"), ["date", "word"])
-    q = S.start_upserts(words, table, folders.checkpoint("word_counts"), "update", available_now)
-    _finish([q], available_now)
+    job.add({"word_counts": S.start_upserts(words, table, folders.checkpoint("word_counts"), "update")})
     return table
-
-
-def observed_totals(queries: Iterable[StreamingQuery]) -> dict[str, int]:
-    """Sum every observed metric over all progress reports of the given queries."""
-    totals: dict[str, int] = {}
-    for q in queries:
-        for progress in q.recentProgress:
-            for metrics in (progress.observedMetrics or {}).values():
-                for name, value in metrics.asDict().items():
-                    totals[name] = totals.get(name, 0) + int(value or 0)
-    return totals

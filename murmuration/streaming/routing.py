@@ -27,16 +27,11 @@ def _topics_in(batch: DataFrame, limit: int = 1000) -> list[str]:
     return sorted(t for t in found if t is not None)
 
 
-def _next_batch(tables: list[KeyedTable]) -> int:
-    return max([t.last_batch() for t in tables], default=-1) + 1
-
-
 def start_routing(messages: DataFrame, tables_root: str, checkpoint: str,
                   overrides: Mapping[str, str] | None = None, available_now: bool = True) -> StreamingQuery:
     """Write each topic's messages to the table of its topic, once per message position."""
     spark = messages.sparkSession
     routes = KeyedTable(spark, f"{tables_root}/{ROUTES}", ["topic"])
-    base = routes.last_batch() + 1
 
     def route(batch: DataFrame, epoch: int) -> None:
         batch.persist()
@@ -45,11 +40,11 @@ def start_routing(messages: DataFrame, tables_root: str, checkpoint: str,
             for topic in _topics_in(batch):
                 name = T.table_name(topic, overrides)
                 table = KeyedTable(spark, f"{tables_root}/{name}", MESSAGE_POSITION)
-                table.upsert(batch.filter(F.col("topic") == topic), base + epoch)
+                table.upsert(batch.filter(F.col("topic") == topic), table.last_batch() + 1)
                 names[topic] = name
             if names:
                 routes.upsert(spark.createDataFrame(list(names.items()), "topic string, table_name string"),
-                              base + epoch)
+                              routes.last_batch() + 1)
         finally:
             batch.unpersist()
 
@@ -80,7 +75,6 @@ def start_loading(messages: DataFrame, tables_root: str, checkpoint: str,
     """Decode each known topic's messages by their carried schema and upsert them by the topic's key."""
     spark = messages.sparkSession
     paths = {topic: f"{tables_root}/{T.table_name(topic, overrides)}" for topic in T.OUTPUT_TOPICS}
-    base = _next_batch([KeyedTable(spark, p, T.TABLE_KEYS[t]) for t, p in paths.items()])
 
     def load(batch: DataFrame, epoch: int) -> None:
         batch.persist()
@@ -88,7 +82,7 @@ def start_loading(messages: DataFrame, tables_root: str, checkpoint: str,
             for topic in _topics_in(batch):
                 if topic in paths:
                     T.load_topic(spark, batch.filter(F.col("topic") == topic), paths[topic],
-                                 T.TABLE_KEYS[topic], base + epoch)
+                                 T.TABLE_KEYS[topic])
         finally:
             batch.unpersist()
 

@@ -46,6 +46,17 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+def decoded_rows(decoded: DataFrame) -> DataFrame:
+    """The fields that the jobs need of each decoded record; the raw value only of rejects."""
+    return decoded.select(
+        *POSITION,
+        "timestamp",
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+        *[F.col(path).alias(name) for name, path in DECODED_FIELDS.items()],
+    )
+
+
 def decode_stage(feed: DataFrame, dedupe_horizon: str | None = None, observe: bool = True) -> DataFrame:
     """One row per position with the decoded fields, or the raw value and reason of a reject.
 
@@ -56,18 +67,12 @@ def decode_stage(feed: DataFrame, dedupe_horizon: str | None = None, observe: bo
     """
     if observe:
         feed = feed.observe("feed_records", F.count(F.lit(1)).alias("records"))
+    # Decoded first: the shuffle by position then carries the chosen fields and not the raw records.
+    rows = decoded_rows(decode_records(feed))
     if dedupe_horizon:
-        once = feed.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
+        rows = rows.withWatermark("timestamp", dedupe_horizon).dropDuplicatesWithinWatermark(POSITION)
     else:
-        once = feed.dropDuplicates(POSITION)
-    decoded = decode_records(once)
-    rows = decoded.select(
-        *POSITION,
-        "timestamp",
-        "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
-        *[F.col(path).alias(name) for name, path in DECODED_FIELDS.items()],
-    )
+        rows = rows.dropDuplicates(POSITION)
     if observe:
         rows = rows.observe(
             "feed_positions",
@@ -85,7 +90,9 @@ def start_decode(feed: DataFrame, out_path: str, checkpoint: str, available_now:
 
 
 def read_stage(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """A stage's file-sink output as a stream; only committed files are read."""
+    """A stage's file-sink output as a stream; only committed files are read. The stage may still be about to start."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return spark.readStream.schema(like.schema).parquet(path)
 
 
@@ -116,23 +123,22 @@ def word_count_updates(tweets: DataFrame, admit: Column | None = None, period: s
     return words.groupBy("date", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def upsert_each_batch(table: KeyedTable, base: int, topic: str | None = None,
-                      topics_dir: str | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function upserting every micro-batch as table batch ``base + epoch``.
+def upsert_each_batch(table: KeyedTable, topic: str | None = None, topics_dir: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function upserting every micro-batch as the table's next batch.
 
-    A replayed epoch writes the same rows under the same number, so replays
-    change nothing. With ``topics_dir`` the same rows are also published to
-    ``topic`` there.
+    A replayed epoch writes its rows once more, so replays change nothing. With
+    ``topics_dir`` the same rows are also published to ``topic`` there.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
+        number = table.last_batch() + 1
         if not topics_dir:
-            table.upsert(batch, base + epoch)
+            table.upsert(batch, number)
             return
         batch.persist()
         try:
-            append_to_folder(publish_output(batch, topic), topics_dir, base + epoch)
-            table.upsert(batch, base + epoch)
+            append_to_folder(publish_output(batch, topic), topics_dir, number)
+            table.upsert(batch, number)
         finally:
             batch.unpersist()
 
@@ -142,11 +148,10 @@ def upsert_each_batch(table: KeyedTable, base: int, topic: str | None = None,
 def start_upserts(updates: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update",
                   available_now: bool = True, interval: str = "1 minute", topic: str | None = None,
                   topics_dir: str | None = None) -> StreamingQuery:
-    base = table.last_batch() + 1
     writer = (
         updates.writeStream.outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert_each_batch(table, base, topic, topics_dir))
+        .foreachBatch(upsert_each_batch(table, topic, topics_dir))
     )
     return _trigger(writer, available_now, interval).start()
 

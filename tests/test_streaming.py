@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from murmuration.plans.sentiment import job_detail_rows, lexicon_scorer, gazetteer_detector
@@ -137,3 +138,92 @@ def test_word_reports_read_the_counts_a_job_keeps(spark, sf0001):
         stored = report(spark, sf0001, stored_counts=table.read())
         assert not any("tweet_feed" in f for f in stored.inputFiles())
         assert rows_of(stored) == rows_of(report(spark, sf0001))
+
+
+def test_a_job_runs_until_stopped_and_resumes(spark, sf0001):
+    from murmuration.streaming.running import BatchCounts
+
+    root = scratch_dir(spark, "t-running")
+    land(spark, sf0001, f"{root}/all", ["2020-09-15"])
+    landing = f"{root}/landing"
+    slices = [spark.read.parquet(f"{root}/all/slice={i:02d}") for i in range(2)]
+    reports = []
+    counts = BatchCounts(lambda run, batch, found: reports.append(found))
+    spark.streams.addListener(counts)
+    try:
+        for rows in slices:
+            rows.write.mode("append").parquet(landing)
+            want = spark.read.parquet(landing).select("topic", "partition", "offset").distinct().count()
+            with J.start_word_count_job(spark, read_feed_stream(spark, landing), f"{root}/job", terms=None, interval="1 second") as job:
+                assert job.active() and not job.wait(1)
+                for _ in range(120):
+                    seen = spark.read.schema("topic string").parquet(f"{root}/job/stages/decoded").count()
+                    if seen == want and sum(r.get("records", 0) for r in reports) and not job.wait(3):
+                        break
+                    job.wait(0.5)
+            assert not job.active() and not job.failures()
+            assert reports  # counts arrived during the run
+    finally:
+        spark.streams.removeListener(counts)
+    # What a stop cut off is done by the next run; nothing is lost or counted twice.
+    table = J.run_word_count_job(spark, read_feed_stream(spark, landing), f"{root}/job", terms=None)
+    assert rows_of(table.read().select("date", "word", "count")) == rows_of(word_counts_daily(spark, sf0001))
+
+
+def test_a_failing_query_ends_the_job_with_its_reason(spark, sf0001):
+    from murmuration.operators.entities import gazetteer_detector as detector
+
+    def broken(tweets):
+        return tweets.withColumns({c: F.raise_error(F.lit("no scores today")).cast("double") for c in ("Positive", "Negative", "Neutral", "Mixed")}).withColumn("overallSentiment", F.lit("NEUTRAL"))
+
+    job = J.start_sentiment_entity_job(spark, read_feed_stream(spark, sf0001, "tweet_feed.parquet"), scratch_dir(spark, "t-fail"),
+                                       broken, detector([]), n=1, terms=None, interval="1 second")
+    with pytest.raises(RuntimeError, match="scored: .*no scores today"):
+        job.wait(120)
+    assert not any(q.isActive for q in job.queries.values())
+
+
+def test_latest_delivers_what_lands_between_two_runs_once(spark, sf0001):
+    from murmuration.streaming.feed_jobs import read_tweet_stream
+
+    folder = scratch_dir(spark, "t-latest")
+    feed = read_feed(spark, sf0001).dropDuplicates(["topic", "partition", "offset"])
+    path = f"{folder}/tables/tweet_feed.parquet"
+    feed.write.parquet(path)
+    run = lambda: read_tweet_stream(spark, f"{folder}/tables", "latest", f"{folder}/job")
+    assert run().count() == 0
+    for n in (1, 2):
+        feed.limit(5).withColumn("offset", F.col("offset") + n * 10**9).write.mode("append").parquet(path)
+        for _ in range(2):
+            assert run().count() == 5 * n
+
+
+def test_batch_metrics_arrive_while_the_job_runs(spark, sf001):
+    from murmuration.plans.tweets import quarantine_bad_records, source_tracked_terms
+    from murmuration.streaming.feed_jobs import batch_metrics
+
+    reports = []
+    row = batch_metrics(spark, sf001, lambda run, batch, counts: reports.append(counts)).first()
+    feed = read_feed(spark, sf001)
+    words = tracked_word_counts(spark, sf001).agg(F.sum("count")).first()[0]
+    assert tuple(row) == (feed.count(), feed.select("topic", "partition", "offset").distinct().count(),
+                          quarantine_bad_records(spark, sf001).count(), source_tracked_terms(spark, sf001).count(), words)
+    assert sum(r.get("words", 0) for r in reports) == words
+
+
+def test_backfill_replaces_its_days_only_and_sets_rejects_aside(spark, sf0001):
+    from murmuration.plans.tweets import quarantine_bad_records
+    from murmuration.streaming.feed_jobs import backfill_word_counts
+
+    root = scratch_dir(spark, "t-backfill")
+    want = rows_of(tracked_word_counts(spark, sf0001))
+    days = ("2020-09-10", "2020-09-20")
+    stale = spark.createDataFrame([("2020-09-09", "kept", 7), ("2020-09-12", "gone", 7)], "date string, word string, count long")
+    table = J.KeyedTable(spark, f"{root}/tables/word_counts", ["date", "word"])
+    table.upsert(stale, 0)
+    for _ in range(2):
+        assert rows_of(backfill_word_counts(spark, sf0001, *days, root=root)) == [r for r in want if days[0] <= r[0] <= days[1]]
+        assert rows_of(table.read().filter("date < '2020-09-10'")) == [("2020-09-09", "kept", 7)]
+    columns = ["topic", "partition", "offset", "value", "reason"]
+    as_text = lambda df: sorted(str(tuple(r)) for r in df.select(*columns).collect())
+    assert as_text(J.rejects_table(spark, root)) == as_text(quarantine_bad_records(spark, sf0001))
