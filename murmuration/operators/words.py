@@ -82,6 +82,30 @@ def top_words_per_day(counts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def rising_words(counts: DataFrame, k: int = 20, days: int = 7) -> DataFrame:
+    """For each day the ``k`` words whose share of all words grew most against the ``days`` calendar days before it.
+
+    ``counts`` has one row per (date, word). A day without any words in its previous
+    period is left out; days missing within the period add nothing. Growth is compared
+    exactly: on one day all shares have the same denominators, so the numerators
+    ``count * previous total - previous count * total`` decide, then the word.
+    """
+    rows = counts.withColumn("day", F.unix_date(F.to_date("date")))
+    before = Window.partitionBy("word").orderBy("day").rangeBetween(-days, -1)
+    rows = rows.withColumn("previousCount", F.coalesce(F.sum("count").over(before), F.lit(0)))
+    totals = rows.groupBy("day").agg(F.sum("count").alias("total"))
+    later = F.explode(F.sequence(F.col("day") + 1, F.col("day") + days)).alias("day")
+    previous = totals.select("total", later).groupBy("day").agg(F.sum("total").alias("previousTotal"))
+    exact = lambda c: F.col(c).cast("decimal(18, 0)")
+    growth = exact("count") * exact("previousTotal") - exact("previousCount") * exact("total")
+    ranked = rows.join(totals, "day").join(previous, "day").where("previousTotal > 0").withColumn("growth", growth)
+    place = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("growth"), "word"))
+    return ranked.withColumn("rank", place).where(F.col("rank") <= k).select(
+        "date", "rank", "word", "count", "previousCount",
+        (F.col("count") / F.col("total")).alias("share"), (F.col("previousCount") / F.col("previousTotal")).alias("previousShare"),
+    )
+
+
 def term_trend(counts: DataFrame, terms: Iterable[str]) -> DataFrame:
     """``(date, term, count)`` for every counted date and every term, 0 where absent.
 

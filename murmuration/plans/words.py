@@ -119,6 +119,13 @@ def top_words_per_day(spark: SparkSession, tables_dir: str, k: int = 20, stored_
     return W.top_words_per_day(W.remove_stop_words(counts, read_table(spark, tables_dir, "stop_words")), k)
 
 
+def rising_words_report(spark: SparkSession, tables_dir: str, k: int = 20, days: int = 7, stored_counts: DataFrame | None = None) -> DataFrame:
+    """The words of each day whose use grew most against the week before; ``stored_counts`` as in ``top_words_report``."""
+    register_word_count_view(stored_counts if stored_counts is not None else tracked_word_counts(spark, tables_dir))
+    counts = spark.table(WORD_COUNT_VIEW).withColumnRenamed("wordcount", "count")
+    return W.rising_words(W.remove_stop_words(counts, read_table(spark, tables_dir, "stop_words")), k, days)
+
+
 # Reference SQL (DuckDB dialect) for tests; see DECODED_TWEETS_SQL.
 _WORDS_CTE = """,
 words AS (
@@ -176,6 +183,19 @@ SELECT date, CAST(rank AS INTEGER) AS rank, word, count FROM (
   FROM tracked_daily WHERE word NOT IN (SELECT word FROM stop)) WHERE rank <= 20
 """
 
+RISING_WORDS_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """,
+used AS (SELECT CAST(date AS DATE) AS day, word, count FROM tracked_daily WHERE word NOT IN (SELECT word FROM stop)),
+totals AS (SELECT day, sum(count) AS total FROM used GROUP BY day),
+days AS (SELECT a.day, a.total, (SELECT sum(b.total) FROM totals b WHERE b.day BETWEEN a.day - 7 AND a.day - 1) AS earlier FROM totals a),
+grown AS (
+  SELECT u.day, u.word, u.count, d.total, d.earlier,
+         coalesce((SELECT sum(p.count) FROM used p WHERE p.word = u.word AND p.day BETWEEN u.day - 7 AND u.day - 1), 0) AS previous
+  FROM used u JOIN days d USING (day) WHERE d.earlier > 0)
+SELECT strftime(day, '%Y-%m-%d') AS date, CAST(rank AS INTEGER) AS rank, word, count, CAST(previous AS BIGINT) AS previousCount,
+       count / total AS share, previous / earlier AS previousShare FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY count * earlier - previous * total DESC, word) AS rank FROM grown) WHERE rank <= 20
+"""
+
 TERM_TREND_SQL = DECODED_TWEETS_SQL + _WORDS_CTE + """
 SELECT d.date, t.term, CAST(coalesce(c.count, 0) AS BIGINT) AS count
 FROM (SELECT DISTINCT date FROM daily) d

@@ -28,6 +28,7 @@ CASES = {
     "top_words": (WP.top_words, WP.TOP_WORDS_SQL),
     "top_words_report": (WP.top_words_report, WP.TOP_WORDS_REPORT_SQL),
     "top_words_per_day": (WP.top_words_per_day, WP.TOP_WORDS_PER_DAY_SQL),
+    "rising_words": (WP.rising_words_report, WP.RISING_WORDS_SQL),
     "term_trend": (WP.term_trend, WP.TERM_TREND_SQL),
     "score": (SP.score_sentiment, SP.SCORE_SENTIMENT_SQL),
     "detail": (SP.sentiment_detail, SP.SENTIMENT_DETAIL_SQL),
