@@ -1,12 +1,8 @@
-"""Learned models trained on the hosted service's stored results.
+"""Sentiment labels learned from the hosted service's stored results.
 
 The sentiment classifier is a Spark ML pipeline: the text's lexicon hit
 counts and hashed TF-IDF of its tokens feed a multinomial logistic
 regression. Training, evaluation and labelling are distributed Spark jobs.
-
-The entity tagger learns a gazetteer from the stored entity rows: each
-cleaned spelling the service reported gets its most frequent type and its
-mean score, and the learned entries are matched like any gazetteer.
 """
 
 from __future__ import annotations
@@ -54,25 +50,3 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     scored = model.transform(rows.withColumn("label", F.lit(names[0])))
     to_name = IndexToString(inputCol="prediction", outputCol="predictedSentiment", labels=names)
     return to_name.transform(scored)
-
-
-def learned_gazetteer(entity_rows: DataFrame, min_mentions: int = 1) -> DataFrame:
-    """``surface, entity_type, score`` learned from stored entity rows.
-
-    Spellings are compared without a leading ``#`` or ``@`` and case; a
-    spelling takes its most frequent type (ties by name) and its mean score.
-    """
-    cleaned = entity_rows.select(
-        F.trim(F.regexp_replace(F.col("Entity"), "^[#@]", "")).alias("surface"),
-        F.col("Type").alias("entity_type"),
-        F.col("Score").alias("score"),
-    ).filter(F.col("surface").isNotNull() & (F.col("surface") != "") & F.col("entity_type").isNotNull())
-    keyed = cleaned.withColumn("_k", F.lower("surface"))
-    per_type = keyed.groupBy("_k", "entity_type").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("score"), F.min("surface").alias("surface")
-    )
-    best = per_type.groupBy("_k").agg(
-        F.max_by(F.struct("surface", "entity_type", "score"), F.struct("n", F.col("entity_type"))).alias("b"),
-        F.sum("n").alias("mentions"),
-    )
-    return best.filter(F.col("mentions") >= min_mentions).select("b.surface", "b.entity_type", "b.score")
