@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from murmuration.llm.text_arrays import mix
 from murmuration.llm.word_runs import Words, distinct, words_of
-from murmuration.llm.workspace import stored
+from murmuration.llm.workspace import marked, marks, stored
 
 LONGEST = 4
 LEAST_COUNT = 30
@@ -41,7 +41,6 @@ GROUP_SUFFIXES = 1 << 20
 MOST_SLOTS = 1 << 22
 PACKED_SUFFIXES = 1 << 20
 SHORT_NUMBERS = 1 << 16
-FILTER_BITS = 1 << 26
 
 _BREAKS = np.zeros(256, bool)
 _BREAKS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -82,9 +81,7 @@ class Numbering:
     bits: np.ndarray
 
     def of(self, keys: np.ndarray) -> np.ndarray:
-        at = (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64)
-        frequent = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1
-        numbers = np.where(frequent == 1, keys, np.uint64(0))
+        numbers = np.where(marked(self.bits, keys), keys, np.uint64(0))
         if len(self.common):
             place = np.minimum(np.searchsorted(self.common, keys), len(self.common) - 1)
             known = self.common[place] == keys
@@ -93,16 +90,10 @@ class Numbering:
 
 
 def _numbering(frequent: DataFrame) -> Numbering:
-    """Numbers for the words of ``frequent``; the driver gets at most SHORT_NUMBERS words and FILTER_BITS bits."""
+    """Numbers for the words of ``frequent``; the driver gets at most SHORT_NUMBERS words and the marks."""
     top = frequent.orderBy(F.desc("n"), "key").select("key").limit(SHORT_NUMBERS - 1).toArrow()["key"].to_numpy().view(np.uint64)
     order = np.argsort(top)
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    bit = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1  # bitmaps count from 1
-    marked = frequent.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("map"))
-    for row in marked.toLocalIterator():
-        part = np.frombuffer(bytes(row.map), np.uint8)
-        bits[(row.bucket - 1) * len(part) : row.bucket * len(part)] = part
-    return Numbering(top[order], (order + 1).astype(np.uint64), bits)
+    return Numbering(top[order], (order + 1).astype(np.uint64), marks(frequent, "key"))
 
 
 def _suffixes(words: Words, keys: np.ndarray, numbering: Numbering) -> tuple[np.ndarray, np.ndarray]:

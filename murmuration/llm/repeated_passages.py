@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from murmuration.llm.text_arrays import Slice, byte_sums, mix, slices
-from murmuration.llm.workspace import document_key, stored
+from murmuration.llm.workspace import document_key, marked_rows, marks, stored
 
 LEAST_BYTES = 100
 ANCHOR_BYTES = 32
@@ -280,7 +280,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     # Equal rows fetch the same segments twice; none of them is earlier than the other.
     def texts_with(condition: Callable[[Column], Column]) -> DataFrame:
         some = wanted.withColumn("wanted", F.filter("wanted", lambda w: condition(w["group"]))).where(F.size("wanted") > 0)
-        return rows.join(some, ["key", "print"]).select("key", "text", "wanted")
+        bits = docs.sparkSession.sparkContext.broadcast(marks(some, "key"))
+        return rows.mapInArrow(marked_rows(bits, 0), rows.schema).join(some, ["key", "print"]).select("key", "text", "wanted")
 
     fetched = texts_with(lambda group: group >= 0).mapInArrow(_fetch, "group int, key long, place long, bytes binary")
     edges = fetched.groupBy("group").applyInArrow(_repeats(least), "key long, print long, begin long, end long")
@@ -312,6 +313,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _without_spans(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns[2:], pa.nulls(batch.num_rows)], names=["doc_id", "text", "spans"])
+
+
 def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", least: int = LEAST_BYTES) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row: sizes, and the bytes that remain.
 
@@ -322,13 +327,17 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     spans = stored(repeated_spans(docs, text, doc_id, least), "spans")
     content = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(
-        F.col(doc_id).cast("long").alias("doc_id"),
-        content.alias("text"),
         document_key(F.col(doc_id), F.col(text)).alias("key"),
         F.xxhash64(content).bitwiseAND(F.lit(0xFFFFFFFF)).alias("print"),
+        F.col(doc_id).cast("long").alias("doc_id"),
+        content.alias("text"),
     )
-    joined = rows.join(spans, ["key", "print"], "left").select("doc_id", "text", "spans")
-    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    bits = docs.sparkSession.sparkContext.broadcast(marks(spans, "key"))
+    joined = rows.mapInArrow(marked_rows(bits, 0), rows.schema).join(spans, ["key", "print"], "left")
+    cut = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    # Documents that keep everything need no join.
+    whole = rows.mapInArrow(lambda batches: _cut(map(_without_spans, marked_rows(bits, 0, False)(batches))), cut)
+    return joined.select("doc_id", "text", "spans").mapInArrow(_cut, cut).unionByName(whole)
 
 
 def passages_removed_from_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
