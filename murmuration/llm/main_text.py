@@ -91,11 +91,30 @@ class Element:
     ``above`` is the element around it, ``framed`` tells whether it holds a page's navigation or footer.
     """
 
-    __slots__ = ("above", "begin", "end", "framed", "outside", "path", "region", "tag")
+    __slots__ = ("above", "begin", "depth", "end", "framed", "mark", "outside", "region", "step", "tag")
 
-    def __init__(self, tag: str, path: str, outside: bool, region: Region, begin: int, above: Element | None = None):
-        self.above, self.framed = above, False
-        self.tag, self.path, self.outside, self.region, self.begin, self.end = tag, path, outside, region, begin, -1
+    def __init__(self, tag: str, step: str, outside: bool, region: Region, begin: int, above: Element | None = None):
+        self.above, self.framed, self.step = above, False, step
+        self.tag, self.outside, self.region, self.begin, self.end = tag, outside, region, begin, -1
+        self.depth = (above.depth if above else 0) + bool(step)
+        self.mark = hash((above.mark, step)) if above and step else above.mark if above else 0
+
+    @property
+    def path(self) -> str:
+        """The steps from the page down to this element. It is put together on demand: kept everywhere, paths of deep pages fill the memory."""
+        steps, at = [], self
+        while at:
+            steps.append(at.step)
+            at = at.above
+        return "".join(reversed(steps))
+
+
+def _mark_of(path: str) -> int:
+    """The mark that elements at this path carry."""
+    mark = 0
+    for step in path.split(">")[1:]:
+        mark = hash((mark, ">" + step))
+    return mark
 
 
 class PageReader(HTMLParser):
@@ -226,8 +245,9 @@ class PageReader(HTMLParser):
                     self.regions.append(region)
                 else:
                     outside = True
-        classes = ".".join(sorted(set(re.sub(r"\d+", "", named.get("class") or "").lower().split())))
-        element = Element(tag, f"{above.path}>{tag}{'.' + classes if classes else ''}" if tag in CONTAINERS else above.path, outside, region, len(self.blocks), above)
+        classes = ".".join(sorted(set(re.sub(r"[\d>]+", "", named.get("class") or "").lower().split())))
+        step = f">{tag}{'.' + classes if classes else ''}" if tag in CONTAINERS else ""
+        element = Element(tag, step, outside, region, len(self.blocks), above)
         if not above.outside and (tag in {"nav", "footer"} or tag == "header" and outside or words & FRAME) and not named_by & POSTS:
             for e in self.open:
                 e.framed = True
@@ -268,7 +288,7 @@ class PageReader(HTMLParser):
             return None
         most = max(score for score, _ in held)
         # Among containers that hold nearly as much, the innermost one has the least around the article.
-        return self._widened(max((x for x in held if x[0] >= 0.9 * most), key=lambda x: (x[1].path.count(">"), x[0]))[1])
+        return self._widened(max((x for x in held if x[0] >= 0.9 * most), key=lambda x: (x[1].depth, x[0]))[1])
 
     def _widened(self, chosen: Element) -> Element:
         """The widest container around the chosen one that adds blocks, but no frame of the page and no list of links."""
@@ -295,14 +315,20 @@ class PageReader(HTMLParser):
         """The text at the first of the paths that holds nearly as much prose as any of them.
 
         If the page's best container holds more than twice as much, it is taken instead.
+        Where it lies around those at the path, its other blocks belong to the article
+        too, unless they are mostly links.
         """
         best = self.best()
         chosen = [best] if best else []
-        found = [[c for c in self.containers if c.path == path and c.end > c.begin] for path in paths or ()]
+        marks = [_mark_of(path) for path in paths or ()]
+        found = [[c for c in self.containers if c.mark == mark and c.end > c.begin] for mark in marks]
         scores = [self.held(*containers) for containers in found]
         most = max(scores, default=0)
         if any(found) and 2 * most >= self.held(*chosen):
             chosen = next(containers for containers, score in zip(found, scores, strict=True) if containers and score >= 0.9 * most)
+            if best and all(best.begin <= c.begin and c.end <= best.end for c in chosen):
+                within = {i for c in chosen for i in range(c.begin, c.end)}
+                return "\n\n".join(self.blocks[i] for i in range(best.begin, best.end) if i in within or 2 * self.linked[i] <= len(self.blocks[i]))
         out: list[str] = []
         done = 0
         for c in chosen:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -82,3 +83,23 @@ def test_nearest_neighbours_reach_most_true_ones(spark):
         right += len(set(near) & set(np.lexsort((np.arange(1500), -scores))[:10].tolist()))
     assert right >= 0.9 * 10 * len(found)
     assert nearest.nearest(data.limit(0), F.lit(True)).count() == 0
+
+
+def test_an_article_in_two_containers_comes_back_whole_on_a_host_with_another_template(spark):
+    prose = lambda n, part: "".join(f"<p>Paragraph {part}{i} of an article with enough prose to count as such.</p>" for i in range(n))
+    usual = f"<body><div class=wrap><div class=post><div class=body>{prose(6, 'a')}</div></div></div></body>"
+    split = usual.replace("</div></div></div>", f"</div><div class=more>{prose(4, 'b')}</div></div></div>")
+    linked = split.replace("</div></div></div>", "</div><ul><li><a href=x>Something else to read</a></li></ul></div></div>")
+    pages = [(i, "http://example.org/x", usual) for i in range(40)] + [(48, "http://example.org/y", split), (49, "http://example.org/z", linked)]
+    found = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
+    assert found[0].count("Paragraph") == 6
+    assert found[48].count("Paragraph") == found[49].count("Paragraph") == 10
+    assert "else to read" not in found[49]
+
+
+def test_deeply_nested_pages_stay_small():
+    tracemalloc.start()
+    reader = main_text.PageReader("<div class=abc>" * 30_000 + "<p>Some prose at the bottom of it all.</p>")
+    assert reader.at([reader.best().path]) == "Some prose at the bottom of it all."
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
