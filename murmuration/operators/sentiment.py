@@ -25,6 +25,7 @@ from murmuration.functions.text import tokenize
 from murmuration.functions.time import HOUR_FORMAT, SECOND_FORMAT, parse_created_at, parse_stored_date, render
 from murmuration.operators.filters import more_followers_than, sampled
 from murmuration.schemas import POSITION, SCORES
+from murmuration.session import materialized
 
 Scorer = Callable[[DataFrame], DataFrame]
 OUTPUTS = [*SCORES, "overallSentiment"]
@@ -87,14 +88,13 @@ def lexicon_scorer(positive: Iterable[str], negative: Iterable[str]) -> Scorer:
 
 
 def scorer_from_lexicon(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Scorer:
-    """Load a lexicon table into an inline scorer after checking its size."""
+    """A scorer for a lexicon table of any size: set membership up to ``max_terms`` terms, a join beyond.
+
+    The join serves batches; a stream needs a lexicon that fits inline.
+    """
     terms = lexicon_terms(lexicon)
-    n_terms = terms.count()
-    if n_terms > max_terms:
-        raise ValueError(
-            f"lexicon has {n_terms} terms, above the inline limit {max_terms}; "
-            "use score_with_lexicon_join"
-        )
+    if terms.limit(max_terms + 1).count() > max_terms:
+        return lambda rows: score_with_lexicon_join(materialized(rows, "texts"), lexicon)
     rows = terms.collect()
     return lexicon_scorer(
         [r.term for r in rows if r.polarity == "positive"],

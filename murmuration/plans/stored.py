@@ -115,17 +115,12 @@ def sentiment_by_follower_band(spark: SparkSession, tables_dir: str) -> DataFram
 def sentiment_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rows grouped by the author location the feed gives for each tweet id.
 
-    Each tweet id carries one location, so the feed is first reduced to one row
-    per id (an aggregate that combines map-side), then joined to the stored rows.
+    The feed is first reduced to the stored tweets, and these to one location per
+    id, so only they are shuffled and every stored row counts once.
     """
-    stored = read_table(spark, tables_dir, "detail_store")
-    locations = (
-        tweets(spark, tables_dir, "id", "location")
-        .filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max("location").alias("location"))
-    )
-    joined = stored.join(locations, stored["tweetID"] == locations["id"], "left")
+    stored = read_table(spark, tables_dir, "detail_store").withColumnRenamed("tweetID", "id")
+    places = tweets(spark, tables_dir, "id", "location").join(stored.select("id"), "id", "left_semi")
+    joined = stored.join(places.groupBy("id").agg(F.max("location").alias("location")), "id", "left")
     return R.label_counts_and_means(joined, F.col("location"), "location")
 
 

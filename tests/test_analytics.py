@@ -93,3 +93,28 @@ def test_learned_labels_beat_majority(spark, sf001):
     lines = [line for f in glob(f"{folder}/metrics/*.json") for line in open(f).read().splitlines() if line]
     metrics = json.loads(json.loads(lines[0])["metrics"])
     assert metrics["accuracy"] >= metrics["majority_share"] + 0.05
+
+
+def test_stored_sentiment_by_location_equals_a_plain_join(spark, sf001):
+    from murmuration.plans.stored import sentiment_by_location
+    from murmuration.plans.tweets import tweets
+
+    places = {r.id: r.location for r in tweets(spark, sf001, "id", "location").orderBy(F.col("location").asc_nulls_first()).collect()}
+    stored = spark.read.parquet(f"{sf001}/detail_store.parquet").collect()
+    want = {}
+    for r in stored:
+        want.setdefault(places.get(r.tweetID), []).append(r.Positive)
+    found = {r.location: (r.rows, r.averagePositive) for r in sentiment_by_location(spark, sf001).collect()}
+    assert found.keys() == want.keys()
+    assert all(found[k][0] == len(v) and abs(found[k][1] - sum(v) / len(v)) < 1e-9 for k, v in want.items())
+
+
+def test_lexicons_of_any_size_score_alike(spark, sf0001, monkeypatch):
+    from murmuration.operators.sentiment import scorer_from_lexicon
+    from murmuration.plans.tweets import tweets
+
+    lexicon = spark.read.parquet(f"{sf0001}/sentiment_lexicon.parquet")
+    texts = tweets(spark, sf0001, "text")
+    inline, joined = (scorer_from_lexicon(lexicon, most)(texts) for most in (1000, 3))
+    rows = lambda df: sorted(str(tuple(r)) for r in df.collect())
+    assert rows(inline) == rows(joined)
