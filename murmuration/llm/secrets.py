@@ -4,7 +4,9 @@ Strong patterns (a secret assigned to a telling name, an access key, a long hex
 run) are reported wherever they occur. Weak parts are not: a user name, a short
 password or an endpoint alone leaks nothing. They are reported only when
 complementary parts stand in the same paragraph or block of settings, which ends
-at a blank line, however long the parts are and whatever stands between them.
+at a blank line, however long the parts are and whatever stands between them. Each
+secret is linked with the nearest user name and the nearest endpoint there, by the
+gap between their intervals, so that other names and links stay.
 
 Regular expressions give matches without positions, so a text is also split at
 the matches: the running sum of gap and match lengths is where each match lies.
@@ -52,10 +54,10 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """All columns of ``docs`` but the text, with ``secrets``: (kind, start, end, strong) in text order.
 
     Positions count code points, ends are exclusive. Strong kinds are ``assign``,
-    ``access`` and ``hex``. A weak ``identifier`` needs a secret in its
-    paragraph, a weak ``part`` (a short secret) needs an identifier or an
-    endpoint there, and an ``endpoint`` needs a secret and an identifier. Strong finds count as such complements. A null or empty text
-    has an empty array; repeated rows are scanned each for itself.
+    ``access`` and ``hex``. A weak ``part`` (a short secret) needs an identifier or an
+    endpoint in its paragraph. A weak ``identifier`` must be the nearest one to a secret
+    there, and so must an ``endpoint``, which also needs an identifier. Strong finds
+    count as such complements. A null or empty text has an empty array; repeated rows are scanned each for itself.
     """
     content = F.col(text)
     weak = [_matches(content, *kind) for kind in WEAK]
@@ -77,16 +79,40 @@ def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = rows.withColumn("paragraph", paragraph)
     together = Window.partitionBy("__row", "paragraph")
 
+    before = together.orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    after = together.orderBy("start").rowsBetween(1, Window.unboundedFollowing)
+
     def beside(*kinds: str) -> Column:
         return F.count(F.when(F.col("kind").isin(*kinds), 1)).over(together) > 0
 
-    secret, identifier, endpoint = beside("assign", "hex", "part"), beside("access", "identifier"), beside("endpoint")
+    def looks_back(*kinds: str) -> Column:
+        """For a secret: whether the nearest of these parts ends before it (true) or begins behind it (false); null without any."""
+        one = F.col("kind").isin(*kinds)
+        gap_before = F.col("start") - F.max(F.when(one, F.col("end"))).over(before)
+        gap_after = F.min(F.when(one, F.col("start"))).over(after) - F.col("end")
+        nearest = F.when(gap_after.isNull() | (gap_before <= gap_after), gap_before.isNotNull()).otherwise(F.lit(False))
+        return F.when(is_secret & (gap_before.isNotNull() | gap_after.isNotNull()), nearest)
+
+    def chosen(looks: str, *kinds: str) -> Column:
+        """Whether a secret has this part as its nearest one. If any has, so has the first behind it or the last before it."""
+        alike = F.when(F.col("kind").isin(*kinds), F.col("start"))
+        secret = F.when(is_secret, F.col("start"))
+        none_between = F.coalesce(F.min(alike).over(after) > F.min(secret).over(after), F.lit(True))
+        by_next = none_between & F.first(looks, ignorenulls=True).over(after)
+        none_between = F.coalesce(F.max(alike).over(before) < F.max(secret).over(before), F.lit(True))
+        by_last = none_between & ~F.last(looks, ignorenulls=True).over(before)
+        return F.coalesce(by_next, F.lit(False)) | F.coalesce(by_last, F.lit(False))
+
     kind = F.col("kind")
+    is_secret = kind.isin("assign", "hex", "part")
+    names = ("access", "identifier")
+    rows = rows.withColumns({"__to_name": looks_back(*names), "__to_place": looks_back("endpoint")})
+    identifier, endpoint = beside(*names), beside("endpoint")
     reported = (
         kind.isin("assign", "access", "hex")
-        | ((kind == "identifier") & secret)
+        | ((kind == "identifier") & chosen("__to_name", *names))
         | ((kind == "part") & (identifier | endpoint))
-        | ((kind == "endpoint") & secret & identifier)
+        | ((kind == "endpoint") & identifier & chosen("__to_place", "endpoint"))
     )
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), kind).cast("int")
     span = F.struct(F.col("start"), rank.alias("rank"), F.col("end"), kind.alias("kind"))
