@@ -278,10 +278,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     wanted = stored(mixed.join(common, "anchor", "left").groupBy("key", place_print).agg(F.collect_list(wanted).alias("wanted")), "edges")
 
     # Equal rows fetch the same segments twice; none of them is earlier than the other.
+    bits = docs.sparkSession.sparkContext.broadcast(marks(wanted, "key"))
+    edged = rows.mapInArrow(marked_rows(bits, 0), rows.schema).join(wanted, ["key", "print"])
+    edged = stored(edged.select("key", "text", "wanted"), "edge-texts")
+
     def texts_with(condition: Callable[[Column], Column]) -> DataFrame:
-        some = wanted.withColumn("wanted", F.filter("wanted", lambda w: condition(w["group"]))).where(F.size("wanted") > 0)
-        bits = docs.sparkSession.sparkContext.broadcast(marks(some, "key"))
-        return rows.mapInArrow(marked_rows(bits, 0), rows.schema).join(some, ["key", "print"]).select("key", "text", "wanted")
+        return edged.withColumn("wanted", F.filter("wanted", lambda w: condition(w["group"]))).where(F.size("wanted") > 0)
 
     fetched = texts_with(lambda group: group >= 0).mapInArrow(_fetch, "group int, key long, place long, bytes binary")
     edges = fetched.groupBy("group").applyInArrow(_repeats(least), "key long, print long, begin long, end long")
