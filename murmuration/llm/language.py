@@ -1,8 +1,8 @@
 """Language identification: multinomial naive Bayes over hashed character n-grams.
 
-Tasks count the n-grams of a bounded sample of labelled texts and Spark adds the
-counts up. The resulting matrix of log probabilities (n-gram bucket by language)
-is broadcast, and each task scores its texts as sparse rows of that matrix.
+Tasks count the n-grams of all labelled texts and Spark adds the counts up. The
+resulting matrix of log probabilities (n-gram bucket by language) is broadcast, and
+each task scores its texts as sparse rows of that matrix.
 
 Some language always scores best, even for a text in none of them. A model can
 therefore learn from further labelled texts how well each language fits its own
@@ -20,11 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm.workspace import HELD_OUT_FOLD, bounded_share, fold_of
+from murmuration.llm.workspace import HELD_OUT_FOLD, fold_of
 
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
-TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 PIECE_CHARS = 1 << 16
 # How far from its own texts towards those of other languages a language still recognises a text.
@@ -204,16 +203,15 @@ def predict(spark: SparkSession, docs: DataFrame, model: LanguageModel, text: st
     return docs.mapInArrow(score, f"{fields}, lang_pred string, lang_score double")
 
 
-def train_on_documents(docs: DataFrame, most: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit on about ``most`` labelled documents outside the held-out fold."""
-    labelled = docs.where(F.col("lang").isNotNull() & (fold_of(F.col("doc_id")) != HELD_OUT_FOLD))
-    return train(bounded_share(labelled.select("doc_id", "text", "lang"), "doc_id", most))
+def train_on_documents(docs: DataFrame) -> LanguageModel:
+    """Fit on every labelled document outside the held-out fold."""
+    return train(docs.where(fold_of(F.col("doc_id")) != HELD_OUT_FOLD))
 
 
-def recognise_on_documents(spark: SparkSession, docs: DataFrame, most: int = TRAINING_ROWS) -> LanguageModel:
-    """Fit as ``train_on_documents`` does, and learn each language's least fit from the held-out fold."""
+def recognise_on_documents(spark: SparkSession, docs: DataFrame) -> LanguageModel:
+    """Fit as ``train_on_documents`` does, and learn each language's least fit from the whole held-out fold."""
     held_out = docs.where(F.col("lang").isNotNull() & (fold_of(F.col("doc_id")) == HELD_OUT_FOLD))
-    return with_least_fit(spark, train_on_documents(docs, most), bounded_share(held_out.select("doc_id", "text", "lang"), "doc_id", most // 4))
+    return with_least_fit(spark, train_on_documents(docs), held_out)
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

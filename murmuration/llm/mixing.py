@@ -20,10 +20,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm.workspace import bounded_share, document_key, stored
+from murmuration.llm.workspace import document_key, stored
 
 WORD_BUCKETS = 1 << 14
-TRAINING_ROWS = 20_000
 TEMPERATURE = 4.0
 MOST_STEPS = 40
 TOLERANCE = 1e-6
@@ -41,12 +40,11 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, text: str = "text", doc_
     """Domain names, log priors, and a table of each word bucket's log probability by domain.
 
     ``labelled`` has ``doc_id`` and ``domain``; rows with a null in either are
-    left out and a document with several domains counts for each. At most about
-    ``TRAINING_ROWS`` labelled rows are read.
+    left out and a document with several domains counts for each.
     """
-    known = bounded_share(labelled.select(F.col("doc_id").alias("__id"), "domain").dropna().distinct(), "__id", TRAINING_ROWS)
+    known = labelled.select(F.col("doc_id").alias("__id"), "domain").dropna().distinct()
     rows = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(known, "__id")
-    counts = stored(_words(rows, "text", "domain", "__id").groupBy("domain", "bucket").agg(F.count("*").alias("n")), "domain-words")
+    counts = stored(_words(rows, "text", "domain").groupBy("domain", "bucket").agg(F.count("*").alias("n")), "domain-words")
     sizes = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains = sorted(sizes)
     if not domains:

@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm.text_arrays import Slice, shingle_sets, slices, word_hashes
-from murmuration.llm.workspace import HELD_OUT_FOLD, bounded_share, fold_of, stored
+from murmuration.llm.workspace import HELD_OUT_FOLD, fold_of, stored
 
 FEATURES = 200
 WIDTH = 3.0
 RIDGE = 1e-3
-TRAINING_ROWS = 40_000
 CALIBRATION_FOLD = 3
 BINS = 1_000
 THRESHOLD = 0.7
@@ -181,7 +180,7 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality IS NOT NULL").select("doc_id", "quality")
     measured = stored(document_statistics(docs, "text", "doc_id"), "statistics")
     fold = fold_of(F.col("doc_id"))
-    known = bounded_share(labels.where(fold != HELD_OUT_FOLD), "doc_id", TRAINING_ROWS)
+    known = labels.where(fold != HELD_OUT_FOLD)
     labelled = measured.join(known, "doc_id").select("stats", F.col("quality").alias("label"), (fold == CALIBRATION_FOLD).alias("calibrates"))
     scored = score(measured, train(stored(labelled, "labelled")))
     return scored.select("doc_id", (fold == HELD_OUT_FOLD).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

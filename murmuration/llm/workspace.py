@@ -39,14 +39,6 @@ def fold_of(doc_id: Column) -> Column:
 HELD_OUT_FOLD = 2
 
 
-def bounded_share(df: DataFrame, doc_id: str, most: int) -> DataFrame:
-    """About ``most`` rows of ``df`` (all, if fewer), chosen by a hash of their ids."""
-    rows = df.count()
-    if rows <= most:
-        return df
-    return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1_000_003)) < int(1_000_003 * most / rows))
-
-
 MARK_BITS = 1 << 26
 
 
