@@ -7,10 +7,12 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from murmuration.operators import influence
 from murmuration.operators.entities import detect_entities, gazetteer_detector
 from murmuration.operators.influence import FOLLOW, repost_influence
 from murmuration.operators.names import known_names, tag_names
 from murmuration.plans.tweets import retweet_influence
+from murmuration.session import materialized
 
 TWEETS = "topic string, partition int, offset long, text string"
 
@@ -84,6 +86,19 @@ def test_influence_equals_a_dense_solution(spark):
     assert repost_influence(spark.createDataFrame([], "by long, of long")).count() == 0
 
 
+def test_no_step_of_influence_sends_authors_through_the_driver(spark, monkeypatch):
+    plans = []
+
+    def written(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialized(df, name)
+
+    monkeypatch.setattr(influence, "materialized", written)
+    found = repost_influence(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "by long, of long"))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_retweeted_authors_of_the_feed(spark, sf0001):
     found = retweet_influence(spark, sf0001)
     assert found.columns == ["user_id", "retweets", "retweeters", "influence"]
