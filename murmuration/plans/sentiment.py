@@ -69,22 +69,27 @@ def sentiment_detail(spark: SparkSession, tables_dir: str, min_followers: int =
     return S.detail_rows(scored_sample(spark, tables_dir, min_followers, n, seed))
 
 
+def tracked_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tweets that both jobs admit: in a tracked language and with a tracked term."""
+    return tweets(spark, tables_dir, *DETAIL_FIELDS, "lang").filter(tracked(F.col("lang"), F.col("text")))
+
+
 def job_scored_sample(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000,
-                      seed: int = 42) -> DataFrame:
-    """The sentiment job's choice in one batch: tracked English tweets first, then
-    well-followed authors and the sample, scored once."""
+                      seed: int = 42, admitted: DataFrame | None = None) -> DataFrame:
+    """The sentiment job's choice in one batch: tracked English tweets first (``admitted``,
+    if the caller has them), then well-followed authors and the sample, scored once."""
     require_int("min_followers", min_followers)
     require_int("N", n, minimum=1)
-    t = tweets(spark, tables_dir, *DETAIL_FIELDS, "lang")
-    admitted = t.filter(tracked(F.col("lang"), F.col("text")))
+    if admitted is None:
+        admitted = tracked_tweets(spark, tables_dir)
     chosen = S.select_for_scoring(admitted, min_followers, n, seed)
     return S.score_tweets(chosen, lexicon_scorer(spark, tables_dir))
 
 
 def job_detail_rows(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000,
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, admitted: DataFrame | None = None) -> DataFrame:
     """The detail table the sentiment job keeps, computed in one batch."""
-    return S.detail_rows(job_scored_sample(spark, tables_dir, min_followers, n, seed))
+    return S.detail_rows(job_scored_sample(spark, tables_dir, min_followers, n, seed, admitted))
 
 
 def sentiment_with_entities(spark: SparkSession, tables_dir: str, min_followers: int = 1000, n: int = 1000,

@@ -9,20 +9,24 @@ from murmuration.functions.envelope import decode_envelope as decode_messages
 from murmuration.functions.envelope import encode_envelope as encode_rows
 from murmuration.operators.entities import entity_rows
 from murmuration.operators.sentiment import detail_hour, hourly_label_counts
-from murmuration.plans.sentiment import gazetteer_detector, job_detail_rows
-from murmuration.plans.words import tracked_word_counts
+from murmuration.plans.sentiment import gazetteer_detector, job_detail_rows, tracked_tweets
+from murmuration.plans.words import count_tracked_words
 from murmuration.schemas import STORED_KEY
-from murmuration.session import scratch_dir
+from murmuration.session import materialized, scratch_dir
 from murmuration.sinks import topics as T
 from murmuration.sources.jdbc import read_in_ranges
 from murmuration.sources.tables import read_table, table_path
 
 
 def output_messages(spark: SparkSession, tables_dir: str, n: int = 1000) -> dict[str, DataFrame]:
-    """The outputs of the word-count and sentiment jobs as ``(topic, key, value)`` messages, by topic."""
-    detail = job_detail_rows(spark, tables_dir, n=n)
+    """The outputs of the word-count and sentiment jobs as ``(topic, key, value)`` messages, by topic.
+
+    The feed is decoded once and the sample scored once, for all outputs.
+    """
+    admitted = materialized(tracked_tweets(spark, tables_dir), "tracked-tweets")
+    detail = materialized(job_detail_rows(spark, tables_dir, n=n, admitted=admitted), "detail-rows")
     outputs = {
-        T.WORD_COUNT_TOPIC: tracked_word_counts(spark, tables_dir),
+        T.WORD_COUNT_TOPIC: count_tracked_words(admitted),
         T.DETAIL_TOPIC: detail,
         T.ENTITY_TOPIC: entity_rows(detail, gazetteer_detector(spark, tables_dir)),
         T.LABEL_COUNT_TOPIC: hourly_label_counts(detail, detail_hour(F.col("date"))),

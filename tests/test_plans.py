@@ -5,6 +5,7 @@ from __future__ import annotations
 from murmuration.plans import sentiment as SP
 from murmuration.plans import stored as ST
 from murmuration.plans import words as WP
+from murmuration.plans.wire import output_messages
 
 
 def plan_of(df) -> str:
@@ -42,3 +43,9 @@ def test_sentiment_by_verified_counts_every_stored_row_once(spark, sf001):
     assert sum(r["rows"] for r in rows) == read_table(spark, sf001, "detail_store").count()
     assert all(r["rows"] == r.positive + r.negative + r.neutral + r.mixed for r in rows)
     assert {True, False} <= {r.verified for r in rows}
+
+
+def test_output_messages_share_one_decoding_of_the_feed(spark, sf0001):
+    messages = output_messages(spark, sf0001, n=1)
+    assert len(messages) == 4 and all(m.count() for m in messages.values())
+    assert not [f for m in messages.values() for f in m.inputFiles() if "tweet_feed" in f]
