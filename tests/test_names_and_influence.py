@@ -94,7 +94,7 @@ def test_no_step_of_influence_sends_authors_through_the_driver(spark, monkeypatc
         return materialized(df, name)
 
     monkeypatch.setattr(influence, "materialized", written)
-    found = repost_influence(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "by long, of long"))
+    found = repost_influence(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (4, 1)], "by long, of long"), tolerance=0.1)
     plans.append(found._jdf.queryExecution().executedPlan().toString())
     assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
 
