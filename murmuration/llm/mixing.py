@@ -28,12 +28,14 @@ MOST_STEPS = 40
 TOLERANCE = 1e-6
 
 
-def _words(docs: DataFrame, text: str, *keep: Column) -> DataFrame:
-    """One row per word with its bucket; a document without words keeps one row without a bucket."""
-    plain = F.translate(F.lower(text), "\t\n\x0b\x0c\r", "     ")
-    words = docs.select(*keep, F.explode_outer(F.split(plain, " ")).alias("word"))
-    full = F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(WORD_BUCKETS)).cast("int"))
-    return words.select(*[c for c in words.columns if c != "word"], full.alias("bucket"))
+def _words(text: str) -> Column:
+    """All words of a text, in lower case; null for a null text."""
+    return F.array_remove(F.split(F.lower(text), r"[\t-\r ]+"), "")
+
+
+def _bucket(word: Column) -> Column:
+    """The word's bucket in two bytes; null for no word."""
+    return F.when(word.isNotNull(), F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("short"))
 
 
 def learn_domains(docs: DataFrame, labelled: DataFrame, text: str = "text", doc_id: str = "doc_id") -> tuple[list[str], list[float], DataFrame]:
@@ -43,8 +45,11 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, text: str = "text", doc_
     left out and a document with several domains counts for each.
     """
     known = labelled.select(F.col("doc_id").alias("__id"), "domain").dropna().distinct()
-    rows = docs.select(F.col(doc_id).alias("__id"), F.col(text).alias("text")).join(known, "__id")
-    counts = stored(_words(rows, "text", "domain").groupBy("domain", "bucket").agg(F.count("*").alias("n")), "domain-words")
+    # Labels grow with the corpus, so both sides are shuffled, and documents move as buckets instead of text.
+    rows = docs.select(F.col(doc_id).alias("__id"), F.transform(_words(text), _bucket).alias("buckets")).join(known.hint("merge"), "__id")
+    # A plain explode would first filter documents by their number of words, and so hash every text twice.
+    words = rows.select("domain", F.explode_outer("buckets").alias("bucket"))
+    counts = stored(words.groupBy("domain", "bucket").agg(F.count("*").alias("n")), "domain-words")
     sizes = {r.domain: r.n for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     domains = sorted(sizes)
     if not domains:
@@ -68,9 +73,9 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, text: str = "text",
     """
     domains, priors, model = learn_domains(docs, labelled, text, doc_id)
     key = document_key(F.col(doc_id), F.col(text)).alias("key")
-    words = _words(docs, text, key, F.col(doc_id).cast("long").alias("id"))
+    words = docs.select(key, F.col(doc_id).cast("long").alias("id"), F.explode_outer(_words(text)).alias("word"))
     # The model has a fixed number of rows, whatever the corpus.
-    scored = words.join(F.broadcast(model), "bucket", "left").groupBy("key").agg(
+    scored = words.select("key", "id", _bucket(F.col("word")).alias("bucket")).join(F.broadcast(model), "bucket", "left").groupBy("key").agg(
         F.first("id").alias("id"), F.count("bucket").alias("tokens"), *[F.coalesce(F.sum(f"w{i}"), F.lit(0.0)).alias(f"w{i}") for i in range(len(domains))]
     )
     logits = [F.col(f"w{i}") / TEMPERATURE + prior for i, prior in enumerate(priors)]
