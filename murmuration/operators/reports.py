rolling_sentiment: running sums per hour instead of a sliding window

Symptom: the rolling means of rolling_sentiment take ever more CPU per row as tweets get denser in time.
Evidence: the range frame of 3,600 seconds summed all seconds in reach anew for every second. With one row for each second of a day, rolling_means alone took 127 CPU seconds in a warm local session.
Fix: an hour back from t is the start of t's own hour bucket plus the end of the bucket before it. Both are running sums now, so each second is added once per bucket. Nothing is subtracted, so exact zeros stay zero; shuffles are the same in number.
Effect: at 1 GB of input CPU 841 -> 554 s, shuffle 0.20 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 115 -> 115 MB; at 6 GB of input CPU 4295 -> 2201 s, shuffle 1.11 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.60 GB, longest task 201 -> 77 s, peak JVM execution memory of a task 311 -> 311 MB; with hot keys, at 1 GB of input CPU 1001 -> 652 s, shuffle 0.20 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 115 -> 115 MB.

@@ -74,30 +74,37 @@ def rolling_means(rows: DataFrame, t_col: str = "t", window_seconds: int = 3600)
     """Adds ``averagePositive/Negative/Mixed/Neutral`` over rows with time in ``[t - w, t]``.
 
     Instead of one global ordered window (a single task), rows are reduced to
-    per-second sums and counts, each second is copied into its own
-    ``w``-second bucket and the next, and the range window runs per bucket over
-    at most ``2w`` seconds. The per-second means are joined back on ``t``.
-    Null scores are skipped and a mean of no values is null.
+    per-second sums and counts, and each second is copied into its own
+    ``w``-second bucket and the next. The last ``w`` seconds before ``t`` are then
+    the start of its own bucket up to ``t`` and the end of the bucket before, from
+    the same place on. Both are running sums, so each second is added once and
+    not once for every later second within reach. The per-second means are
+    joined back on ``t``. Null scores are skipped and a mean of no values is null.
     """
     per_second = rows.groupBy(t_col).agg(
         *[F.sum(c).alias(f"_s_{c}") for c in SCORES],
         *[F.count(c).alias(f"_n_{c}") for c in SCORES],
     )
-    bucket = F.floor(F.col(t_col) / window_seconds)
-    copies = per_second.withColumn("_home", bucket).select(
-        "*", F.explode(F.array(F.col("_home"), F.col("_home") + 1)).alias("_bucket")
+    home = F.floor(F.col(t_col) / window_seconds)
+    copies = per_second.withColumn("_home", home).select(
+        "*",
+        (F.col(t_col) - F.col("_home") * window_seconds).alias("_place"),
+        F.explode(F.array(F.col("_home"), F.col("_home") + 1)).alias("_bucket"),
     )
-    w = Window.partitionBy("_bucket").orderBy(F.col(t_col)).rangeBetween(-window_seconds, 0)
-    means = copies.select(
-        t_col, "_home", "_bucket",
-        *[
-            (F.sum(f"_s_{c}").over(w) / F.when(F.sum(f"_n_{c}").over(w) > 0, F.sum(f"_n_{c}").over(w))).alias(
-                f"average{c}"
-            )
-            for c in SCORES
-        ],
-    ).filter(F.col("_home") == F.col("_bucket"))
-    averages = means.select(t_col, *[f"average{c}" for c in ["Positive", "Negative", "Mixed", "Neutral"]])
+    own = F.col("_home") == F.col("_bucket")
+    bucket = Window.partitionBy("_bucket").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    up_to_place, from_place_on = bucket.orderBy("_place"), bucket.orderBy(F.desc("_place"))
+
+    def in_reach(column: str) -> Column:
+        same = F.sum(F.when(own, F.col(column))).over(up_to_place)
+        before = F.sum(F.when(~own, F.col(column))).over(from_place_on)
+        return F.coalesce(same, F.lit(0)) + F.coalesce(before, F.lit(0))
+
+    totals = copies.select(t_col, own.alias("_own"), *[in_reach(f"_{k}_{c}").alias(f"_{k}_{c}") for c in SCORES for k in "sn"])
+    averages = totals.filter("_own").select(t_col, *[
+        (F.col(f"_s_{c}") / F.when(F.col(f"_n_{c}") > 0, F.col(f"_n_{c}"))).alias(f"average{c}")
+        for c in ["Positive", "Negative", "Mixed", "Neutral"]
+    ])
     return rows.join(averages, t_col, "left")
 
 

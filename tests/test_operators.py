@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,23 @@ def test_rolling_means_equal_global_window(spark):
         assert got[r.id] == pytest.approx(want)
 
 
+def test_rolling_means_add_each_second_once(spark, capsys):
+    rows = spark.createDataFrame([(1, 0.5, 0.5, 0.0, 0.0)], "t bigint, Positive double, Negative double, Neutral double, Mixed double")
+    rolling_means(rows, "t").explain()
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", capsys.readouterr().out)
+    assert set(frames) == {"unboundedpreceding$()"}  # a frame of fixed width is summed anew for every row
+
+
+def test_rolling_means_of_odd_rows(spark):
+    # Made-up scores: no time, a time before 1970, no score at all within reach, and a mean of exact zeros.
+    rows = spark.createDataFrame(
+        [(0, None, 0.9), (1, -3601, 0.2), (2, -1, 0.4), (3, -1, 0.4), (4, 3599, 0.0), (5, 7200, 0.0), (6, 90_000, None)],
+        "id int, t bigint, Positive double",
+    ).withColumns({c: F.col("Positive") for c in ("Negative", "Neutral", "Mixed")})
+    got = {r.id: r.averagePositive for r in rolling_means(rows, "t").collect()}
+    assert got == {0: None, 1: 0.2, 2: pytest.approx(1 / 3), 3: pytest.approx(1 / 3), 4: pytest.approx(0.8 / 3), 5: 0.0, 6: None}
+
+
 def test_model_scorer_runs_a_python_model(spark, five):
     import pandas as pd
 
