load_output_topics: parse each loaded message once per batch

Symptom: load_output_topics parses every message's JSON twice in each batch, once to list the schemas that messages carry and once to upsert the rows.
Evidence: the batch was kept as raw text, and both steps read and parsed all of it. In a local run on 14,261 feed records the loading stages took 17.2 CPU seconds and read 115.7 MB, most of it cached text.
Fix: a batch is parsed before it is kept. Kept are the payloads and field lists; the raw text stays for rejects only. Messages of topics without a table are left out before they are parsed and no longer count towards the limit on topics in a batch.
Effect: at 1 GB of input CPU 1679 -> 1464 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.28 GB, longest task 44 -> 61 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 6333 -> 5960 s, shuffle 3.60 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 23.34 -> 12.45 GB, longest task 91 -> 97 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1739 -> 1628 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 2.28 GB, longest task 53 -> 61 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -113,8 +113,18 @@ _CARRIED_SCHEMA = T.StructType([
 ])
 
 
+# What parsing adds to a message.
+PARSED = ("_payload", "_fields", "reject_reason")
+
+
 def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds ``_payload`` (variant), ``_fields`` (the carried field list) and ``reject_reason``."""
+    """Adds ``_payload`` (variant), ``_fields`` (the carried field list as JSON text) and ``reject_reason``.
+
+    Messages that have these columns are returned as they are, so a caller who
+    decodes them in parts can parse them all first and keep the result.
+    """
+    if set(PARSED) <= set(messages.columns):
+        return messages
     parsed = F.from_json(F.col(value_col), _CARRIED_SCHEMA)
     out = messages.withColumn("_m", parsed)
     payload = F.col("_m.payload")
@@ -128,7 +138,7 @@ def parse_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     return out.select(
         *messages.columns,
         payload.alias("_payload"),
-        F.col("_m.schema.fields").alias("_fields"),
+        F.to_json(F.col("_m.schema.fields")).alias("_fields"),
         reason.alias("reject_reason"),
     )
 
@@ -137,7 +147,7 @@ def carried_schemas(parsed: DataFrame, limit: int = 1000) -> list[list[tuple[str
     """The distinct field lists messages carry; one per output table version, so few."""
     rows = (
         parsed.filter(F.col("reject_reason").isNull())
-        .select(F.to_json(F.col("_fields")).alias("f"))
+        .select(F.col("_fields").alias("f"))
         .distinct()
         .limit(limit + 1)
         .collect()
@@ -149,11 +159,10 @@ def carried_schemas(parsed: DataFrame, limit: int = 1000) -> list[list[tuple[str
 
 def decode_payloads(parsed: DataFrame, fields: list[tuple[str, str]], keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of the messages carrying exactly this field list."""
-    fields_json = F.to_json(F.col("_fields"))
     wanted = F.to_json(F.array(*[
         F.struct(F.lit(n).alias("field"), F.lit(t).alias("type")) for n, t in fields
     ]))
-    chosen = parsed.filter(F.col("reject_reason").isNull() & (fields_json == wanted))
+    chosen = parsed.filter(F.col("reject_reason").isNull() & (F.col("_fields") == wanted))
     cols = []
     for name, wire in fields:
         dtype = SPARK_TYPES.get(wire)
@@ -171,7 +180,8 @@ def decode_envelope(messages: DataFrame, value_col: str = "value", keep: Sequenc
     group is typed with its own schema, and the groups are unioned by name.
     """
     parsed = parse_messages(messages, value_col)
-    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(*messages.columns, "reject_reason")
+    own = [c for c in messages.columns if c not in PARSED]
+    rejects = parsed.filter(F.col("reject_reason").isNotNull()).select(*own, "reject_reason")
     typed = [decode_payloads(parsed, fields, keep) for fields in carried_schemas(parsed)]
     if not typed:
         empty = parsed.limit(0).select(*keep)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from murmuration.functions.envelope import parse_messages
 from murmuration.sinks import topics as T
 from murmuration.sinks.keyed_table import KeyedTable
 
@@ -72,19 +73,21 @@ def routed_counts(spark: SparkSession, tables_root: str, topics: Iterable[str] =
 
 def start_loading(messages: DataFrame, tables_root: str, checkpoint: str,
                   overrides: Mapping[str, str] | None = None, available_now: bool = True) -> StreamingQuery:
-    """Decode each known topic's messages by their carried schema and upsert them by the topic's key."""
+    """Decode each known topic's messages by their carried schema and upsert them by the topic's key.
+
+    A batch is parsed once for all topics; the raw value is kept of rejects only.
+    """
     spark = messages.sparkSession
     paths = {topic: f"{tables_root}/{T.table_name(topic, overrides)}" for topic in T.OUTPUT_TOPICS}
 
     def load(batch: DataFrame, epoch: int) -> None:
-        batch.persist()
+        parsed = parse_messages(batch.filter(F.col("topic").isin(*paths)))
+        parsed = parsed.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value"))).persist()
         try:
-            for topic in _topics_in(batch):
-                if topic in paths:
-                    T.load_topic(spark, batch.filter(F.col("topic") == topic), paths[topic],
-                                 T.TABLE_KEYS[topic])
+            for topic in _topics_in(parsed):
+                T.load_topic(spark, parsed.filter(F.col("topic") == topic), paths[topic], T.TABLE_KEYS[topic])
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from murmuration.functions.envelope import decode_envelope, encode_envelope, serialize_tweet
+from murmuration.functions.envelope import decode_envelope, encode_envelope, parse_messages, serialize_tweet
 from murmuration.operators.decode import decode_records, good_tweets
 from murmuration.plans.tweets import decoded_tweet_structs, serialize_tweets
 from murmuration.session import scratch_dir
@@ -41,6 +41,21 @@ def test_last_row_in_batch_order_wins(spark):
     assert rows_of(table.read().select("k", "v")) == [("a", 7), ("b", 3)]
 
 
+def test_messages_parsed_before_are_not_parsed_again(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "k int, word string")
+    # Made-up junk for the test: no JSON, no field list, no object, no value.
+    junk = spark.createDataFrame([(3, "{x"), (4, '{"payload":{}}'), (5, '{"payload":5}'), (6, None)], "k int, value string")
+    messages = encode_envelope(rows, ["k"]).unionByName(junk)
+    parsed = parse_messages(messages).persist()
+    good, bad = decode_envelope(parsed, keep=["k"])
+    above_cache = good._jdf.queryExecution().optimizedPlan().toString().split("InMemoryRelation")[0]
+    assert "from_json" not in above_cache and "parseJson" not in above_cache
+    assert rows_of(good) == [(1, "a"), (2, None)]
+    assert bad.columns == ["k", "value", "reject_reason"]
+    assert [r.reject_reason for r in bad.orderBy("k").collect()] == ["bad_json", "no_schema", "no_payload", "null_value"]
+    parsed.unpersist()
+
+
 def test_schema_evolves_with_new_columns(spark):
     table = KeyedTable(spark, scratch_dir(spark, "t-evolve"), ["k"])
     assert not table.exists()
